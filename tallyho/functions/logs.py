@@ -35,15 +35,15 @@ def access_log_fields(line: Column | str) -> dict[str, Column]:
     host = _part(F.when(space > 1, F.substring(s, 1, space - 1)))
 
     open_b = F.instr(s, "[")
-    close_b = F.when(open_b > 0, F.locate("]", s, open_b + 1)).otherwise(F.lit(0))
+    close_b = F.when(open_b > 0, F.position(F.lit("]"), s, open_b + 1)).otherwise(F.lit(0))
     has_ts = (open_b > 0) & (close_b > open_b)
     timestamp = _part(F.when(has_ts, F.substring(s, open_b + 1, close_b - open_b - 1)))
 
     # The request is the next quoted text after the timestamp (or after the
     # start when there is no timestamp).
     start = F.when(has_ts, close_b + 1).otherwise(F.lit(1))
-    q1 = F.locate('"', s, start)
-    q2 = F.when(q1 > 0, F.locate('"', s, q1 + 1)).otherwise(F.lit(0))
+    q1 = F.position(F.lit('"'), s, start)
+    q2 = F.when(q1 > 0, F.position(F.lit('"'), s, q1 + 1)).otherwise(F.lit(0))
     has_req = (q1 > 0) & (q2 > q1)
     request = F.when(has_req, F.substring(s, q1 + 1, q2 - q1 - 1))
     words = F.filter(F.split(request, " "), lambda w: w != "")
