@@ -1,0 +1,83 @@
+"""Keyed upserts into a Parquet table, one batch at a time.
+
+The table is partitioned by a hash bucket of its key.  Merging a batch
+rewrites only the buckets that batch touches:
+
+1. The touched buckets of the table and the batch rows are combined and
+   reduced per key (a commutative, associative choice such as "latest
+   wins"), and the result is written to a staging folder named after the
+   batch.
+2. The touched bucket partitions of the table are replaced from staging
+   with dynamic partition overwrite.
+
+A retried batch finds its staging folder complete and only repeats step 2,
+so no batch is lost or applied twice, and the table never reads and
+overwrites the same files in one job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.parquet(path)
+        df.limit(1).collect()
+        return df
+    except Exception:
+        return None
+
+
+def merge_batch(
+    batch: DataFrame,
+    table_path: str,
+    staging_path: str,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    buckets: int = 64,
+) -> None:
+    """Upsert ``batch`` into the table at ``table_path``.
+
+    ``reduce`` maps rows (old and new together) to one row per key; it must
+    not depend on row order, so batches may arrive split or reordered.
+    """
+    spark = batch.sparkSession
+    staged = _read_or_none(spark, staging_path)
+    if staged is None:
+        rows = batch.withColumn(BUCKET, key_bucket(keys, buckets))
+        touched = rows.select(BUCKET).distinct()
+        existing = _read_or_none(spark, table_path)
+        if existing is not None:
+            old = existing.join(F.broadcast(touched), BUCKET)
+            rows = old.unionByName(rows.select(*old.columns))
+        merged = reduce(rows.drop(BUCKET)).withColumn(BUCKET, key_bucket(keys, buckets))
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
+        staged = spark.read.parquet(staging_path)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_path)
+    )
+
+
+def latest_per_key(keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A ``reduce`` keeping, per key, the row greatest by ``order`` (compared in sequence)."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values if c not in order]))
+        agg = rows.groupBy(*keys).agg(best.alias("_best"))
+        return agg.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
+
+    return reduce
