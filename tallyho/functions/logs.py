@@ -20,6 +20,11 @@ TIMESTAMP_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+
 #: The matching datetime pattern for Spark's parser.
 TIMESTAMP_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 
+#: First three space-separated words of a request.
+REQUEST_WORDS = r"^ *([^ ]+)(?: +([^ ]+))?(?: +([^ ]+))?"
+#: First two space-separated tokens after the request.
+TAIL_TOKENS = r"^ *([^ ]+)(?: +([^ ]+))?"
+
 ACCESS_FIELDS = ("host", "timestamp", "method", "endpoint", "protocol", "status", "content_size")
 
 
@@ -28,50 +33,51 @@ def _part(c: Column) -> Column:
     return F.when((c != "") & (c != "-"), c)
 
 
-def access_log_fields(line: Column | str) -> dict[str, Column]:
-    """Column expressions for every access log field of ``line``."""
-    s = F.col(line) if isinstance(line, str) else line
-    space = F.instr(s, " ")
-    host = _part(F.when(space > 1, F.substring(s, 1, space - 1)))
-
-    open_b = F.instr(s, "[")
-    close_b = F.when(open_b > 0, F.position(F.lit("]"), s, open_b + 1)).otherwise(F.lit(0))
-    has_ts = (open_b > 0) & (close_b > open_b)
-    timestamp = _part(F.when(has_ts, F.substring(s, open_b + 1, close_b - open_b - 1)))
+def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """One row per line with ``keep`` columns followed by the parsed fields.
 
+    Offsets are computed in successive projections, so each ``instr`` or
+    ``position`` runs once per line and later fields reuse the results
+    instead of re-deriving them inside every expression.
+    """
+    s = F.col(line_col)
+    df = lines.select(*keep, s.alias("_s"), F.instr(s, " ").alias("_sp"), F.instr(s, "[").alias("_lb"))
+    df = df.withColumn(
+        "_rb", F.when(F.col("_lb") > 0, F.position(F.lit("]"), F.col("_s"), F.col("_lb") + 1)).otherwise(F.lit(0))
+    )
+    df = df.withColumn("_has_ts", (F.col("_lb") > 0) & (F.col("_rb") > F.col("_lb")))
     # The request is the next quoted text after the timestamp (or after the
     # start when there is no timestamp).
-    start = F.when(has_ts, close_b + 1).otherwise(F.lit(1))
-    q1 = F.position(F.lit('"'), s, start)
-    q2 = F.when(q1 > 0, F.position(F.lit('"'), s, q1 + 1)).otherwise(F.lit(0))
-    has_req = (q1 > 0) & (q2 > q1)
-    request = F.when(has_req, F.substring(s, q1 + 1, q2 - q1 - 1))
-    words = F.filter(F.split(request, " "), lambda w: w != "")
-    method = _part(F.get(words, 0))
-    endpoint = _part(F.get(words, 1))
-    protocol = _part(F.get(words, 2))
-
-    tail = F.when(has_req, F.substring(s, q2 + 1, 1 << 30))
-    tokens = F.filter(F.split(tail, " "), lambda w: w != "")
-    status_tok = F.get(tokens, 0)
-    size_tok = F.get(tokens, 1)
-    status = F.when(status_tok.rlike("^[0-9]{3}$"), status_tok.cast("int"))
-    content_size = F.when(size_tok.rlike("^[0-9]+$"), size_tok.try_cast("bigint"))
-    return {
-        "host": host,
-        "timestamp": timestamp,
-        "method": method,
-        "endpoint": endpoint,
-        "protocol": protocol,
-        "status": status,
-        "content_size": content_size,
-    }
-
-
-def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """One row per line with ``keep`` columns followed by the parsed fields."""
-    fields = access_log_fields(line_col)
-    return lines.select(*keep, *[fields[name].alias(name) for name in ACCESS_FIELDS])
+    df = df.withColumn(
+        "_q1",
+        F.position(F.lit('"'), F.col("_s"), F.when(F.col("_has_ts"), F.col("_rb") + 1).otherwise(F.lit(1))),
+    )
+    df = df.withColumn(
+        "_q2", F.when(F.col("_q1") > 0, F.position(F.lit('"'), F.col("_s"), F.col("_q1") + 1)).otherwise(F.lit(0))
+    )
+    has_req = (F.col("_q1") > 0) & (F.col("_q2") > F.col("_q1"))
+    df = df.select(
+        *keep,
+        _part(F.when(F.col("_sp") > 1, F.substring("_s", 1, F.col("_sp") - 1))).alias("host"),
+        _part(F.when(F.col("_has_ts"), F.substring("_s", F.col("_lb") + 1, F.col("_rb") - F.col("_lb") - 1)))
+        .alias("timestamp"),
+        F.when(has_req, F.substring("_s", F.col("_q1") + 1, F.col("_q2") - F.col("_q1") - 1)).alias("_request"),
+        F.when(has_req, F.substring("_s", F.col("_q2") + 1, 1 << 30)).alias("_tail"),
+    )
+    # Words of the request and tokens after it are runs of non-spaces; an
+    # anchored extraction keeps this inside generated code (no per-row arrays).
+    df = df.select(
+        *keep, "host", "timestamp",
+        *[_part(F.regexp_extract("_request", REQUEST_WORDS, i)).alias(n)
+          for i, n in ((1, "method"), (2, "endpoint"), (3, "protocol"))],
+        F.regexp_extract("_tail", TAIL_TOKENS, 1).alias("_status"),
+        F.regexp_extract("_tail", TAIL_TOKENS, 2).alias("_size"),
+    )
+    return df.select(
+        *keep, "host", "timestamp", "method", "endpoint", "protocol",
+        F.when(F.col("_status").rlike("^[0-9]{3}$"), F.col("_status").cast("int")).alias("status"),
+        F.when(F.col("_size").rlike("^[0-9]+$"), F.col("_size").try_cast("bigint")).alias("content_size"),
+    )
 
 
 def event_time(timestamp: Column | str) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.logs import access_log_fields, amount_log_fields, event_time
+from tallyho.functions.logs import amount_log_fields, parse_access_log, valid_access, with_event_time
 from tallyho.operators.upsert import latest_per_key, merge_batch
 from tallyho.sources.tables import SCHEMAS
 from tallyho.streaming.sinks import read_latest_snapshot, run_to_end, start_append_files, start_complete
@@ -25,8 +25,8 @@ from tallyho.streaming.sources import stream_lines, stream_table_files
 
 def status_counts(lines: DataFrame) -> DataFrame:
     """``status, n`` over access log ``line`` rows; unparseable status is one null group."""
-    status = access_log_fields("line")["status"]
-    return lines.select(status.alias("status")).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    parsed = parse_access_log(lines, keep=())
+    return parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def run_status_counts(
@@ -70,16 +70,8 @@ def run_day_totals(
 
 def valid_events(lines: DataFrame) -> DataFrame:
     """``event_time, status`` of valid access lines."""
-    f = access_log_fields("line")
-    parsed = lines.select(
-        f["host"].alias("host"), f["method"].alias("method"), f["endpoint"].alias("endpoint"),
-        f["status"].alias("status"), event_time(f["timestamp"]).alias("event_time"),
-    )
-    ok = (
-        F.col("host").isNotNull() & F.col("method").isNotNull() & F.col("endpoint").isNotNull()
-        & F.col("status").isNotNull() & F.col("event_time").isNotNull()
-    )
-    return parsed.where(ok).select("event_time", "status")
+    parsed = with_event_time(parse_access_log(lines, keep=()))
+    return parsed.where(valid_access(parsed)).select("event_time", "status")
 
 
 def hourly_status(events: DataFrame, lateness: str | None = "4 days") -> DataFrame:
@@ -115,7 +107,8 @@ def run_hourly_status(
     final = spark.read.schema("window_start timestamp, status int, n bigint").parquet(out)
     if not flush_at_end:
         return final
-    rest = hourly_status(valid_events(spark.read.text(folder).withColumnRenamed("value", "line")), None)
+    landed = spark.read.option("recursiveFileLookup", "true").text(folder).withColumnRenamed("value", "line")
+    rest = hourly_status(valid_events(landed), None)
     open_windows = rest.join(final.select("window_start", "status"), ["window_start", "status"], "left_anti")
     return final.unionByName(open_windows)
 
