@@ -20,6 +20,14 @@ TIMESTAMP_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+
 #: The matching datetime pattern for Spark's parser.
 TIMESTAMP_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 
+#: Text before the first space.
+HOST = r"^([^ ]+) "
+#: Layout of a line: (1) the text inside the first [ ] if it closes, then
+#: (2) the next quoted text (searched after the timestamp, or from the start
+#: when there is none) and (3) everything after it.  The timestamp part is an
+#: atomic group, so a line with a timestamp never takes its request from
+#: before it.
+LINE_LAYOUT = r'^(?>(?:[^\[]*\[([^\]]*)\])?)(?:[^"]*"([^"]*)"(.*))?'
 #: First three space-separated words of a request.
 REQUEST_WORDS = r"^ *([^ ]+)(?: +([^ ]+))?(?: +([^ ]+))?"
 #: First two space-separated tokens after the request.
@@ -36,47 +44,26 @@ def _part(c: Column) -> Column:
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per line with ``keep`` columns followed by the parsed fields.
 
-    Offsets are computed in successive projections, so each ``instr`` or
-    ``position`` runs once per line and later fields reuse the results
-    instead of re-deriving them inside every expression.
+    Every field is one or two anchored regular-expression extractions over
+    the line, with no field built from another field's column.  Filters on
+    the parsed fields are pushed below this projection by Catalyst, which
+    inlines the field expressions; keeping them flat keeps that inlining
+    linear in size.
     """
     s = F.col(line_col)
-    df = lines.select(*keep, s.alias("_s"), F.instr(s, " ").alias("_sp"), F.instr(s, "[").alias("_lb"))
-    df = df.withColumn(
-        "_rb", F.when(F.col("_lb") > 0, F.position(F.lit("]"), F.col("_s"), F.col("_lb") + 1)).otherwise(F.lit(0))
-    )
-    df = df.withColumn("_has_ts", (F.col("_lb") > 0) & (F.col("_rb") > F.col("_lb")))
-    # The request is the next quoted text after the timestamp (or after the
-    # start when there is no timestamp).
-    df = df.withColumn(
-        "_q1",
-        F.position(F.lit('"'), F.col("_s"), F.when(F.col("_has_ts"), F.col("_rb") + 1).otherwise(F.lit(1))),
-    )
-    df = df.withColumn(
-        "_q2", F.when(F.col("_q1") > 0, F.position(F.lit('"'), F.col("_s"), F.col("_q1") + 1)).otherwise(F.lit(0))
-    )
-    has_req = (F.col("_q1") > 0) & (F.col("_q2") > F.col("_q1"))
-    df = df.select(
+    request = F.regexp_extract(s, LINE_LAYOUT, 2)
+    tail = F.regexp_extract(s, LINE_LAYOUT, 3)
+    status_tok = F.regexp_extract(tail, TAIL_TOKENS, 1)
+    size_tok = F.regexp_extract(tail, TAIL_TOKENS, 2)
+    return lines.select(
         *keep,
-        _part(F.when(F.col("_sp") > 1, F.substring("_s", 1, F.col("_sp") - 1))).alias("host"),
-        _part(F.when(F.col("_has_ts"), F.substring("_s", F.col("_lb") + 1, F.col("_rb") - F.col("_lb") - 1)))
-        .alias("timestamp"),
-        F.when(has_req, F.substring("_s", F.col("_q1") + 1, F.col("_q2") - F.col("_q1") - 1)).alias("_request"),
-        F.when(has_req, F.substring("_s", F.col("_q2") + 1, 1 << 30)).alias("_tail"),
-    )
-    # Words of the request and tokens after it are runs of non-spaces; an
-    # anchored extraction keeps this inside generated code (no per-row arrays).
-    df = df.select(
-        *keep, "host", "timestamp",
-        *[_part(F.regexp_extract("_request", REQUEST_WORDS, i)).alias(n)
-          for i, n in ((1, "method"), (2, "endpoint"), (3, "protocol"))],
-        F.regexp_extract("_tail", TAIL_TOKENS, 1).alias("_status"),
-        F.regexp_extract("_tail", TAIL_TOKENS, 2).alias("_size"),
-    )
-    return df.select(
-        *keep, "host", "timestamp", "method", "endpoint", "protocol",
-        F.when(F.col("_status").rlike("^[0-9]{3}$"), F.col("_status").cast("int")).alias("status"),
-        F.when(F.col("_size").rlike("^[0-9]+$"), F.col("_size").try_cast("bigint")).alias("content_size"),
+        _part(F.regexp_extract(s, HOST, 1)).alias("host"),
+        _part(F.regexp_extract(s, LINE_LAYOUT, 1)).alias("timestamp"),
+        _part(F.regexp_extract(request, REQUEST_WORDS, 1)).alias("method"),
+        _part(F.regexp_extract(request, REQUEST_WORDS, 2)).alias("endpoint"),
+        _part(F.regexp_extract(request, REQUEST_WORDS, 3)).alias("protocol"),
+        F.when(status_tok.rlike("^[0-9]{3}$"), status_tok.cast("int")).alias("status"),
+        F.when(size_tok.rlike("^[0-9]+$"), size_tok.try_cast("bigint")).alias("content_size"),
     )
 
 

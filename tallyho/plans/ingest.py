@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.logs import valid_access, with_event_time
+from tallyho.functions.logs import parse_access_log, valid_access, with_event_time
 from tallyho.operators.join import small_side
-from tallyho.plans.logs import ACCESS_VALID_SQL, parsed_access, utc_day
+from tallyho.plans.logs import ACCESS_VALID_SQL, utc_day
 from tallyho.session import work_path
 from tallyho.sources.tables import TABLES, read_declared, read_table
 
@@ -39,6 +39,10 @@ def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[s
     existing = _existing(spark, path)
     if existing is not None:
         rows = rows.join(existing.select(*keys), keys, "left_anti")
+    if partition_by:
+        # Rebalance lets adaptive execution split a busy partition value and
+        # merge quiet ones, so each value gets a few well-sized files.
+        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -60,7 +64,7 @@ FROM ({ACCESS_VALID_SQL})
 
 def ingest_access_log(access_log: DataFrame, table: str, quarantine: str) -> None:
     """Split landed lines into the valid table (by event date) and the quarantine."""
-    parsed = with_event_time(parsed_access(access_log)).join(access_log.select("line_id", "line"), "line_id")
+    parsed = with_event_time(parse_access_log(access_log, keep=("line_id", "file_name", "line")))
     ok = valid_access(parsed)
     parsed = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     valid = parsed.where("_ok").select(*ACCESS_COLUMNS).withColumn("event_date", utc_day("event_time"))
