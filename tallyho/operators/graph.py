@@ -71,7 +71,9 @@ def bfs_levels(
     already reached, and is checkpointed.  The search stops at an empty
     frontier, at ``max_depth``, or once ``stop_at`` is reached.
     """
-    edges = edges.select("src", "dst")
+    # Materialise the edges once, hash-partitioned by source: every level
+    # then shuffles only its frontier to meet them.
+    edges = _cut(edges.select("src", "dst").repartition("src"))
     frontier = _cut(source.select("vertex"))
     levels = [frontier]
     if frontier.isEmpty():

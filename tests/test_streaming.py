@@ -9,6 +9,7 @@ from tallyho.plans import ingest
 from tallyho.plans.loads import load_movies_dimension, load_people_csv
 from tallyho.sources.tables import SCHEMAS
 from tallyho.streaming import jobs
+from tallyho.streaming.recommend import run_recommendations_refresh
 
 
 def _write_text(folder, name, lines):
@@ -138,3 +139,22 @@ def test_people_csv_types_inferred(spark, tmp_dir):
     df = load_people_csv(spark, path)
     assert dict(df.dtypes) == {"person_id": "bigint", "name": "string", "age": "int", "friends": "int"}
     assert sorted(spark_rows(df)) == [(1, " Ann ", 30, 5), (2, "Lee, Jo", None, 7), (3, None, 41, None)]
+
+
+def test_recommendations_refresh_keeps_untouched_users(spark, tmp_dir):
+    t = datetime(2021, 1, 1)
+    # Made-up ratings: users 1-4 like movies 1-3, users 5-8 like movies 4-6.
+    wave0 = [(u, m, 5 if (u <= 4) == (m <= 3) else 1, t) for u in range(1, 9) for m in range(1, 7) if (u + m) % 3]
+    wave1 = [(1, 6, 1, t), (9, 1, 5, t), (9, 2, 5, t)]
+    root, folder = f"{tmp_dir}/state", f"{tmp_dir}/in"
+    _ratings_file(spark, folder, wave0)
+    run_recommendations_refresh(spark, folder, root, f"{tmp_dir}/ckpt", seed=3, k=3, buckets=4)
+    _ratings_file(spark, folder, wave1)
+    got = spark_rows(run_recommendations_refresh(spark, folder, root, f"{tmp_dir}/ckpt", seed=3, k=3, buckets=4))
+    by_user = {}
+    for user, rank, movie, pred, batch in got:
+        by_user.setdefault(user, []).append((rank, movie, batch))
+    assert set(by_user) == set(range(1, 10))
+    assert all(sorted(r for r, _, _ in recs) == [1, 2, 3] for recs in by_user.values())
+    assert {b for _, _, b in by_user[1]} == {1} and {b for _, _, b in by_user[9]} == {1}
+    assert {b for _, _, b in by_user[5]} == {0}
