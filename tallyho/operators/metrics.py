@@ -6,10 +6,11 @@ cluster and returns a one-row DataFrame rather than a driver-side number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.numeric import mean_rounded
+from tallyho.operators.ranking import running_sum_before
 
 
 def regression_errors(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -44,13 +45,13 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "probability")
     Rows are first reduced to positive and negative counts per distinct
     score (a distributed aggregate); the area is then the Mann-Whitney sum
     over that histogram, using the running count of negatives below each
-    score.  Null when one class is absent.
+    score (a range-bucketed running sum, never a single-task window).  Null
+    when one class is absent.
     """
     hist = scored.groupBy(score).agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("pos"), F.count(F.when(F.col(label) != 1, 1)).alias("neg")
     )
-    below = F.sum("neg").over(Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1))
-    terms = hist.select("pos", "neg", F.coalesce(below, F.lit(0)).alias("neg_below"))
+    terms = running_sum_before(hist, score, "neg", "neg_below")
     totals = terms.agg(
         F.sum(F.col("pos") * F.col("neg_below") + F.col("pos") * F.col("neg") * F.lit(0.5)).alias("u"),
         F.sum("pos").alias("p"),

@@ -5,8 +5,8 @@ A co-rating is an ordered pair of rating rows of one user with
 again, so multiplicities multiply.  The plan never materialises raw
 co-rating rows:
 
-1. Rating rows are shuffled once by user and collapsed to one *cell* per
-   (user, item): ``c`` rows, ``s`` = sum of ratings, ``q`` = sum of squares.
+1. Rating rows are collapsed to one *cell* per (user, item): ``c`` rows,
+   ``s`` = sum of ratings, ``q`` = sum of squares.
    For two cells of one user the co-rating sums follow in closed form:
    ``n = c_a c_b``, ``Σxy = s_a s_b``, ``Σx² = q_a c_b``, ``Σy² = c_a q_b``.
 2. A user with many items would put all of its quadratic pair work in one
@@ -30,13 +30,15 @@ DEFAULT_CHUNK = 256
 def rating_cells(ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> DataFrame:
     """One row per (user, item) with ``c``, ``s``, ``q`` and the user's degree ``deg``.
 
-    Null ratings are ignored.  The rows are hash-partitioned by user once;
-    the cell aggregate and the degree window reuse that partitioning.
+    Null ratings are ignored.  Cells are aggregated on (user, item) with
+    partial aggregation, so even a user holding a large share of all rows is
+    spread over tasks by item; the degree window then sees one row per cell,
+    at most catalogue-many per user.
     """
     rows = ratings.where(F.col(rating).isNotNull()).select(
         F.col(user).alias("user"), F.col(item).alias("item"), F.col(rating).cast("long").alias("r")
     )
-    cells = rows.repartition("user").groupBy("user", "item").agg(
+    cells = rows.groupBy("user", "item").agg(
         F.count(F.lit(1)).alias("c"), F.sum("r").alias("s"), F.sum(F.col("r") * F.col("r")).alias("q")
     )
     return cells.withColumn("deg", F.count(F.lit(1)).over(Window.partitionBy("user")))

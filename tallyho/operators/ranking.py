@@ -40,17 +40,49 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
+def running_sum_before(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, descending: bool = False, buckets: int = 64
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows strictly earlier in ``order_col``.
+
+    ``order_col`` must be unique (aggregate first).  A plain window over the
+    whole table would run in one task, so the rows are cut into ``buckets``
+    contiguous ranges at approximate quantiles (a bounded list of split
+    points).  Each range's total is summed in parallel, the few totals are
+    turned into offsets and broadcast, and the running sum inside a range is
+    a window partitioned by range.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    key = F.col(order_col).cast("double")
+    keyed = df.withColumn("_key", -key if descending else key)
+    qs = [i / buckets for i in range(1, buckets)]
+    cuts = keyed.agg(F.percentile_approx("_key", qs, 10_000).alias("q")).first()["q"] or []
+    splits = [float("-inf"), *sorted({c for c in cuts if c is not None}), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(keyed)
+    totals = bucketed.groupBy("_bucket").agg(F.sum(value_col).alias("_total"))
+    offsets = totals.select(
+        "_bucket",
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    within = F.sum(value_col).over(
+        Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    out = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
+        out_col, F.col("_offset") + F.coalesce(within, F.lit(0))
+    )
+    return out.drop("_key", "_bucket", "_offset")
+
+
 def competition_rank(df: DataFrame, by: str, tie: str, rank_col: str = "position") -> DataFrame:
     """Rank rows by ``by`` descending; equal values share a position.
 
-    ``position`` = 1 + the number of rows with a strictly greater value.
-    A global rank needs a total order over all rows, so this is computed as
-    a count of greater values from a per-value histogram: the histogram is
-    aggregated in parallel, and only distinct values are ranked.
+    ``position`` = 1 + the number of rows with a strictly greater value,
+    computed from a per-value histogram with a distributed running sum.
     """
     hist = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(
-        Window.orderBy(F.col(by).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    positions = hist.select(by, (F.coalesce(before, F.lit(0)) + 1).cast("bigint").alias(rank_col))
+    ranked = running_sum_before(hist, by, "_n", "_before", descending=True)
+    positions = ranked.select(by, (F.col("_before") + 1).cast("bigint").alias(rank_col))
     return df.join(positions, by).orderBy(rank_col, tie)

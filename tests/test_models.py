@@ -122,3 +122,16 @@ def test_als_holdout_report_shape(spark, sf001):
 def test_als_beats_global_mean(spark, sf001):
     (n, rmse, base), = spark_rows(R.als_holdout_rmse(spark, sf001, seed=7))
     assert rmse < base
+
+
+def test_running_sum_matches_brute_force(spark):
+    from tallyho.operators.ranking import running_sum_before
+
+    # Made-up keys with gaps and negatives; more buckets than some ranges need.
+    rows = [(k * 0.37 - 20.0, (k * 7) % 5) for k in range(300)]
+    df = spark.createDataFrame(rows, "k double, v long")
+    for desc in (False, True):
+        got = dict(spark_rows(running_sum_before(df, "k", "v", "before", descending=desc, buckets=16).select("k", "before")))
+        for k, _ in rows:
+            want = sum(v for k2, v in rows if (k2 > k if desc else k2 < k))
+            assert got[k] == want
