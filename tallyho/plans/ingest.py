@@ -38,6 +38,21 @@ def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[s
     spark = rows.sparkSession
     existing = _existing(spark, path)
     if existing is not None:
+        if partition_by:
+            # Only partitions the new rows fall in can hold their keys; the
+            # list of touched values is small (e.g. days), so the scan of the
+            # existing table is pruned to them.
+            touched = [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
+            if not touched:
+                return
+            cond = None
+            for values in touched:
+                match = None
+                for col, value in zip(partition_by, values):
+                    term = F.col(col).eqNullSafe(F.lit(value))
+                    match = term if match is None else match & term
+                cond = match if cond is None else cond | match
+            existing = existing.where(cond)
         rows = rows.join(existing.select(*keys), keys, "left_anti")
     if partition_by:
         # Rebalance lets adaptive execution split a busy partition value and
