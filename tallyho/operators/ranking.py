@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,14 +53,8 @@ def running_sum_before(
     turned into offsets and broadcast, and the running sum inside a range is
     a window partitioned by range.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    key = F.col(order_col).cast("double")
-    keyed = df.withColumn("_key", -key if descending else key)
-    qs = [i / buckets for i in range(1, buckets)]
-    cuts = keyed.agg(F.percentile_approx("_key", qs, 10_000).alias("q")).first()["q"] or []
-    splits = [float("-inf"), *sorted({c for c in cuts if c is not None}), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(keyed)
+    key = F.col(order_col)
+    bucketed = _range_buckets(df, -key if descending else key, buckets)
     totals = bucketed.groupBy("_bucket").agg(F.sum(value_col).alias("_total"))
     offsets = totals.select(
         "_bucket",
@@ -76,6 +71,38 @@ def running_sum_before(
     return out.drop("_key", "_bucket", "_offset")
 
 
+def _range_buckets(df: DataFrame, key: Column, buckets: int) -> DataFrame:
+    """Add ``_key`` (as double) and ``_bucket``: contiguous ranges of ``_key``
+    cut at approximate quantiles, so each range holds a similar share of rows."""
+    keyed = df.withColumn("_key", key.cast("double"))
+    qs = [i / buckets for i in range(1, buckets)]
+    cuts = keyed.agg(F.percentile_approx("_key", qs, 10_000).alias("q")).first()["q"] or []
+    splits = [float("-inf"), *sorted({c for c in cuts if c is not None}), float("inf")]
+    return Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(keyed)
+
+
+def positions_in_group(
+    df: DataFrame, group: Sequence[str], order_col: str, out_col: str = "pos", buckets: int = 64
+) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row within its group by ``order_col``.
+
+    ``order_col`` must be unique within a group.  A window per group would
+    sort a whole group in one task, however large; instead rows are cut into
+    global ranges of ``order_col``, counted per (group, range), and each
+    range's rows are numbered locally and shifted by the counts of the
+    group's earlier ranges.
+    """
+    bucketed = _range_buckets(df, F.col(order_col), buckets)
+    counts = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(
+        Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = counts.select(*group, "_bucket", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy("_key"))
+    out = bucketed.join(offsets, [*group, "_bucket"]).withColumn(out_col, F.col("_offset") + local)
+    return out.drop("_key", "_bucket", "_offset")
+
+
 def competition_rank(df: DataFrame, by: str, tie: str, rank_col: str = "position") -> DataFrame:
     """Rank rows by ``by`` descending; equal values share a position.
 

@@ -3,11 +3,11 @@ hosts and endpoints, duplicate landed files."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.logs import parse_access_log, parse_amount_log, valid_access, with_event_time
-from tallyho.operators.ranking import top_k
+from tallyho.operators.ranking import positions_in_group, top_k
 from tallyho.sources.tables import read_table
 
 #: Access log parsing in SQL (position based), shared by the checks below.
@@ -171,21 +171,17 @@ SELECT source, file_name, original_file FROM m
 """
 
 
-def _positioned(lines: DataFrame) -> DataFrame:
-    w = Window.partitionBy("file_name").orderBy("line_id")
-    return lines.select("file_name", "line_id", "line", F.row_number().over(w).alias("pos"))
-
-
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """``file_name, original_file`` for files repeating an earlier file line for line.
 
     Each file gets a signature: its line count and two independent sums of
-    hashes of (position, line).  Files sharing a signature are candidates;
+    hashes of (position, line).  Positions are numbered without sorting any
+    whole file in one task, so a very large file costs no more than others.  Files sharing a signature are candidates;
     each candidate is then checked line by line against the earliest-landed
     file with its signature, so a hash collision can never report a false
     duplicate.
     """
-    pos = _positioned(lines.select("file_name", "line_id", "line"))
+    pos = positions_in_group(lines.select("file_name", "line_id", "line"), ["file_name"], "line_id")
     sig = pos.groupBy("file_name").agg(
         F.min("line_id").alias("landed"),
         F.count(F.lit(1)).alias("n"),

@@ -135,3 +135,16 @@ def test_running_sum_matches_brute_force(spark):
         for k, _ in rows:
             want = sum(v for k2, v in rows if (k2 > k if desc else k2 < k))
             assert got[k] == want
+
+
+def test_positions_in_group_match_row_numbers(spark):
+    from tallyho.operators.ranking import positions_in_group
+
+    # Made-up rows: one group holds most rows, ids interleave across groups.
+    rows = [(("big" if i % 5 else f"g{i % 3}"), i * 3 + (i % 2)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, id long")
+    got = {(g, i): p for g, i, p in spark_rows(positions_in_group(df, ["g"], "id", buckets=8))}
+    for g in {g for g, _ in rows}:
+        ids = sorted(i for g2, i in rows if g2 == g)
+        for p, i in enumerate(ids, start=1):
+            assert got[(g, i)] == p
