@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 256
 
 
-def rating_cells(ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> DataFrame:
-    """One row per (user, item) with ``c``, ``s``, ``q`` and the user's degree ``deg``.
+def rating_cells(
+    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating", with_degree: bool = True
+) -> DataFrame:
+    """One row per (user, item) with ``c``, ``s``, ``q`` and the user's degree ``deg``
+    (the degree only with ``with_degree``; the pair self-join needs it to slice).
 
     Null ratings are ignored.  Cells are aggregated on (user, item) with
     partial aggregation, so even a user holding a large share of all rows is
@@ -41,6 +44,8 @@ def rating_cells(ratings: DataFrame, user: str = "user_id", item: str = "movie_i
     cells = rows.groupBy("user", "item").agg(
         F.count(F.lit(1)).alias("c"), F.sum("r").alias("s"), F.sum(F.col("r") * F.col("r")).alias("q")
     )
+    if not with_degree:
+        return cells
     return cells.withColumn("deg", F.count(F.lit(1)).over(Window.partitionBy("user")))
 
 

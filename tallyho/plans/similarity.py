@@ -24,8 +24,9 @@ PAIR_SCHEMA = T.StructType([
 ])
 
 
-def _cells(spark: SparkSession, tables: str) -> DataFrame:
-    return rating_cells(read_table(spark, tables, "ratings").select("user_id", "movie_id", "rating"))
+def _cells(spark: SparkSession, tables: str, with_degree: bool = True) -> DataFrame:
+    ratings = read_table(spark, tables, "ratings").select("user_id", "movie_id", "rating")
+    return rating_cells(ratings, with_degree=with_degree)
 
 
 def similarity_pairs(ratings: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -168,7 +169,7 @@ def similar_movies(
             pairs.join(b, "movie_b").select(F.col("movie_a").alias("similar_movie_id"), "score", "num_pairs")
         )
     else:
-        sims = similarity_to(_cells(spark, tables), anchor)
+        sims = similarity_to(_cells(spark, tables, with_degree=False), anchor)
         cand = sims.select(F.col("other").alias("similar_movie_id"), "score", "num_pairs")
     if strict:
         keep = (F.col("score") > F.lit(min_score)) & (F.col("num_pairs") > F.lit(min_pairs))
