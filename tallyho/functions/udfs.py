@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,22 @@ def register_python_function(spark: SparkSession, name: str, fn: Callable, retur
     """Register a Python scalar function for SQL, transferred in Arrow batches."""
     udf = F.udf(fn, return_type, useArrow=True)
     return spark.udf.register(name, udf)
+
+
+def with_side_data(
+    df: DataFrame, col: str, fn: Callable, data, out_col: str, return_type: str = "string"
+) -> DataFrame:
+    """Add ``out_col = fn(value, side_data)`` using a broadcast copy of ``data``.
+
+    ``data`` is shipped once per executor, not once per task or row, and the
+    function runs on Arrow batches.  For a plain id-to-name lookup prefer a
+    join with a small dimension (:func:`tallyho.operators.join.attach_names`),
+    which stays in the JVM.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(data)
+
+    def apply(value):
+        return fn(value, shared.value)
+
+    udf = F.udf(apply, return_type, useArrow=True)
+    return df.withColumn(out_col, udf(F.col(col)))

@@ -49,3 +49,16 @@ def attach_names(
     side = small_side(side, max_rows)
     joined = facts.join(side, facts[fact_key] == side["_dim_key"], how)
     return joined.drop("_dim_key")
+
+
+def attach_pair_names(
+    pairs: DataFrame, dim: DataFrame, key_a: str, key_b: str, dim_key: str, name_col: str,
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Name both members of a pair: adds ``<name_col>_a`` and ``<name_col>_b``.
+
+    Two lookups against one dimension; each is broadcast only when the
+    dimension's size is proven small.
+    """
+    named = attach_names(pairs, dim, key_a, dim_key, name_col, f"{name_col}_a", max_rows=max_rows)
+    return attach_names(named, dim, key_b, dim_key, name_col, f"{name_col}_b", max_rows=max_rows)
