@@ -23,30 +23,44 @@ from tallyho.session import shared_dir
 
 #: White-space runs separate the ids of an adjacency line.
 TOKEN_SEPARATORS = r"\s+"
+#: White space at either end of a line.
+EDGE_SPACE = r"^\s+|\s+$"
 
 
 def adjacency_tokens(line: Column | str) -> Column:
-    """The ids of one adjacency line as ``array<bigint>``; empty tokens dropped."""
+    """The id texts of one adjacency line as ``array<string>``; no empty tokens.
+
+    Surrounding white space is stripped before splitting on white-space
+    runs, so no element is empty; a blank line gives an empty array.  Ids
+    are cast after exploding, which keeps the work in generated code.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.filter(F.split(c, TOKEN_SEPARATORS), lambda t: t != ""), lambda t: t.try_cast("bigint"))
+    stripped = F.regexp_replace(c, EDGE_SPACE, "")
+    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, TOKEN_SEPARATORS))
+
+
+def _id(token: Column) -> Column:
+    return token.try_cast("bigint")
 
 
 def adjacency_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``src, dst``: one row per neighbour entry (repeats and self-entries kept)."""
     toks = lines.select(adjacency_tokens(line_col).alias("t")).where(F.size("t") > 1)
-    return toks.select(F.col("t")[0].alias("src"), F.explode(F.slice("t", 2, 1 << 30)).alias("dst"))
+    pairs = toks.select(F.get("t", 0).alias("src"), F.explode(F.slice("t", 2, 1 << 30)).alias("dst"))
+    return pairs.select(_id(F.col("src")).alias("src"), _id(F.col("dst")).alias("dst"))
 
 
 def adjacency_vertices(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``vertex``: every distinct id on any line, including lone ids."""
-    toks = lines.select(F.explode(adjacency_tokens(line_col)).alias("vertex"))
-    return toks.where(F.col("vertex").isNotNull()).distinct()
+    toks = lines.select(F.explode(adjacency_tokens(line_col)).alias("token"))
+    return toks.select(_id(F.col("token")).alias("vertex")).where(F.col("vertex").isNotNull()).distinct()
 
 
 def adjacency_degrees(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``vertex, degree``: neighbour entries summed over every line a vertex starts."""
     toks = lines.select(adjacency_tokens(line_col).alias("t")).where(F.size("t") > 0)
-    return toks.groupBy(F.col("t")[0].alias("vertex")).agg(F.sum(F.size("t") - 1).cast("bigint").alias("degree"))
+    first = _id(F.get("t", 0))
+    return toks.groupBy(first.alias("vertex")).agg(F.sum(F.size("t") - 1).cast("bigint").alias("degree"))
 
 
 def simple_edges(entries: DataFrame) -> DataFrame:

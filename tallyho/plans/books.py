@@ -10,15 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.text import ascii_tokens, has_word_character, unicode_tokens
+from tallyho.functions.text import ASCII_SEPARATORS, has_word_character, unicode_tokens
 from tallyho.operators.ranking import top_k
 from tallyho.sources.tables import read_table
 
 
 def word_counts(lines: DataFrame, text_col: str = "text", unicode: bool = True, keep_empty: bool = True) -> DataFrame:
-    """``word, n`` over every line of ``text_col``."""
-    tokens = unicode_tokens(text_col) if unicode else ascii_tokens(text_col)
-    words = lines.select(F.explode(tokens).alias("word"))
+    """``word, n`` over every line of ``text_col``.
+
+    In ASCII mode words are lower-cased after splitting, one exploded token
+    at a time (lower-casing first would turn a few non-ASCII letters, such
+    as the Kelvin sign, into ASCII letters).
+    """
+    if unicode:
+        words = lines.select(F.explode(unicode_tokens(text_col)).alias("word"))
+    else:
+        raw = lines.select(F.explode(F.split(F.col(text_col), ASCII_SEPARATORS, -1)).alias("word"))
+        words = raw.select(F.lower("word").alias("word"))
     if not keep_empty:
         words = words.where(F.col("word") != "")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))

@@ -36,7 +36,7 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _smallest_first_token(lines: DataFrame) -> DataFrame:
-    firsts = lines.select(F.get(adjacency_tokens("line"), 0).alias("vertex"))
+    firsts = lines.select(F.get(adjacency_tokens("line"), 0).try_cast("bigint").alias("vertex"))
     return firsts.agg(F.min("vertex").alias("vertex")).where(F.col("vertex").isNotNull())
 
 
@@ -143,7 +143,7 @@ FROM t
 
 
 def _largest_first_token(lines: DataFrame) -> DataFrame:
-    firsts = lines.select(F.get(adjacency_tokens("line"), 0).alias("vertex"))
+    firsts = lines.select(F.get(adjacency_tokens("line"), 0).try_cast("bigint").alias("vertex"))
     return firsts.agg(F.max("vertex").alias("vertex"))
 
 

@@ -96,3 +96,10 @@ def test_quantiles_are_input_amounts_near_exact_rank(spark, duck, sf001):
         ranks = [i + 1 for i, a in enumerate(amounts) if a == v]
         assert ranks, f"{v} is not an input amount"
         assert min(abs(r - exact) for r in ranks) <= 0.01 * n
+
+
+def test_ascii_split_happens_before_lower_casing(spark, tmp_dir):
+    # Made-up line with a Kelvin sign (U+212A), which lower-cases to an ASCII 'k'.
+    _write(spark, tmp_dir, "book_lines", [(1, 1, 1, "oKy OK")],
+           "line_id bigint, book_id bigint, line_no int, text string")
+    assert dict(spark_rows(B.word_count_ascii(spark, tmp_dir))) == {"o": 1, "y": 1, "ok": 1}
