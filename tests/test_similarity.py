@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
-from tallyho.operators.pairs import item_similarity, pair_moments, rating_cells
+from tallyho.operators.pairs import item_similarity, rating_cells
 from tallyho.plans import similarity as S
 
 

@@ -2,7 +2,6 @@ import os
 from datetime import datetime
 
 from compare import assert_same_rows, spark_rows
-from pyspark.sql import functions as F
 
 from tallyho.operators.upsert import merge_batch
 from tallyho.plans import ingest
