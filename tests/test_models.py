@@ -148,3 +148,11 @@ def test_positions_in_group_match_row_numbers(spark):
         ids = sorted(i for g2, i in rows if g2 == g)
         for p, i in enumerate(ids, start=1):
             assert got[(g, i)] == p
+
+
+def test_als_default_scores_every_rater(spark, duck, sf0001):
+    got = spark_rows(R.als_recommendations(spark, sf0001, seed=5))
+    raters = {u for (u,) in spark_rows(spark.read.parquet(f"{sf0001}/ratings.parquet")
+                                       .where("rating IS NOT NULL").select("user_id").distinct())}
+    assert {u for u, *_ in got} == raters
+    assert len(got) == 10 * len(raters)
