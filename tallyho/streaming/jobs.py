@@ -108,11 +108,28 @@ def run_hourly_status(
     if not flush_at_end:
         return final
     landed = spark.read.option("recursiveFileLookup", "true").text(folder).withColumnRenamed("value", "line")
-    rest = hourly_status(valid_events(landed), None)
+    events = valid_events(landed)
+    mark = _last_watermark(query)
+    if mark is not None:
+        # Windows ending by the watermark are final and already in the sink;
+        # only lines from one window before the watermark's hour on can
+        # belong to a window that is still open.
+        cut = F.date_trunc("hour", F.lit(mark).cast("timestamp")) - F.expr("INTERVAL 1 HOUR")
+        events = events.where(F.col("event_time") >= cut)
+    rest = hourly_status(events, None)
     open_windows = rest.join(final.select("window_start", "status"), ["window_start", "status"], "left_anti")
     return final.unionByName(open_windows)
 
 
+def _last_watermark(query) -> str | None:
+    """The event-time watermark of the query's last batch, as ISO text, if any."""
+    for progress in reversed(query.recentProgress or []):
+        mark = (progress.get("eventTime") or {}).get("watermark")
+        if mark:
+            return mark
+    return None
+
+
 # --- running ratings per movie -------------------------------------------------------------------
 
 
