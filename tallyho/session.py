@@ -8,7 +8,6 @@ test) does :func:`shared_dir` fall back to a fresh local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,10 +72,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     # keep job outputs beside it under a readable name.
     return f"{root}/tallyho-{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_parent(path: str) -> None:
-    """Create the parent of a local path; remote URIs are left to Spark."""
-    if "://" in path and not path.startswith("file://"):
-        return
-    local = path[len("file://"):] if path.startswith("file://") else path
-    os.makedirs(os.path.dirname(local) or ".", exist_ok=True)
