@@ -44,8 +44,11 @@ def rating_cells(
     cells = rows.groupBy("user", "item").agg(
         F.count(F.lit(1)).alias("c"), F.sum("r").alias("s"), F.sum(F.col("r") * F.col("r")).alias("q")
     )
-    if not with_degree:
-        return cells
+    return with_user_degree(cells) if with_degree else cells
+
+
+def with_user_degree(cells: DataFrame) -> DataFrame:
+    """Add ``deg``: the number of cells of the cell's user (slicing needs it)."""
     return cells.withColumn("deg", F.count(F.lit(1)).over(Window.partitionBy("user")))
 
 
@@ -115,3 +118,20 @@ def similarity_to(cells: DataFrame, anchor: DataFrame) -> DataFrame:
         F.sum(F.col("c_m") * F.col("c")).alias("num_pairs"),
     )
     return m.select("other", cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"), "num_pairs")
+
+
+def cells_with_possible_support(cells: DataFrame, min_pairs: int) -> DataFrame:
+    """Keep only cells of items that can reach ``min_pairs`` co-ratings with some item.
+
+    For items a and b, ``n_pairs = Σ_users c_a · c_b <= rows(a) · max_c``
+    where ``max_c`` is the largest per-(user, item) row count anywhere.  An
+    item with ``rows · max_c < min_pairs`` can therefore be in no qualifying
+    pair, and dropping it before the self-join changes no qualifying pair.
+    The item list is small (one row per item) and joined back by key.
+    """
+    max_c = cells.agg(F.max("c")).first()[0] or 0
+    if max_c == 0:
+        return cells
+    rows = cells.groupBy("item").agg(F.sum("c").alias("_rows"))
+    keep = rows.where(F.col("_rows") * F.lit(max_c) >= F.lit(min_pairs)).select("item")
+    return cells.join(keep, "item", "left_semi")

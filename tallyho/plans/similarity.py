@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyho.operators.join import attach_names
-from tallyho.operators.pairs import DEFAULT_CHUNK, item_similarity, pair_moments, rating_cells, similarity_to
+from tallyho.operators.pairs import (
+    DEFAULT_CHUNK,
+    cells_with_possible_support,
+    item_similarity,
+    pair_moments,
+    rating_cells,
+    similarity_to,
+    with_user_degree,
+)
 from tallyho.operators.ranking import top_k, top_k_per_group
 from tallyho.plans.movies import movie_counts
 from tallyho.session import work_path
@@ -123,8 +131,15 @@ def neighbour_table(pairs: DataFrame, min_pairs: int = 50, k: int = 10) -> DataF
 def movie_neighbours(
     spark: SparkSession, tables: str, min_pairs: int = 50, k: int = 10, path: str | None = None
 ) -> DataFrame:
-    """The neighbour lookup table, written to ``path`` and returned as read back."""
-    pairs = similarity_pairs(read_table(spark, tables, "ratings"))
+    """The neighbour lookup table, written to ``path`` and returned as read back.
+
+    Movies too thinly rated to reach ``min_pairs`` co-ratings with any movie
+    are dropped before pairing, which removes the long tail's pair work
+    without changing any qualifying pair.
+    """
+    cells = cells_with_possible_support(_cells(spark, tables, with_degree=False), min_pairs)
+    sims = item_similarity(with_user_degree(cells))
+    pairs = sims.select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"), "score", "num_pairs")
     out = path or work_path(spark, "movie-neighbours")
     neighbour_table(pairs, min_pairs, k).write.mode("error").parquet(out)
     return spark.read.parquet(out)

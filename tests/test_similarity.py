@@ -84,3 +84,19 @@ def test_export_round_trip_and_refuses_existing(spark, sf0001, tmp_dir):
     with pytest.raises(Exception):
         S.movie_similarity_export(spark, sf0001, folder=folder)
     assert sorted(os.listdir(folder)) == before
+
+
+def test_support_pruning_keeps_every_qualifying_pair(spark):
+    from tallyho.operators.pairs import cells_with_possible_support, with_user_degree
+
+    # Made-up ratings: movie 3 is rated once, movie 1 and 2 share three raters, one of them twice.
+    ratings = spark.createDataFrame(
+        [(1, 1, 4), (1, 1, 4), (1, 2, 5), (2, 1, 3), (2, 2, 3), (3, 1, 2), (3, 2, 1), (3, 3, 5)],
+        "user_id bigint, movie_id bigint, rating int",
+    )
+    cells = rating_cells(ratings, with_degree=False)
+    full = {(a, b): n for a, b, _, n in spark_rows(item_similarity(with_user_degree(cells)))}
+    for min_pairs in (1, 2, 3, 4, 5):
+        pruned = {(a, b): n for a, b, _, n in
+                  spark_rows(item_similarity(with_user_degree(cells_with_possible_support(cells, min_pairs))))}
+        assert {k: v for k, v in full.items() if v >= min_pairs} == {k: v for k, v in pruned.items() if v >= min_pairs}
