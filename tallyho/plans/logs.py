@@ -212,3 +212,23 @@ def duplicate_log_files(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
+
+
+# --- hourly_error_rate ------------------------------------------------------------------------------
+
+HOURLY_ERROR_RATE_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE status >= 500) AS server_errors,
+       count(*) FILTER (WHERE status >= 500) / count(*) AS error_rate
+FROM ({ACCESS_VALID_SQL}) GROUP BY 1
+"""
+
+
+def hourly_error_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid requests, 5xx answers and their share per UTC hour of event time."""
+    valid = valid_access_lines(_access(spark, tables))
+    hourly = valid.groupBy(F.window("event_time", "1 hour").start.alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("status") >= 500, 1)).alias("server_errors"),
+    )
+    return hourly.withColumn("error_rate", F.col("server_errors") / F.col("requests"))

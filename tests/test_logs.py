@@ -11,6 +11,7 @@ CASES = [
     (L.not_found_endpoints, L.NOT_FOUND_ENDPOINTS_SQL, True),
     (L.amount_log_parse, L.AMOUNT_LOG_PARSE_SQL, False),
     (L.duplicate_log_files, L.DUPLICATE_LOG_FILES_SQL, False),
+    (L.hourly_error_rate, L.HOURLY_ERROR_RATE_SQL, False),
 ]
 
 
