@@ -156,3 +156,51 @@ def test_als_default_scores_every_rater(spark, duck, sf0001):
                                        .where("rating IS NOT NULL").select("user_id").distinct())}
     assert {u for u, *_ in got} == raters
     assert len(got) == 10 * len(raters)
+
+
+def test_als_recovers_two_taste_groups(spark, tmp_dir):
+    from datetime import datetime
+
+    # Made-up ratings: users 1-20 love movies 1-10 and dislike 11-20; users 21-40 the reverse.
+    # Each user leaves a few movies of each kind unrated, so recommendations are predictions.
+    t = datetime(2022, 1, 1)
+    rows = []
+    for u in range(1, 41):
+        mine = range(1, 11) if u <= 20 else range(11, 21)
+        other = range(11, 21) if u <= 20 else range(1, 11)
+        rows += [(u, m, 5, t) for m in mine if (u + m) % 3]
+        rows += [(u, m, 1, t) for m in other if (u + m) % 3]
+    spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int, rated_at timestamp") \
+        .write.parquet(f"{tmp_dir}/ratings.parquet")
+    spark.createDataFrame([(m, f"M{m}", 2000, "x") for m in range(1, 21)],
+                          "movie_id bigint, title string, release_year int, genres string") \
+        .write.parquet(f"{tmp_dir}/movies.parquet")
+    recs = spark_rows(R.als_recommendations(spark, tmp_dir, users=[1, 30, 999], seed=11, k=5))
+    top = {}
+    for user, rank, movie, title, pred in recs:
+        top.setdefault(user, []).append(movie)
+    assert set(top) == {1, 30}
+    assert all(m <= 10 for m in top[1]) and all(m > 10 for m in top[30])
+
+
+def test_tree_scores_unseen_categories(spark):
+    from tallyho.plans.patients import drug_predictions
+
+    # Made-up patients: the drug is set by blood pressure alone; one held-out row has a
+    # blood-pressure value never seen in training and another a null sex.
+    rows = []
+    for i in range(600):
+        bp = ("HIGH", "NORMAL", "LOW")[i % 3]
+        drug = {"HIGH": "DrugA", "NORMAL": "DrugX", "LOW": "DrugY"}[bp]
+        rows.append((i, 40.0 + i % 30, "F" if i % 2 else "M", bp, "HIGH", 10.0 + (i % 7), drug))
+    rows.append((10001, 50.0, "F", "VERY HIGH", "NORMAL", 12.0, "DrugA"))
+    rows.append((10003, 51.0, None, "LOW", "NORMAL", 12.0, "DrugY"))
+    df = spark.createDataFrame(
+        rows, "patient_id bigint, age double, sex string, bp string, cholesterol string, na_to_k double, drug string"
+    )
+    got = {pid: (drug, pred) for pid, drug, pred in spark_rows(drug_predictions(df))}
+    seen = {pid: v for pid, v in got.items() if pid < 10_000}
+    assert seen and all(d == p for d, p in seen.values())
+    # Both odd rows are held out by their md5 bucket, so both must be scored.
+    assert got[10001][1] in {"DrugA", "DrugX", "DrugY"}
+    assert got[10003][1] == "DrugY"
