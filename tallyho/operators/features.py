@@ -47,11 +47,12 @@ def feature_pipeline(
     them as categories.
     """
     stages: list = []
-    cat_cols = []
-    for c in categorical:
-        idx = f"{c}__idx"
-        stages.append(StringIndexer(inputCol=c, outputCol=idx, handleInvalid="keep", stringOrderType="frequencyDesc"))
-        cat_cols.append(idx)
+    cat_cols = [f"{c}__idx" for c in categorical]
+    if categorical:
+        # One indexer for all columns: their value counts come from one pass.
+        stages.append(StringIndexer(
+            inputCols=list(categorical), outputCols=cat_cols, handleInvalid="keep", stringOrderType="frequencyDesc"
+        ))
     if one_hot and cat_cols:
         vec_cols = [f"{c}__vec" for c in cat_cols]
         stages.append(OneHotEncoder(inputCols=cat_cols, outputCols=vec_cols, handleInvalid="keep"))
