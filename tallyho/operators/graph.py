@@ -148,14 +148,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(
-    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 300
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 300
 ) -> DataFrame:
     """``vertex, rank``: the PageRank vector, summing to 1.
 
     Each vertex keeps ``(1 - damping) / N`` and receives ``damping`` times
     the rank flowing in along its in-edges; a vertex without out-edges
     spreads its rank evenly over all N vertices.  Power iteration stops when
-    no rank changes by more than ``tol`` relative to its value.  The only
+    no rank changes by more than ``tol`` relative to its value; as each round
+    shrinks the error by the damping factor, the remaining error is then
+    about ``tol * damping / (1 - damping)`` relative.  The only
     values that reach the driver per round are the dangling mass and the
     largest relative change.
     """

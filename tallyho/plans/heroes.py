@@ -199,7 +199,7 @@ def hero_components(spark: SparkSession, tables: str) -> DataFrame:
 # --- hero_pagerank ------------------------------------------------------------------------------
 
 
-def hero_pagerank(spark: SparkSession, tables: str, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
+def hero_pagerank(spark: SparkSession, tables: str, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """PageRank (damping 0.85) over distinct directed hero edges."""
     lines = _lines(spark, tables)
     ranks = pagerank(adjacency_vertices(lines), simple_edges(adjacency_entries(lines)), damping, tol)
