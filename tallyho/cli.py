@@ -40,14 +40,15 @@ JOB_MODULES = (books, cities, heroes, ingest, logs, movies, patients, people, re
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: public functions whose first two parameters are ``spark, tables``."""
+    """Every job by name: public functions of ``(spark, tables, ...)`` returning a DataFrame."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in vars(module).items():
             code = getattr(fn, "__code__", None)
             if name.startswith("_") or code is None or getattr(fn, "__module__", None) != module.__name__:
                 continue
-            if code.co_varnames[:2] == ("spark", "tables"):
+            returns = getattr(fn, "__annotations__", {}).get("return")
+            if code.co_varnames[:2] == ("spark", "tables") and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
