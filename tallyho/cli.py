@@ -8,6 +8,11 @@ file-system connectors), so any URI scheme Spark can read works for
 ``--tables`` and ``--out``.  Parameters are ``name=value`` pairs; values are
 read as JSON when they parse (numbers, lists, booleans) and as text
 otherwise.  Without ``--out`` the first rows are printed.
+
+Streaming jobs run with ``stream``:
+
+    spark-submit tallyho/cli.py stream status_counts \
+        --folder s3a://bucket/landing/access --out s3a://bucket/out/status --checkpoint s3a://bucket/ckpt/status
 """
 
 from __future__ import annotations
@@ -34,6 +39,7 @@ from tallyho.plans import (
     weather,
 )
 from tallyho.session import DEFAULT_CONF
+from tallyho.streaming import jobs as stream_jobs
 
 #: Modules whose public ``(spark, tables, ...) -> DataFrame`` functions are jobs.
 JOB_MODULES = (books, cities, heroes, ingest, logs, movies, patients, people, recommend, similarity, spend, weather)
@@ -70,7 +76,49 @@ def parse_params(pairs: list[str]) -> dict:
     return params
 
 
+#: Streaming jobs: name -> runner taking (spark, folder, out, checkpoint, name=..., available_now=...).
+STREAMS = {
+    "status_counts": stream_jobs.run_status_counts,
+    "day_totals": stream_jobs.run_day_totals,
+    "hourly_status": stream_jobs.run_hourly_status,
+    "movie_counts": stream_jobs.run_movie_counts,
+}
+
+
+def run_stream(argv: list[str]) -> int:
+    """``stream NAME --folder F --out O --checkpoint C [--once]``: run a streaming job.
+
+    Without ``--once`` the named query keeps running on newly landed files
+    until it is stopped; with it, every file present is processed and the
+    query stops.  Restarting with the same checkpoint resumes where it ended.
+    """
+    parser = argparse.ArgumentParser(prog="tallyho stream", description="Run one streaming job.")
+    parser.add_argument("job", choices=sorted(STREAMS))
+    parser.add_argument("--folder", required=True, help="folder that new files land in")
+    parser.add_argument("--out", required=True, help="result location")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint location (shared storage)")
+    parser.add_argument("--once", action="store_true", help="process the files present, then stop")
+    args = parser.parse_args(argv)
+    spark = _session(f"tallyho-stream-{args.job}")
+    result = STREAMS[args.job](spark, args.folder, args.out, args.checkpoint, name=args.job, available_now=args.once)
+    if args.once:
+        result.show(50, truncate=False)
+    else:
+        result.awaitTermination()
+    return 0
+
+
+def _session(app: str) -> SparkSession:
+    builder = SparkSession.builder.appName(app)
+    for key, value in DEFAULT_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] == "stream":
+        return run_stream(argv[1:])
     parser = argparse.ArgumentParser(prog="tallyho", description="Run one analytics job.")
     parser.add_argument("job", help="job name, e.g. similar_movies_strict")
     parser.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
@@ -83,10 +131,7 @@ def main(argv: list[str] | None = None) -> int:
     registry = jobs()
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; choose from: {', '.join(sorted(registry))}")
-    builder = SparkSession.builder.appName(f"tallyho-{args.job}")
-    for key, value in DEFAULT_CONF.items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+    spark = _session(f"tallyho-{args.job}")
     result = registry[args.job](spark, args.tables, **parse_params(args.param))
     if args.out:
         writer = result.write.mode(args.mode).format(args.format)

@@ -25,3 +25,23 @@ def test_bad_parameters_are_refused():
     with pytest.raises(SystemExit):
         cli.parse_params(["movie_id"])
     assert cli.parse_params(["users=[1, 2]", "name=abc", "k=3"]) == {"users": [1, 2], "name": "abc", "k": 3}
+
+
+def test_stream_once_resumes_from_its_checkpoint(spark, tmp_dir):
+    import os
+
+    from tallyho.streaming.sinks import read_latest_snapshot
+
+    folder = f"{tmp_dir}/landing"
+    os.makedirs(folder)
+    # Made-up access log lines.
+    with open(f"{folder}/a.log", "w") as fh:
+        fh.write('h - - [01/Jan/2024:00:00:00 +0000] "GET / HTTP/1.1" 200 1\n')
+    argv = ["stream", "status_counts", "--folder", folder, "--out", f"{tmp_dir}/out",
+            "--checkpoint", f"{tmp_dir}/ckpt", "--once"]
+    assert cli.main(argv) == 0
+    with open(f"{folder}/b.log", "w") as fh:
+        fh.write('h - - [01/Jan/2024:00:00:01 +0000] "GET / HTTP/1.1" 404 1\nnot a log line\n')
+    assert cli.main(argv) == 0
+    got = dict(spark_rows(read_latest_snapshot(spark, f"{tmp_dir}/out")))
+    assert got == {200: 1, 404: 1, None: 1}
