@@ -53,16 +53,18 @@ def mean_by(df: DataFrame, key: str, value: str, scale: int | None = None, mean_
 
 
 def extreme_by(
-    df: DataFrame, key: str, value: str, how: str = "min", factor: float = 0.1, out_col: str | None = None
+    df: DataFrame, key: str, value: str, how: str = "min", divisor: float = 10.0, out_col: str | None = None
 ) -> DataFrame:
-    """Minimum or maximum of ``value`` per key, scaled (tenths to units by default).
+    """Minimum or maximum of ``value`` per key, divided by ``divisor`` (tenths to units by default).
 
-    Keys whose values are all null are left out.
+    Dividing (rather than multiplying by 0.1) gives the double nearest the
+    exact decimal, e.g. 23 tenths is 2.3, not 2.3000000000000003.  Keys
+    whose values are all null are left out.
     """
     fn = {"min": F.min, "max": F.max}[how]
     out = out_col or f"{how}_value"
     return (
         df.where(F.col(value).isNotNull())
         .groupBy(key)
-        .agg((fn(value) * F.lit(factor)).cast("double").alias(out))
+        .agg((fn(value) / F.lit(float(divisor))).alias(out))
     )

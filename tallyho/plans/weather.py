@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.operators.aggregate import extreme_by
 from tallyho.sources.tables import SCHEMAS, read_table
 
 WEATHER_COLUMNS = tuple(SCHEMAS["weather"].fieldNames())
@@ -17,9 +18,8 @@ def station_extreme(weather: DataFrame, metric: str, how: str, out_col: str) ->
     The metric is matched by exact equality, so the filter reaches the
     Parquet scan; repeated rows cannot change a min or max.
     """
-    fn = {"min": F.min, "max": F.max}[how]
-    rows = weather.where((F.col("metric") == F.lit(metric)) & F.col("value").isNotNull())
-    return rows.groupBy("station").agg((fn("value") / F.lit(10.0)).alias(out_col))
+    rows = weather.where(F.col("metric") == F.lit(metric)).select("station", "value")
+    return extreme_by(rows, "station", "value", how, divisor=10.0, out_col=out_col)
 
 
 STATION_MIN_TEMPERATURE_SQL = """
