@@ -20,8 +20,8 @@ TIMESTAMP_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+
 #: The matching datetime pattern for Spark's parser.
 TIMESTAMP_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 
-#: Text before the first space.
-HOST = r"^([^ ]+) "
+#: Text before the first space (the whole line when it has no space).
+HOST = r"^([^ ]+)"
 #: Layout of a line: (1) the text inside the first [ ] if it closes, then
 #: (2) the next quoted text (searched after the timestamp, or from the start
 #: when there is none) and (3) everything after it.  The timestamp part is an

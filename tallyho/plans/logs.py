@@ -27,7 +27,8 @@ f AS (SELECT *, CASE WHEN q1 > 0 AND q2_rel > 0 THEN substr(after, q1 + 1, q2_re
 g AS (SELECT *, list_filter(string_split(request, ' '), lambda w: w <> '') AS rw,
              list_filter(string_split(tail, ' '), lambda w: w <> '') AS tw FROM f)
 SELECT line_id, file_name, line,
-       CASE WHEN sp > 1 AND substr(line, 1, sp - 1) <> '-' THEN substr(line, 1, sp - 1) END AS host,
+       CASE WHEN sp > 1 AND substr(line, 1, sp - 1) <> '-' THEN substr(line, 1, sp - 1)
+            WHEN sp = 0 AND line NOT IN ('', '-') THEN line END AS host,
        CASE WHEN ts_raw <> '' AND ts_raw <> '-' THEN ts_raw END AS timestamp,
        CASE WHEN rw[1] <> '-' THEN rw[1] END AS method,
        CASE WHEN rw[2] <> '-' THEN rw[2] END AS endpoint,

@@ -42,7 +42,7 @@ def test_parse_odd_lines(spark, tmp_dir):
     ])
     got = {r[0]: r[1:] for r in spark_rows(L.access_log_parse(spark, tmp_dir))}
     assert got[1] == ("localhost", "01/Jan/2024:00:00:01 +0100", "GET", "/x", "HTTP/1.1", 304, None)
-    assert got[2] == (None,) * 7
+    assert got[2] == ("garbage",) + (None,) * 6
     assert got[3] == (None,) * 7
     assert got[4] == ("10.0.0.1", "01/Jan/2024:00:00:02 -0500", None, None, None, None, None)
     assert got[5] == ("10.0.0.1", "01/Jan/2024:00:00:02 -0500", "POST", "/z", None, 200, 12)
