@@ -91,22 +91,38 @@ FROM ({ACCESS_VALID_SQL}) GROUP BY 1
 """
 
 
+def _days_of_valid_lines(access_log: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Parsed lines, the validity condition and the UTC day of valid lines.
+
+    Reports group by ``day`` (null for invalid lines) and count only valid
+    lines inside the aggregate, then drop the group without valid lines.
+    A ``where`` on validity would be pushed below the parse by the optimizer
+    and evaluate the parse's regular expressions a second time per line.
+    """
+    parsed = with_event_time(parse_access_log(access_log, keep=()))
+    ok = valid_access(parsed)
+    return parsed, ok, F.when(ok, utc_day("event_time"))
+
+
 def daily_traffic(spark: SparkSession, tables: str) -> DataFrame:
     """Valid requests, bytes served and exact distinct hosts per UTC day."""
-    valid = valid_access_lines(_access(spark, tables))
-    return valid.groupBy(utc_day("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("bytes"),
-        F.countDistinct("host").alias("hosts"),
+    parsed, ok, day = _days_of_valid_lines(_access(spark, tables))
+    per_day = parsed.groupBy(day.alias("day")).agg(
+        F.count(F.when(ok, 1)).alias("requests"),
+        F.coalesce(F.sum(F.when(ok, F.col("content_size"))), F.lit(0)).cast("bigint").alias("bytes"),
+        F.countDistinct(F.when(ok, F.col("host"))).alias("hosts"),
     )
+    return per_day.where(F.col("requests") > 0)
 
 
 def distinct_hosts_per_day_approx(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct hosts per UTC day (mergeable sketches)."""
-    valid = valid_access_lines(_access(spark, tables))
-    return valid.groupBy(utc_day("event_time").alias("day")).agg(
-        F.approx_count_distinct("host", rsd).cast("bigint").alias("approx_hosts")
+    parsed, ok, day = _days_of_valid_lines(_access(spark, tables))
+    per_day = parsed.groupBy(day.alias("day")).agg(
+        F.count(F.when(ok, 1)).alias("_requests"),
+        F.approx_count_distinct(F.when(ok, F.col("host")), rsd).cast("bigint").alias("approx_hosts"),
     )
+    return per_day.where(F.col("_requests") > 0).select("day", "approx_hosts")
 
 
 # --- top_hosts / not_found_endpoints ------------------------------------------------------------
@@ -227,9 +243,11 @@ FROM ({ACCESS_VALID_SQL}) GROUP BY 1
 
 def hourly_error_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Valid requests, 5xx answers and their share per UTC hour of event time."""
-    valid = valid_access_lines(_access(spark, tables))
-    hourly = valid.groupBy(F.window("event_time", "1 hour").start.alias("hour")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("status") >= 500, 1)).alias("server_errors"),
+    parsed, ok, _ = _days_of_valid_lines(_access(spark, tables))
+    hour = F.window(F.when(ok, F.col("event_time")), "1 hour").start
+    hourly = parsed.groupBy(hour.alias("hour")).agg(
+        F.count(F.when(ok, 1)).alias("requests"),
+        F.count(F.when(ok & (F.col("status") >= 500), 1)).alias("server_errors"),
     )
+    hourly = hourly.where(F.col("requests") > 0)
     return hourly.withColumn("error_rate", F.col("server_errors") / F.col("requests"))
