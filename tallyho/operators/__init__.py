@@ -1,0 +1 @@
+"""Reusable DataFrame operators: aggregates, rankings, lookups, pair similarity, graphs, features, metrics, upserts."""

@@ -1,0 +1 @@
+"""The jobs, one module per area; each takes a session and a folder of tables and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Readers and writers: named Parquet tables, text and delimited files, dimension exports."""
