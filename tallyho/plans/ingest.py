@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +82,17 @@ def ingest_access_log(access_log: DataFrame, table: str, quarantine: str) -> Non
     """Split landed lines into the valid table (by event date) and the quarantine."""
     parsed = with_event_time(parse_access_log(access_log, keep=("line_id", "file_name", "line")))
     ok = valid_access(parsed)
-    parsed = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    valid = parsed.where("_ok").select(*ACCESS_COLUMNS).withColumn("event_date", utc_day("event_time"))
-    bad = parsed.where(~F.col("_ok")).select("line_id", "file_name", "line")
-    append_new(valid, table, ["event_date", "line_id"], ["event_date"])
-    append_new(bad, quarantine, ["line_id"])
+    # Both outputs come from one parse: the parsed lines are persisted (memory,
+    # spilling to disk) for the two writes, so each line's regular
+    # expressions run once; a lost block is recomputed from the input.
+    parsed = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = parsed.where("_ok").select(*ACCESS_COLUMNS).withColumn("event_date", utc_day("event_time"))
+        bad = parsed.where(~F.col("_ok")).select("line_id", "file_name", "line")
+        append_new(valid, table, ["event_date", "line_id"], ["event_date"])
+        append_new(bad, quarantine, ["line_id"])
+    finally:
+        parsed.unpersist()
 
 
 def access_log_ingest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -119,13 +126,16 @@ def ingest_ratings(ratings: DataFrame, movies: DataFrame, table: str, quarantine
         F.when(F.col("rating").isNull() | ~F.col("rating").between(1, 5), F.lit("bad_rating"))
         .when(F.col("_known").isNull(), F.lit("unknown_movie"))
     )
-    tagged = tagged.withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull()).select(*RATING_COLUMNS).dropDuplicates()
-    bad = tagged.where(F.col("reason").isNotNull()).groupBy(*RATING_COLUMNS, "reason").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    append_new(valid, table, RATING_COLUMNS)
-    append_new(bad, quarantine, RATING_COLUMNS)
+    tagged = tagged.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = tagged.where(F.col("reason").isNull()).select(*RATING_COLUMNS).dropDuplicates()
+        bad = tagged.where(F.col("reason").isNotNull()).groupBy(*RATING_COLUMNS, "reason").agg(
+            F.count(F.lit(1)).alias("copies")
+        )
+        append_new(valid, table, RATING_COLUMNS)
+        append_new(bad, quarantine, RATING_COLUMNS)
+    finally:
+        tagged.unpersist()
 
 
 def ratings_ingest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
