@@ -69,9 +69,18 @@ def run_day_totals(
 
 
 def valid_events(lines: DataFrame) -> DataFrame:
-    """``event_time, status`` of valid access lines."""
+    """``event_time, status`` per access line; both are null for invalid lines.
+
+    Invalid lines are not filtered here: grouping by an event-time window
+    drops rows without a time, and that check sits above the watermark, so
+    the optimizer never copies the parse into a pushed-down filter and each
+    line is parsed once.
+    """
     parsed = with_event_time(parse_access_log(lines, keep=()))
-    return parsed.where(valid_access(parsed)).select("event_time", "status")
+    ok = valid_access(parsed)
+    return parsed.select(
+        F.when(ok, F.col("event_time")).alias("event_time"), F.when(ok, F.col("status")).alias("status")
+    )
 
 
 def hourly_status(events: DataFrame, lateness: str | None = "4 days") -> DataFrame:
@@ -84,7 +93,7 @@ def hourly_status(events: DataFrame, lateness: str | None = "4 days") -> DataFra
     if lateness:
         events = events.withWatermark("event_time", lateness)
     counts = events.groupBy(F.window("event_time", "1 hour"), "status").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.col("window.start").alias("window_start"), "status", "n")
+    return counts.where(F.col("window").isNotNull()).select(F.col("window.start").alias("window_start"), "status", "n")
 
 
 def run_hourly_status(
