@@ -151,8 +151,13 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, endpoint) AS INT) AS rank, endpo
 def not_found_endpoints(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` endpoints (query string included) most often answered with 404."""
     parsed = parse_access_log(_access(spark, tables), keep=())
-    hits = parsed.where((F.col("status") == 404) & F.col("endpoint").isNotNull())
-    counts = hits.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n"))
+    # Counted inside the aggregate (other lines fall in a group of count 0)
+    # rather than filtered first, so the parse is not re-run in a pushed-down
+    # filter.
+    hit = (F.col("status") == 404) & F.col("endpoint").isNotNull()
+    counts = parsed.groupBy(F.when(hit, F.col("endpoint")).alias("endpoint")).agg(
+        F.count(F.when(hit, 1)).alias("n")
+    ).where(F.col("n") > 0)
     return top_k(counts, [F.desc("n"), F.asc("endpoint")], k).select("rank", "endpoint", "n").orderBy("rank")
 
 

@@ -71,3 +71,19 @@ def test_pair_moments_equal_brute_force(spark, seed):
     for chunk in (2, 5, 256):
         got = {(a, b): (xx, yy, xy, n) for a, b, xx, yy, xy, n in spark_rows(pair_moments(rating_cells(df), chunk))}
         assert got == want
+
+
+def test_hourly_stream_parses_each_line_once(spark, tmp_dir):
+    import os
+
+    from tallyho.streaming import jobs
+    from tallyho.streaming.sources import stream_lines
+
+    os.makedirs(f"{tmp_dir}/in")
+    # Made-up access log line.
+    with open(f"{tmp_dir}/in/a.log", "w") as fh:
+        fh.write('h - - [01/Jan/2024:00:00:00 +0000] "GET / HTTP/1.1" 200 1\n')
+    plan = _plan(jobs.hourly_status(jobs.valid_events(stream_lines(spark, f"{tmp_dir}/in")), "4 days"))
+    physical = plan[plan.index("== Physical Plan =="):]
+    filters = [line for line in physical.splitlines() if "Filter" in line]
+    assert filters and all("regexp_extract" not in line for line in filters)
