@@ -224,3 +224,16 @@ def hero_name_gaps(spark: SparkSession, tables: str) -> DataFrame:
     unnamed = graph_ids.join(named, "hero_id", "left_anti").withColumn("issue", F.lit("unnamed"))
     absent = named.join(graph_ids, "hero_id", "left_anti").withColumn("issue", F.lit("not_in_graph"))
     return unnamed.unionByName(absent)
+
+
+# --- hero_degree_distribution -----------------------------------------------------------------
+
+HERO_DEGREE_DISTRIBUTION_SQL = f"""
+SELECT degree, count(*) AS heroes FROM ({HERO_DEGREE_SQL}) GROUP BY degree
+"""
+
+
+def hero_degree_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """How many heroes have each degree (neighbour entries over all their lines)."""
+    deg = hero_degree(spark, tables)
+    return deg.groupBy("degree").agg(F.count(F.lit(1)).alias("heroes"))

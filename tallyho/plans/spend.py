@@ -95,3 +95,34 @@ def purchase_amount_quantiles_approx(spark: SparkSession, tables: str, accuracy:
     return purchases.agg(q.alias("q")).select(
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+# --- customer_refunds -------------------------------------------------------------------------
+
+CUSTOMER_REFUNDS_SQL = """
+SELECT customer_id, count(*) AS refunds,
+       CAST(round(sum(CAST(amount AS DECIMAL(28, 8))), 2) AS DOUBLE) AS refunded,
+       CAST(round(sum(CAST(amount AS DECIMAL(28, 8))) / (SELECT sum(CAST(p.amount AS DECIMAL(28, 8)))
+            FROM purchases p WHERE p.customer_id = r.customer_id AND p.amount > 0), 4) AS DOUBLE) AS share
+FROM purchases r WHERE amount < 0 GROUP BY customer_id
+"""
+
+
+def customer_refunds(spark: SparkSession, tables: str) -> DataFrame:
+    """Per customer with refunds: refund rows, the refunded total (negative, to
+    cents) and its ratio to the customer's positive spend (four places, null
+    without positive spend).  Repeated rows count again; one pass, grouped by
+    customer with partial aggregation.
+    """
+    purchases = read_table(spark, tables, "purchases").where(F.col("amount").isNotNull())
+    money = as_money("amount")
+    per = purchases.groupBy("customer_id").agg(
+        F.count(F.when(F.col("amount") < 0, 1)).alias("refunds"),
+        F.sum(F.when(F.col("amount") < 0, money)).alias("_neg"),
+        F.sum(F.when(F.col("amount") > 0, money)).alias("_pos"),
+    )
+    return per.where(F.col("refunds") > 0).select(
+        "customer_id", "refunds",
+        round_half_up(F.col("_neg"), 2).alias("refunded"),
+        F.when(F.col("_pos") > 0, F.round(F.col("_neg") / F.col("_pos"), 4).cast("double")).alias("share"),
+    )

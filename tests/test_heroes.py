@@ -11,6 +11,7 @@ CASES = [
     (H.hero_bfs_levels, H.HERO_BFS_LEVELS_SQL, False),
     (H.hero_components, H.HERO_COMPONENTS_SQL, False),
     (H.hero_name_gaps, H.HERO_NAME_GAPS_SQL, False),
+    (H.hero_degree_distribution, H.HERO_DEGREE_DISTRIBUTION_SQL, False),
 ]
 
 

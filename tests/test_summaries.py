@@ -17,6 +17,7 @@ CASES = [
     (S.customer_spend_round_each, S.CUSTOMER_SPEND_ROUND_EACH_SQL, False),
     (S.top_spenders, S.TOP_SPENDERS_SQL, True),
     (S.spend_by_age, S.SPEND_BY_AGE_SQL, False),
+    (S.customer_refunds, S.CUSTOMER_REFUNDS_SQL, False),
     (W.station_min_temperature, W.STATION_MIN_TEMPERATURE_SQL, False),
     (W.station_warmest_low, W.STATION_WARMEST_LOW_SQL, False),
     (W.station_max_temperature, W.STATION_MAX_TEMPERATURE_SQL, False),
