@@ -81,3 +81,17 @@ def test_amount_parser_follows_the_rules(spark, sf001):
     got = {r[0]: tuple(r[1:]) for r in spark_rows(parse_amount_log(df))}
     for i, line in enumerate(lines):
         assert got[i] == amount_by_rules(line), repr(line)
+
+
+def test_word_counts_follow_the_rules(spark, sf001):
+    from collections import Counter
+
+    import regex
+
+    from tallyho.plans import books
+
+    lines = [r[0] for r in spark_rows(spark.read.parquet(f"{sf001}/book_lines.parquet").select("text"))]
+    unicode_words = Counter(w for line in lines for w in regex.split(r"[^\p{L}\p{Nd}_]+", line.lower()))
+    ascii_words = Counter(w.lower() for line in lines for w in re.split(r"[^A-Za-z0-9_]+", line))
+    assert dict(spark_rows(books.word_count_unicode(spark, sf001))) == dict(unicode_words)
+    assert dict(spark_rows(books.word_count_ascii(spark, sf001))) == dict(ascii_words)
