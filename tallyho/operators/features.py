@@ -36,6 +36,21 @@ def split_by_key(df: DataFrame, key: str, train_percent: int = 80, seed: int = 1
     return df.where(flag), df.where(~flag)
 
 
+def split(
+    df: DataFrame, train: float = 0.8, seed: int | None = 1, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Disjoint train and test rows covering ``df``.
+
+    With ``key`` the split is the md5 bucket of that column (the same on any
+    layout); without it, ``randomSplit`` with ``seed``, which is cheaper but
+    depends on how the rows are partitioned.
+    """
+    if key is not None:
+        return split_by_key(df, key, round(train * 100), seed if seed is not None else 1)
+    first, second = df.randomSplit([train, 1.0 - train], seed)
+    return first, second
+
+
 def feature_pipeline(
     numeric: Sequence[str], categorical: Sequence[str], one_hot: bool, output: str = "features"
 ) -> list:

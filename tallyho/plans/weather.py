@@ -12,13 +12,15 @@ from tallyho.sources.tables import SCHEMAS, read_table
 WEATHER_COLUMNS = tuple(SCHEMAS["weather"].fieldNames())
 
 
-def station_extreme(weather: DataFrame, metric: str, how: str, out_col: str) -> DataFrame:
+def station_extreme(weather: DataFrame, metric: str, how: str, out_col: str, contains: bool = False) -> DataFrame:
     """Per station, min or max of one metric's non-null values, in whole units.
 
-    The metric is matched by exact equality, so the filter reaches the
-    Parquet scan; repeated rows cannot change a min or max.
+    The metric is matched by exact equality (pushed into the Parquet scan),
+    or, with ``contains``, by substring; repeated rows cannot change a min
+    or max.
     """
-    rows = weather.where(F.col("metric") == F.lit(metric)).select("station", "value")
+    match = F.col("metric").contains(metric) if contains else F.col("metric") == F.lit(metric)
+    rows = weather.where(match).select("station", "value")
     return extreme_by(rows, "station", "value", how, divisor=10.0, out_col=out_col)
 
 
@@ -28,9 +30,11 @@ WHERE metric = 'TMIN' AND value IS NOT NULL GROUP BY station
 """
 
 
-def station_min_temperature(spark: SparkSession, tables: str, metric: str = "TMIN") -> DataFrame:
-    """Lowest reading of ``metric`` per station, in degrees."""
-    return station_extreme(read_table(spark, tables, "weather"), metric, "min", "min_c")
+def station_min_temperature(
+    spark: SparkSession, tables: str, metric: str = "TMIN", contains: bool = False
+) -> DataFrame:
+    """Lowest reading of ``metric`` per station, in degrees (``contains``: substring match)."""
+    return station_extreme(read_table(spark, tables, "weather"), metric, "min", "min_c", contains)
 
 
 STATION_WARMEST_LOW_SQL = """

@@ -204,3 +204,15 @@ def test_tree_scores_unseen_categories(spark):
     # Both odd rows are held out by their md5 bucket, so both must be scored.
     assert got[10001][1] in {"DrugA", "DrugX", "DrugY"}
     assert got[10003][1] == "DrugY"
+
+
+def test_splits_are_disjoint_and_complete(spark):
+    from tallyho.operators.features import split
+
+    df = spark.range(500).withColumnRenamed("id", "k")
+    for kwargs in ({"key": "k"}, {"seed": 5}):
+        train, test = split(df, 0.8, **kwargs)
+        a = {r[0] for r in spark_rows(train)}
+        b = {r[0] for r in spark_rows(test)}
+        assert not (a & b) and a | b == set(range(500))
+        assert 300 < len(a) < 480

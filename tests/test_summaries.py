@@ -104,3 +104,14 @@ def test_ascii_split_happens_before_lower_casing(spark, tmp_dir):
     _write(spark, tmp_dir, "book_lines", [(1, 1, 1, "oKy OK")],
            "line_id bigint, book_id bigint, line_no int, text string")
     assert dict(spark_rows(B.word_count_ascii(spark, tmp_dir))) == {"o": 1, "y": 1, "ok": 1}
+
+
+def test_station_metric_by_substring(spark, tmp_dir):
+    _write(spark, tmp_dir, "weather",
+           [("S1", "20200101", "TMIN", -50, None, None, "a", None),
+            ("S1", "20200102", "TMIN_ADJ", -70, None, None, "a", None),
+            ("S1", "20200103", "TMAX", 90, None, None, "a", None)],
+           "station string, obs_date string, metric string, value int, m_flag string, q_flag string, "
+           "s_flag string, obs_time string")
+    assert spark_rows(W.station_min_temperature(spark, tmp_dir)) == [("S1", -5.0)]
+    assert spark_rows(W.station_min_temperature(spark, tmp_dir, contains=True)) == [("S1", -7.0)]
