@@ -215,7 +215,11 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     cand = sig.join(first, ["n", "h1", "h2"]).where(F.col("landed") > F.col("first_landed"))
     cand = cand.select("file_name", "original_file", "n")
     mine = pos.join(cand.select("file_name", "original_file"), "file_name")
-    theirs = pos.select(F.col("file_name").alias("original_file"), "pos", F.col("line").alias("orig_line"))
+    # Only files that some candidate claims to repeat are read back as originals.
+    originals = cand.select(F.col("original_file").alias("file_name")).distinct()
+    theirs = pos.join(originals, "file_name", "left_semi").select(
+        F.col("file_name").alias("original_file"), "pos", F.col("line").alias("orig_line")
+    )
     matched = mine.join(theirs, ["original_file", "pos"]).where(F.col("line") == F.col("orig_line"))
     same = matched.groupBy("file_name", "original_file").agg(F.count(F.lit(1)).alias("same"))
     return cand.join(same, ["file_name", "original_file"]).where(F.col("same") == F.col("n")).select(
