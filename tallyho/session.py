@@ -53,14 +53,20 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint directory).  A local fallback is created only when neither is
     set, which happens in local runs and tests, never on a configured cluster.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # sessions without a local context (Spark Connect) use the setting alone
+    if sc is not None:
+        configured = configured or sc.getCheckpointDir()
     if configured:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="tallyho-ckpt-")
-    sc.setCheckpointDir(local)
+    if sc is not None:
+        sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
