@@ -89,17 +89,18 @@ def bfs_levels(
     # then shuffles only its frontier to meet them.
     edges = _cut(edges.select("src", "dst").repartition("src"))
     frontier = _cut(source.select("vertex"))
-    levels = [frontier]
-    if frontier.isEmpty():
+    size, found = _level_stats(frontier, stop_at)
+    if size == 0:
         return []
+    levels = [frontier]
     seen = frontier
     for _ in range(max_depth):
-        if stop_at is not None and not levels[-1].where(F.col("vertex") == F.lit(stop_at)).isEmpty():
+        if found:
             break
         reached = frontier.join(edges, frontier["vertex"] == edges["src"]).select(F.col("dst").alias("vertex"))
-        new = reached.distinct().join(seen, "vertex", "left_anti")
-        new = _cut(new)
-        if new.isEmpty():
+        new = _cut(reached.distinct().join(seen, "vertex", "left_anti"))
+        size, found = _level_stats(new, stop_at)
+        if size == 0:
             break
         levels.append(new)
         seen = seen.unionByName(new)
@@ -107,6 +108,15 @@ def bfs_levels(
     return levels
 
 
+def _level_stats(level: DataFrame, stop_at: int | None) -> tuple[int, bool]:
+    """Size of a BFS level and whether it holds ``stop_at``, in one aggregate."""
+    target = F.lit(stop_at if stop_at is not None else None).cast("bigint")
+    row = level.agg(
+        F.count(F.lit(1)).alias("n"), F.max((F.col("vertex") == target).cast("int")).alias("hit")
+    ).first()
+    return row["n"], bool(row["hit"])
+
+
 def distances_from_levels(levels: list[DataFrame], vertex_col: str = "vertex") -> DataFrame | None:
     """Stack BFS frontiers into ``vertex, distance``."""
     out = None
