@@ -142,17 +142,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         offers = both.join(labels, both["src"] == labels["vertex"]).groupBy(F.col("dst").alias("vertex")).agg(
             F.min("label").alias("offer")
         )
+        # The previous label rides along as ``old``, so spotting a change
+        # needs no extra join.
         step = labels.join(offers, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "vertex", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
         parent = step.select(F.col("vertex").alias("label"), F.col("label").alias("jump"))
         jumped = step.join(parent, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("jump", "label")).alias("label")
+            "vertex", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"
         )
         jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "vertex").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("vertex", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
     return labels.select("vertex", F.col("label").alias("component"))
 
