@@ -3,6 +3,7 @@ lookup table, similar movies for one movie, and delimited export."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,11 +138,19 @@ def movie_neighbours(
     are dropped before pairing, which removes the long tail's pair work
     without changing any qualifying pair.
     """
-    cells = cells_with_possible_support(_cells(spark, tables, with_degree=False), min_pairs)
-    sims = item_similarity(with_user_degree(cells))
-    pairs = sims.select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"), "score", "num_pairs")
-    out = path or work_path(spark, "movie-neighbours")
-    neighbour_table(pairs, min_pairs, k).write.mode("error").parquet(out)
+    # The cells feed both the pruning bound and the pairs: keep them for the
+    # job (spilling to disk) instead of aggregating the ratings twice.
+    all_cells = _cells(spark, tables, with_degree=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cells = cells_with_possible_support(all_cells, min_pairs)
+        sims = item_similarity(with_user_degree(cells))
+        pairs = sims.select(
+            F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"), "score", "num_pairs"
+        )
+        out = path or work_path(spark, "movie-neighbours")
+        neighbour_table(pairs, min_pairs, k).write.mode("error").parquet(out)
+    finally:
+        all_cells.unpersist()
     return spark.read.parquet(out)
 
 
