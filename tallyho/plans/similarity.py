@@ -183,7 +183,7 @@ def similar_movies(
     saved pair table is looked up; otherwise only the chosen movie's raters
     are paired, which avoids building every pair.
     """
-    anchor = _anchor(spark, tables, movie_id)
+    anchor = _anchor(spark, tables, movie_id) if (pairs_path is not None or movie_id is not None) else None
     if pairs_path is not None:
         pairs = spark.read.parquet(pairs_path)
         a = anchor.select(F.col("item").alias("movie_a"))
@@ -193,7 +193,13 @@ def similar_movies(
             pairs.join(b, "movie_b").select(F.col("movie_a").alias("similar_movie_id"), "score", "num_pairs")
         )
     else:
-        sims = similarity_to(_cells(spark, tables, with_degree=False), anchor)
+        cells = _cells(spark, tables, with_degree=False)
+        if movie_id is None:
+            # The most rated movie from the same cells (their counts are the
+            # non-null ratings), so the ratings are aggregated once.
+            totals = cells.groupBy("item").agg(F.sum("c").alias("n"))
+            anchor = totals.orderBy(F.desc("n"), F.asc("item")).limit(1).select("item")
+        sims = similarity_to(cells, anchor)
         cand = sims.select(F.col("other").alias("similar_movie_id"), "score", "num_pairs")
     if strict:
         keep = (F.col("score") > F.lit(min_score)) & (F.col("num_pairs") > F.lit(min_pairs))
