@@ -126,36 +126,63 @@ def distances_from_levels(levels: list[DataFrame], vertex_col: str = "vertex") -
     return out
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """``vertex, component``: the smallest vertex id of each undirected component.
 
-    Min-label propagation with pointer jumping: every round each vertex
-    takes the smallest label among itself and its neighbours, then jumps to
-    its label's label.  Jumping roughly halves long chains each round, so
-    the round count grows with the log of the diameter.  Stops when no label
-    changes.
+    Star contraction: each round first links every vertex's larger neighbours
+    to its smallest neighbour, then links its smaller neighbours to the
+    smallest of them.  Components shrink to stars around their smallest
+    vertex in a number of rounds that grows with the logarithm of their size,
+    whatever their shape.  The edges never outnumber those of the input, and
+    a round aggregates minima before it joins them, so a vertex with very
+    many neighbours is no burden to one task.  Raises ``RuntimeError`` if the
+    edges still change after ``max_rounds``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(vertices.select("vertex", F.col("vertex").alias("label")))
+    links = _cut(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct()
+    )
+    state = _edge_state(links)
     for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["vertex"]).groupBy(F.col("dst").alias("vertex")).agg(
-            F.min("label").alias("offer")
-        )
-        # The previous label rides along as ``old``, so spotting a change
-        # needs no extra join.
-        step = labels.join(offers, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
-        )
-        parent = step.select(F.col("vertex").alias("label"), F.col("label").alias("jump"))
-        jumped = step.join(parent, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("jump", "label")).alias("label"), "old"
-        )
-        jumped = _cut(jumped)
-        labels = jumped.select("vertex", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+        if state[0] == 0:
             break
-    return labels.select("vertex", F.col("label").alias("component"))
+        links = _cut(_small_star(_large_star(links)))
+        state, before = _edge_state(links), state
+        if state == before:
+            break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
+    return vertices.select("vertex").join(
+        links.select(F.col("high").alias("vertex"), "low"), "vertex", "left"
+    ).select("vertex", F.coalesce("low", "vertex").alias("component"))
+
+
+def _edge_state(links: DataFrame) -> tuple[int, int]:
+    """Number of edges and an order-free checksum; equal for equal edge sets."""
+    row = links.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("sum")
+    ).first()
+    return row["n"], int(row["sum"] or 0)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Each vertex hands its larger neighbours on to the smallest vertex near it."""
+    both = links.select(F.col("high").alias("v"), F.col("low").alias("near")).unionByName(
+        links.select(F.col("low").alias("v"), F.col("high").alias("near"))
+    )
+    least = both.groupBy("v").agg(F.min("near").alias("near")).select("v", F.least("v", "near").alias("least"))
+    return links.select(F.col("low").alias("v"), "high").join(least, "v").select(
+        "high", F.col("least").alias("low")
+    ).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Each vertex links its smaller neighbours, and itself, to the smallest of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").where(F.col("low") != F.col("least")).select(
+        F.col("low").alias("high"), F.col("least").alias("low")
+    )
+    return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
 
 
 def pagerank(
