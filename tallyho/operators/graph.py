@@ -171,6 +171,7 @@ def _large_star(links: DataFrame) -> DataFrame:
         links.select(F.col("low").alias("v"), F.col("high").alias("near"))
     )
     least = both.groupBy("v").agg(F.min("near").alias("near")).select("v", F.least("v", "near").alias("least"))
+    least = least.hint("rebalance")  # dealt anew, so that the join may split the edges of one vertex
     return links.select(F.col("low").alias("v"), "high").join(least, "v").select(
         "high", F.col("least").alias("low")
     ).distinct()
@@ -179,7 +180,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Each vertex links its smaller neighbours, and itself, to the smallest of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high").where(F.col("low") != F.col("least")).select(
+    moved = links.join(least.hint("rebalance"), "high").where(F.col("low") != F.col("least")).select(
         F.col("low").alias("high"), F.col("least").alias("low")
     )
     return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
