@@ -203,7 +203,8 @@ def fingerprint_links(prints: DataFrame, radius: int, slot_rows: int = SLOT_ROWS
     """
     keyed = prints.select("node", "fingerprint", F.explode(bucket_keys(F.col("fingerprint"), radius)).alias("key"))
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    sizes = sizes.select("key", F.ceil(F.col("n") / slot_rows).cast("int").alias("parts"))
+    # Dealt anew after the count, so that the join may split a large bucket.
+    sizes = sizes.select("key", F.ceil(F.col("n") / slot_rows).cast("int").alias("parts")).hint("rebalance")
     placed = keyed.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     # Slot pairs (own, other): each two slots of a bucket meet exactly once.
     dealt = placed.select(
