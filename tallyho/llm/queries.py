@@ -7,9 +7,10 @@ any DataFrame and return texts, spans and files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyho.llm import bpe, exact_dedup, simhash
+from tallyho.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
 from tallyho.sources.tables import read_table
 
 
@@ -26,3 +27,32 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the equal document that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+#: Score from which a text counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of all documents, whose labels are kept for tests."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier trained on the labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.fit(read_table(spark, folder, "documents"), labels)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was held out."""
+    scores = toxicity.toxicity_scores(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, also with other numbers and names."""
+    return decontaminate.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
