@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
+from tallyho.llm import bpe, chat, decontaminate, exact_dedup, simhash, toxicity, unit_dedup, warc
+from tallyho.session import work_path
 from tallyho.sources.tables import read_table
 
 
@@ -56,3 +57,28 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, also with other numbers and names."""
     return decontaminate.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_units(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document that repeats a line or sentence of an earlier one."""
+    return unit_dedup.cut_repeated_units(read_table(spark, folder, "documents"))
+
+
+def web_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page, written to WARC archives and read back, with the capture that holds its payload."""
+    archives = work_path(spark, "warc")
+    warc.write_captures(read_table(spark, folder, "pages"), archives)
+    captures = warc.read_captures(spark, archives, with_payload=False).select(
+        "capture_id", F.col("metadata.page_id").alias("page_id"), "response"
+    )
+    kept = captures.where(F.col("response.type") == "response").select(
+        F.col("capture_id").alias("kept_id"), F.col("page_id").alias("refers_to")
+    )
+    return captures.join(kept, F.col("response.refers_to") == F.col("kept_id"), "left").select(
+        "page_id", "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"), "refers_to"
+    )
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dialogue from the point of view of each of its participants."""
+    return chat.perspectives(read_table(spark, folder, "conversations"))
