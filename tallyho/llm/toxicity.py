@@ -38,8 +38,8 @@ MAX_LABELLED = 6000
 #: Words of toxic and of clean texts that the machine is trained on at most.
 MAX_TOXIC_WORDS, MAX_CLEAN_WORDS, MAX_HARD_WORDS = 3000, 15000, 3000
 LANDMARKS = 300
-#: Words whose scores a worker remembers.
-MAX_WORDS = 500_000
+#: Words whose scores a worker remembers, and how many it scores at once.
+MAX_WORDS, WORDS_AT_ONCE, TEXTS_AT_ONCE = 200_000, 10_000, 50
 SPELLED_OUT = re.compile(r"(?<!\S)\w(?:\s\w){3,}(?!\S)")
 
 
@@ -114,12 +114,17 @@ class _WordMargins(dict):
 
     def highest(self, texts: list[str]) -> list[float]:
         """The margin of each text's most suspicious word; the model's offset if it has none."""
-        if len(self) > MAX_WORDS:
-            self.clear()
-        words = [words_of(text) for text in texts]
-        fresh = list({w for own in words for w in own if w not in self})
-        self.update(zip(fresh, self.model.margins(fresh).tolist()))
-        return [max(map(self.__getitem__, own), default=self.model.offset) for own in words]
+        out = []
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self) > MAX_WORDS:
+                self.clear()
+            words = [words_of(text) for text in texts[first : first + TEXTS_AT_ONCE]]
+            fresh = list({w for own in words for w in own if w not in self})
+            for start in range(0, len(fresh), WORDS_AT_ONCE):
+                some = fresh[start : start + WORDS_AT_ONCE]
+                self.update(zip(some, self.model.margins(some).tolist()))
+            out += [max(map(self.__getitem__, own), default=self.model.offset) for own in words]
+        return out
 
 
 def _kernel(words: list[str], rows: np.ndarray, table: np.ndarray) -> np.ndarray:
