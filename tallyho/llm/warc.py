@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.workers import map_batches, text_or_empty
+from tallyho.session import shared_dir
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Captures in one archive at most.
@@ -168,7 +169,8 @@ def read_captures(spark: SparkSession, folder: str, with_payload: bool = True) -
     payload of a revisit is null, its size and digest are those of the full one.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
-    records = map_batches(archives, _parse(with_payload), RECORD_SCHEMA)
+    shared_dir(spark)
+    records = map_batches(archives, _parse(with_payload), RECORD_SCHEMA).checkpoint()  # parsed once, read for each kind
 
     def beside(kind: str, *columns: str) -> DataFrame:
         """Request or metadata records by the response that they name."""
