@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -252,6 +253,8 @@ class Tokenizer:
 @lru_cache(maxsize=2)
 def tokenizer(ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> Tokenizer:
     """The tokenizer of a rank file's content, one for each worker."""
+    # Its many small, lasting objects would make each garbage collection long.
+    gc.set_threshold(200_000, 20, 50)
     return Tokenizer(parse_ranks(ranks_file), pattern)
 
 
