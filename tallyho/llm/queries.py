@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import bpe, chat, decontaminate, exact_dedup, simhash, toxicity, unit_dedup, warc
+from tallyho.llm import bpe, chat, decontaminate, exact_dedup, licenses, simhash, toxicity, unit_dedup, warc
 from tallyho.session import work_path
 from tallyho.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def web_captures(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every dialogue from the point of view of each of its participants."""
     return chat.perspectives(read_table(spark, folder, "conversations"))
+
+
+def license_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and families of every document."""
+    documents = read_table(spark, folder, "documents")
+    return licenses.license_notices(documents, licenses.fit(documents))
