@@ -35,8 +35,8 @@ from tallyho.llm.workers import map_batches, text_or_empty
 #: leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and pieces remembered by one worker before it starts anew.
-MAX_STATES = 200_000
-MAX_PIECES = 400_000
+MAX_STATES = 80_000
+MAX_PIECES = 150_000
 #: Longer pieces are encoded without being remembered.
 MAX_PIECE_CHARS = 64
 BYTES = [bytes((i,)) for i in range(256)]
@@ -82,6 +82,8 @@ class BpeTransducer:
 
     def _reset(self) -> None:
         self.states: dict[tuple, _State] = {}
+        if len(self._adjacent) > 4 * MAX_STATES:
+            self._adjacent.clear()
         self.start = _State(((b"", None, ()),))
 
     def merge(self, data: bytes, down_to: int = 1) -> list[bytes]:
