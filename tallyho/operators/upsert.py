@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.sources.tables import is_complete, path_exists
+
 BUCKET = "bucket"
 
 
@@ -29,16 +31,6 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return None
-
-
 def merge_batch(
     batch: DataFrame,
     table_path: str,
@@ -53,19 +45,16 @@ def merge_batch(
     not depend on row order, so batches may arrive split or reordered.
     """
     spark = batch.sparkSession
-    staged = _read_or_none(spark, staging_path)
-    if staged is None:
+    if not is_complete(spark, staging_path):
         rows = batch.withColumn(BUCKET, key_bucket(keys, buckets))
         touched = rows.select(BUCKET).distinct()
-        existing = _read_or_none(spark, table_path)
-        if existing is not None:
-            old = existing.join(F.broadcast(touched), BUCKET)
+        if path_exists(spark, table_path):
+            old = spark.read.parquet(table_path).join(F.broadcast(touched), BUCKET)
             rows = old.unionByName(rows.select(*old.columns))
         merged = reduce(rows.drop(BUCKET)).withColumn(BUCKET, key_bucket(keys, buckets))
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
-        staged = spark.read.parquet(staging_path)
     (
-        staged.write.mode("overwrite")
+        spark.read.parquet(staging_path).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(table_path)

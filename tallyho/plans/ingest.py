@@ -11,23 +11,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.logs import parse_access_log, valid_access, with_event_time
 from tallyho.operators.join import small_side
 from tallyho.plans.logs import ACCESS_VALID_SQL, utc_day
 from tallyho.session import work_path
-from tallyho.sources.tables import TABLES, read_declared, read_table
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return None
+from tallyho.sources.tables import TABLES, is_complete, read_declared, read_table
 
 
 def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
@@ -37,8 +28,8 @@ def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[s
     key, the anti-join only touches partitions the new rows fall in.
     """
     spark = rows.sparkSession
-    existing = _existing(spark, path)
-    if existing is not None:
+    if is_complete(spark, path):
+        existing = spark.read.schema(rows.schema).parquet(path)
         if partition_by:
             # Only partitions the new rows fall in can hold their keys; the
             # list of touched values is small (e.g. days), so the scan of the
@@ -54,7 +45,10 @@ def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: list[s
                     match = term if match is None else match & term
                 cond = match if cond is None else cond | match
             existing = existing.where(cond)
-        rows = rows.join(existing.select(*keys), keys, "left_anti")
+        # Null-safe, so a row with a null in its key is found again as well.
+        old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
+        rows = rows.join(old, same, "left_anti")
     if partition_by:
         # Rebalance lets adaptive execution split a busy partition value and
         # merge quiet ones, so each value gets a few well-sized files.

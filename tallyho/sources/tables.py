@@ -110,6 +110,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; any fault of the storage raises."""
+    jvm, sc = spark._jvm, spark.sparkContext
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(sc._jsc.hadoopConfiguration()).exists(place)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a job finished writing the folder ``path``."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw input with its declared schema instead of the file's own."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

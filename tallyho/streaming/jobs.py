@@ -68,6 +68,11 @@ def run_day_totals(
 # --- requests per event-time hour and status ----------------------------------------------------
 
 
+#: How far a line may lag behind the newest event: copies of log files land up
+#: to 90 days late.  The state kept is one small row per hour and status.
+LATENESS = "92 days"
+
+
 def valid_events(lines: DataFrame) -> DataFrame:
     """``event_time, status`` per access line; both are null for invalid lines.
 
@@ -83,7 +88,7 @@ def valid_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def hourly_status(events: DataFrame, lateness: str | None = "4 days") -> DataFrame:
+def hourly_status(events: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
     """``window_start, status, n`` in one-hour tumbling windows aligned to UTC hours.
 
     With ``lateness`` the count tolerates lines that far behind the newest
@@ -98,7 +103,7 @@ def hourly_status(events: DataFrame, lateness: str | None = "4 days") -> DataFra
 
 def run_hourly_status(
     spark: SparkSession, folder: str, out: str, checkpoint: str, name: str = "access_status_by_hour",
-    lateness: str = "4 days", available_now: bool = True, flush_at_end: bool = True,
+    lateness: str = LATENESS, available_now: bool = True, flush_at_end: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """Append each final (window, status) count to a Parquet sink at ``out``.

@@ -1,6 +1,7 @@
 import os
 from datetime import datetime
 
+import pytest
 from compare import assert_same_rows, spark_rows
 
 from tallyho.operators.upsert import merge_batch
@@ -104,6 +105,20 @@ def test_merge_batch_retry_is_idempotent(spark, tmp_dir):
     assert spark.read.parquet(table).count() == 1
 
 
+def test_unreadable_table_is_an_error_and_stays(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, 10, 4, datetime(2020, 1, 1))], "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
+    table = f"{tmp_dir}/table"
+    os.makedirs(table)
+    for name in ("part-0.parquet", "_SUCCESS"):
+        with open(f"{table}/{name}", "w") as file:
+            file.write("made up: no Parquet file")
+    with pytest.raises(Exception):
+        merge_batch(rows, table, f"{tmp_dir}/staging", ("user_id", "movie_id"), jobs.latest_rating, buckets=4)
+    with pytest.raises(Exception):
+        ingest.append_new(rows, table, ["user_id"])
+    assert sorted(n for n in os.listdir(table) if not n.startswith(".")) == ["_SUCCESS", "part-0.parquet"]
+
+
 def test_rating_ingest_quarantine_and_rerun(spark, tmp_dir):
     t = datetime(2020, 1, 1)
     # Made-up ratings: a repeat, an unknown movie, a zero and a null rating.
@@ -118,6 +133,8 @@ def test_rating_ingest_quarantine_and_rerun(spark, tmp_dir):
     second = spark_rows(ingest.ratings_ingest(spark, tmp_dir, out=out))
     assert sorted(first) == sorted(second) == [(1, 1, 4, t), (1, 2, 5, t)]
     reasons = {(r["movie_id"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    ingest.ratings_ingest(spark, tmp_dir, out=out)
+    assert spark.read.parquet(f"{out}/quarantine").count() == 3  # rows with a null rating are not added again
     assert reasons == {(99, "unknown_movie"), (1, "bad_rating"), (99, "bad_rating")}
 
 
