@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import bpe, chat, decontaminate, exact_dedup, licenses, simhash, toxicity, unit_dedup, warc
+from tallyho.llm import bpe, chat, decontaminate, exact_dedup, licenses, simhash, suffix_dedup, toxicity, unit_dedup, warc
 from tallyho.session import work_path
 from tallyho.sources.tables import read_table
 
@@ -88,3 +88,8 @@ def license_families(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices and families of every document."""
     documents = read_table(spark, folder, "documents")
     return licenses.license_notices(documents, licenses.fit(documents))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when repeated strings of 100 bytes are removed."""
+    return suffix_dedup.remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
