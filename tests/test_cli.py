@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 import pytest
 from compare import assert_same_rows, spark_rows
 
@@ -28,7 +32,6 @@ def test_bad_parameters_are_refused():
 
 
 def test_stream_once_resumes_from_its_checkpoint(spark, tmp_dir):
-    import os
 
     from tallyho.streaming.sinks import read_latest_snapshot
 
@@ -45,3 +48,13 @@ def test_stream_once_resumes_from_its_checkpoint(spark, tmp_dir):
     assert cli.main(argv) == 0
     got = dict(spark_rows(read_latest_snapshot(spark, f"{tmp_dir}/out")))
     assert got == {200: 1, 404: 1, None: 1}
+
+
+def test_start_script_runs_from_another_folder(tmp_dir, sf0001):
+    script = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "run_job.py")
+    done = subprocess.run(
+        [sys.executable, script, "ratings_histogram", "--tables", sf0001, "--out", f"{tmp_dir}/out"],
+        cwd=tmp_dir, capture_output=True, text=True, timeout=120,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert os.path.exists(f"{tmp_dir}/out/_SUCCESS")

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 
+from tallyho.operators.graph import connected_components
 from tallyho.plans import heroes as H
 
 CASES = [
@@ -88,3 +89,11 @@ def test_pagerank_matches_power_iteration(spark, duck, sf001):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for v, r in want.items():
         assert abs(got[v] - r) <= 1e-4 * r
+
+
+def test_components_of_a_long_falling_chain_take_few_rounds(spark):
+    edges = spark.range(1, 600).selectExpr("id AS src", "id - 1 AS dst")
+    got = connected_components(spark.range(601).withColumnRenamed("id", "vertex"), edges, max_rounds=14)
+    assert {r.vertex: r.component for r in got.collect()} == {**dict.fromkeys(range(600), 0), 600: 600}
+    with pytest.raises(RuntimeError):
+        connected_components(spark.range(600).withColumnRenamed("id", "vertex"), edges, max_rounds=2)
