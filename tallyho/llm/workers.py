@@ -6,23 +6,28 @@ import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
-    """``df.mapInPandas`` whose workers can import this package.
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package.
 
     On a cluster the package is shipped with ``--py-files`` or installed.
     Where workers share the caller's disk (local sessions), the package
     folder is put on their import path, whatever folder the job starts in.
     """
-    environment = df.sparkSession.sparkContext.environment
+    environment = spark.sparkContext.environment
     known = environment.get("PYTHONPATH", "")
     if PACKAGE_ROOT not in known.split(os.pathsep):
         environment["PYTHONPATH"] = os.pathsep.join(p for p in (known, PACKAGE_ROOT) if p)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``df.mapInPandas`` whose workers can import this package."""
+    share_package(df.sparkSession)
     return df.mapInPandas(function, schema)
 
 
