@@ -234,3 +234,55 @@ def pagerank(
         if stats["change"] is None or stats["change"] < tol:
             break
     return ranks.select("vertex", "rank")
+
+
+def shortest_path(edges: DataFrame, levels: list[DataFrame], target: int) -> list[int]:
+    """Vertices of one shortest path to ``target``, given the :func:`bfs_levels` that reach it.
+
+    Of several, the one with the smaller vertex where they first differ; an
+    empty list if the last level does not hold ``target``.  Only the vertices
+    of the path itself, one for each level, come to the driver.
+    """
+    if not levels or levels[-1].where(F.col("vertex") == target).isEmpty():
+        return []
+    # Backwards: the vertices of each level from which the target is in reach.
+    on_path = [levels[-1].where(F.col("vertex") == target)]
+    for level in reversed(levels[:-1]):
+        into = edges.join(on_path[0].select(F.col("vertex").alias("dst")), "dst", "left_semi")
+        on_path.insert(0, _cut(level.join(into.select(F.col("src").alias("vertex")), "vertex", "left_semi")))
+    path = [on_path[0].first()[0]]
+    for level in on_path[1:]:
+        following = edges.where(F.col("src") == path[-1]).select(F.col("dst").alias("vertex"))
+        path.append(level.join(following, "vertex", "left_semi").agg(F.min("vertex")).first()[0])
+    return path
+
+
+def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``vertex, neighbours, triangles`` of the undirected graph behind ``edges``.
+
+    Each link points from the end with fewer neighbours to the other, so even
+    a hub has few links that start from it, and every triangle is found once,
+    from its end with the fewest neighbours.
+    """
+    links = _cut(edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
+    ).distinct())
+    ends = links.select("a").unionByName(links.select(F.col("b").alias("a")))
+    degrees = _cut(ends.groupBy(F.col("a").alias("vertex")).agg(F.count(F.lit(1)).alias("neighbours")))
+    place = F.struct("neighbours", "vertex")
+    ranked = links.join(degrees.select(F.col("vertex").alias("a"), place.alias("at_a")), "a").join(
+        degrees.select(F.col("vertex").alias("b"), place.alias("at_b")), "b"
+    )
+    directed = _cut(ranked.select(F.least("at_a", "at_b").alias("low"), F.greatest("at_a", "at_b").alias("high")).select(
+        F.col("low.vertex").alias("low"), F.col("high.vertex").alias("high"), F.col("high").alias("place")
+    ))
+    one = directed.select("low", F.col("high").alias("x"), F.col("place").alias("place_x"))
+    two = directed.select("low", F.col("high").alias("y"), F.col("place").alias("place_y"))
+    open_pairs = one.join(two, "low").where(F.col("place_x") < F.col("place_y")).select("low", "x", "y")
+    closed = open_pairs.join(directed.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    triangles = closed.select(F.explode(F.array("low", "x", "y")).alias("vertex")).groupBy("vertex").agg(
+        F.count(F.lit(1)).alias("triangles")
+    )
+    return vertices.join(degrees, "vertex", "left").join(triangles, "vertex", "left").select(
+        "vertex", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.coalesce("triangles", F.lit(0)).alias("triangles")
+    )

@@ -7,11 +7,11 @@ Zipf-hot word like "the" costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.text import ASCII_SEPARATORS, has_word_character, unicode_tokens
-from tallyho.operators.ranking import top_k
+from tallyho.operators.ranking import top_k, top_k_per_group
 from tallyho.sources.tables import read_table
 
 
@@ -120,3 +120,52 @@ def book_stats(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
         F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
     )
+
+
+# --- chapter_keywords ------------------------------------------------------------------------
+
+CHAPTER_KEYWORDS_SQL = r"""
+WITH l AS (SELECT book_id, text, regexp_full_match(text, 'CHAPTER [0-9]+') AS heading,
+                  count(*) FILTER (regexp_full_match(text, 'CHAPTER [0-9]+'))
+                  OVER (PARTITION BY book_id ORDER BY line_no, line_id) AS chapter FROM book_lines),
+c AS (SELECT book_id, chapter, word, count(*) AS n
+      FROM (SELECT book_id, chapter, unnest(regexp_split_to_array(lower(text), '[^\p{L}\p{Nd}_]+')) AS word FROM l WHERE NOT heading)
+      WHERE word <> '' GROUP BY ALL),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+s AS (SELECT book_id, chapter, word, n,
+             round(n * ln(((SELECT count(*) FROM (SELECT DISTINCT book_id, chapter FROM c)) + 1) / (df + 1)), 6) AS score
+      FROM c JOIN d USING (word))
+SELECT book_id, chapter, CAST(row_number() OVER w AS INT) AS rank, word, n, score FROM s
+WINDOW w AS (PARTITION BY book_id, chapter ORDER BY score DESC, word) QUALIFY row_number() OVER w <= 10
+"""
+
+
+def with_chapter(lines: DataFrame, block_lines: int = 10_000) -> DataFrame:
+    """Number the chapters of each book by its heading lines, and drop these.
+
+    Headings are first counted per block of lines, so that no task sorts a
+    whole book.
+    """
+    heading = F.col("text").rlike(r"\ACHAPTER [0-9]+\z")
+    marked = lines.select(
+        "book_id", "line_no", "line_id", "text", heading.alias("heading"), F.floor(F.col("line_no") / block_lines).alias("block")
+    )
+    blocks = marked.groupBy("book_id", "block").agg(F.count_if("heading").alias("inside"))
+    earlier = Window.partitionBy("book_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("book_id", "block", F.coalesce(F.sum("inside").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("book_id", "block").orderBy("line_no", "line_id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = marked.withColumn("own", F.count_if("heading").over(so_far)).join(blocks, ["book_id", "block"])
+    return numbered.where(~F.col("heading")).select("book_id", (F.col("before") + F.col("own")).alias("chapter"), "text")
+
+
+def chapter_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each chapter apart, by frequency and rarity over all chapters."""
+    lines = with_chapter(read_table(spark, tables, "book_lines"))
+    words = lines.select("book_id", "chapter", F.explode(unicode_tokens("text")).alias("word")).where(F.col("word") != "")
+    counts = words.groupBy("book_id", "chapter", "word").agg(F.count(F.lit(1)).alias("n"))
+    chapters = counts.agg(F.countDistinct("book_id", "chapter")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("n") * F.log(F.lit(chapters + 1.0) / (F.col("df") + 1)), 6)
+    scored = counts.join(spread, "word").select("book_id", "chapter", "word", "n", score.alias("score"))
+    best = top_k_per_group(scored, ["book_id", "chapter"], [F.desc("score"), F.asc("word")], k)
+    return best.select("book_id", "chapter", "rank", "word", "n", "score")

@@ -19,7 +19,9 @@ from tallyho.operators.graph import (
     connected_components,
     distances_from_levels,
     pagerank,
+    shortest_path,
     simple_edges,
+    triangle_counts,
 )
 from tallyho.operators.ranking import top_k
 from tallyho.sources.tables import read_table
@@ -237,3 +239,54 @@ def hero_degree_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """How many heroes have each degree (neighbour entries over all their lines)."""
     deg = hero_degree(spark, tables)
     return deg.groupBy("degree").agg(F.count(F.lit(1)).alias("heroes"))
+
+
+# --- hero_path ------------------------------------------------------------------------------------
+
+
+def hero_path(
+    spark: SparkSession, tables: str, source: int | None = None, target: int | None = None, max_depth: int = 10
+) -> DataFrame:
+    """``step, hero_id, name`` along a shortest chain from ``source`` to ``target``.
+
+    Of equally short chains, the one with the smaller id where they first
+    differ.  No rows when none has at most ``max_depth`` edges.  Defaults:
+    smallest and largest first ids.
+    """
+    lines = _lines(spark, tables)
+    source = _smallest_first_token(lines).first()[0] if source is None and not lines.isEmpty() else source
+    target = _largest_first_token(lines).first()[0] if target is None else target
+    steps = []
+    if source is not None and target is not None:
+        edges = simple_edges(adjacency_entries(lines))
+        start = _source(spark, lines, adjacency_vertices(lines), source)
+        steps = shortest_path(edges, bfs_levels(edges, start, max_depth, stop_at=target), target)
+    path = spark.createDataFrame(list(enumerate(steps)), "step int, hero_id bigint")
+    names = read_table(spark, tables, "hero_names").where(F.col("hero_id").isin(steps)).select("hero_id", "name")
+    return path.join(names, "hero_id", "left").select("step", "hero_id", "name")
+
+
+# --- hero_triangles ---------------------------------------------------------------------------------
+
+HERO_TRIANGLES_SQL = rf"""
+WITH {_TOKENS_SQL}, {_ENTRIES_SQL},
+verts AS (SELECT DISTINCT CAST(u AS BIGINT) AS v FROM (SELECT unnest(t) AS u FROM toks)),
+und AS (SELECT src AS a, dst AS b FROM entries WHERE src <> dst UNION SELECT dst, src FROM entries WHERE src <> dst),
+deg AS (SELECT a, count(*) AS neighbours FROM und GROUP BY a),
+tri AS (SELECT x.a, count(*) AS triangles
+        FROM und x JOIN und y ON y.a = x.a AND x.b < y.b JOIN und z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v AS hero_id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM verts LEFT JOIN deg ON deg.a = v LEFT JOIN tri ON tri.a = v
+"""
+
+
+def hero_triangles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hero, its distinct neighbours and how many pairs of them are linked."""
+    lines = _lines(spark, tables)
+    counts = triangle_counts(adjacency_vertices(lines), simple_edges(adjacency_entries(lines)))
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return counts.select(
+        F.col("vertex").alias("hero_id"), "neighbours", "triangles",
+        F.when(F.col("neighbours") > 1, F.col("triangles") / pairs).alias("clustering"),
+    )

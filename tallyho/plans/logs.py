@@ -3,7 +3,7 @@ hosts and endpoints, duplicate landed files."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.logs import parse_access_log, parse_amount_log, valid_access, with_event_time
@@ -260,3 +260,48 @@ def hourly_error_rate(spark: SparkSession, tables: str) -> DataFrame:
     )
     hourly = hourly.where(F.col("requests") > 0)
     return hourly.withColumn("error_rate", F.col("server_errors") / F.col("requests"))
+
+
+# --- visitor_sessions ---------------------------------------------------------------------------
+
+VISITOR_SESSIONS_SQL = f"""
+WITH v AS (SELECT host, event_time, content_size,
+                  event_time - lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS idle FROM ({ACCESS_VALID_SQL})),
+s AS (SELECT *, count(*) FILTER (idle IS NULL OR idle >= INTERVAL 30 MINUTE)
+                OVER (PARTITION BY host ORDER BY event_time) AS session FROM v)
+SELECT host, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS requests,
+       CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes
+FROM s GROUP BY host, session
+"""
+
+
+def _joined_visits(visits: DataFrame, group: list[str], gap_seconds: int) -> DataFrame:
+    """Join the visits of each group that follow each other in less than the gap."""
+    in_order = Window.partitionBy(*group).orderBy("started_at", "ended_at")
+    before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    idle = F.unix_seconds("started_at") - F.unix_seconds(before)
+    marked = visits.withColumn("opens", F.when(idle < gap_seconds, 0).otherwise(1))
+    numbered = marked.withColumn("visit", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*group, "visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"),
+    ).drop("visit")
+
+
+def visitor_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each host's requests grouped into visits, split by ``gap_seconds`` without a request.
+
+    Requests of one host and second are added up first, then joined to visits
+    within each hour, and these to whole visits: a crawler that sends a large
+    share of all lines is spread over many tasks.
+    """
+    parsed = with_event_time(parse_access_log(_access(spark, tables), keep=()))
+    ok = valid_access(parsed)
+    seconds = parsed.groupBy(F.when(ok, F.col("host")).alias("host"), F.when(ok, F.col("event_time")).alias("started_at")).agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("content_size"), F.lit(0)).alias("bytes")
+    ).where(F.col("host").isNotNull())
+    hours = seconds.select(
+        "*", F.col("started_at").alias("ended_at"), F.floor(F.unix_seconds("started_at") / 3600).alias("hour")
+    )
+    parts = _joined_visits(hours, ["host", "hour"], gap_seconds).drop("hour")
+    return _joined_visits(parts, ["host"], gap_seconds).select("host", "started_at", "ended_at", "requests", "bytes")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyho.operators.join import attach_names
+from tallyho.operators.join import attach_names, attach_pair_names
 from tallyho.operators.pairs import (
     DEFAULT_CHUNK,
     cells_with_possible_support,
@@ -263,3 +263,27 @@ def movie_similarity_export(
     out = folder or work_path(spark, "movie-pairs-text")
     export_pairs(similarity_pairs(read_table(spark, tables, "ratings")), out, sep)
     return read_exported_pairs(spark, out, sep)
+
+
+# --- movie_pairs_named ---------------------------------------------------------------------
+
+MOVIE_PAIRS_NAMED_SQL = f"""
+SELECT movie_a, a.title AS title_a, movie_b, b.title AS title_b, score, num_pairs
+FROM ({MOVIE_SIMILARITY_PAIRS_SQL}) p
+LEFT JOIN movies a ON a.movie_id = p.movie_a LEFT JOIN movies b ON b.movie_id = p.movie_b
+WHERE score >= 0.90 AND num_pairs >= 50
+"""
+
+
+def movie_pairs_named(spark: SparkSession, tables: str, min_score: float = 0.90, min_pairs: int = 50) -> DataFrame:
+    """All pairs of similar movies with enough common ratings, with both titles.
+
+    Movies that cannot reach ``min_pairs`` with any other are dropped before pairing.
+    """
+    cells = with_user_degree(cells_with_possible_support(_cells(spark, tables, with_degree=False), min_pairs))
+    pairs = item_similarity(cells).where((F.col("score") >= min_score) & (F.col("num_pairs") >= min_pairs))
+    named = attach_pair_names(
+        pairs.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b"}),
+        read_table(spark, tables, "movies"), "movie_a", "movie_b", "movie_id", "title",
+    )
+    return named.select("movie_a", "title_a", "movie_b", "title_b", "score", "num_pairs")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.numeric import as_money, round_half_up
 from tallyho.operators.aggregate import total_by
+from tallyho.operators.pairs import pair_moments, rating_cells
 from tallyho.operators.ranking import top_k
 from tallyho.sources.tables import read_table
 
@@ -126,3 +127,39 @@ def customer_refunds(spark: SparkSession, tables: str) -> DataFrame:
         round_half_up(F.col("_neg"), 2).alias("refunded"),
         F.when(F.col("_pos") > 0, F.round(F.col("_neg") / F.col("_pos"), 4).cast("double")).alias("share"),
     )
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, item_id FROM purchases),
+n AS (SELECT item_id, count(*) AS buyers FROM b GROUP BY item_id),
+p AS (SELECT x.item_id, y.item_id AS with_item_id, count(*) AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.item_id <> y.item_id GROUP BY ALL HAVING count(*) >= 10)
+SELECT p.item_id, with_item_id, customers, customers / n.buyers AS confidence,
+       customers / n.buyers / (w.buyers / (SELECT count(DISTINCT customer_id) FROM purchases)) AS lift
+FROM p JOIN n ON n.item_id = p.item_id JOIN n w ON w.item_id = with_item_id
+"""
+
+
+def items_bought_together(spark: SparkSession, tables: str, min_customers: int = 10) -> DataFrame:
+    """Ordered item pairs that at least ``min_customers`` customers bought, with confidence and lift.
+
+    Items with fewer buyers than that are in no such pair and are dropped
+    first; the pair work of a customer with very many items is sliced.
+    """
+    purchases = read_table(spark, tables, "purchases")
+    bought = purchases.select("customer_id", "item_id").distinct()
+    buyers = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= min_customers)
+    everyone = purchases.agg(F.countDistinct("customer_id")).first()[0]
+    baskets = bought.join(buyers, "item_id", "left_semi").withColumn("bought", F.lit(1))
+    pairs = pair_moments(rating_cells(baskets, "customer_id", "item_id", "bought")).where(F.col("n_pairs") >= min_customers)
+    # Both orders of a pair from one pass over the pairs.
+    ordered = pairs.select(F.col("n_pairs").alias("customers"), F.inline(F.array(
+        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("with_item_id")),
+        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("with_item_id")),
+    )))
+    with_buyers = buyers.select(F.col("item_id").alias("with_item_id"), F.col("buyers").alias("with_buyers"))
+    confidence = F.col("customers") / F.col("buyers")
+    return ordered.join(buyers, "item_id").join(with_buyers, "with_item_id").select(
+        "item_id", "with_item_id", "customers", confidence.alias("confidence"),
+        (confidence / (F.col("with_buyers") / F.lit(everyone))).alias("lift"),
+    )

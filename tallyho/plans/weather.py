@@ -104,3 +104,32 @@ def weather_monthly_means(spark: SparkSession, tables: str) -> DataFrame:
     return monthly.groupBy("station", "metric", "month").agg(
         (F.avg("value") / F.lit(10.0)).alias("mean_value"), F.count(F.lit(1)).alias("n")
     )
+
+
+#: Output column, metric and the number its stored values are divided by.
+DAILY_COLUMNS = [
+    ("tmax_c", "TMAX", 10), ("tmin_c", "TMIN", 10), ("tavg_c", "TAVG", 10),
+    ("prcp_mm", "PRCP", 10), ("snow_mm", "SNOW", 1), ("snwd_mm", "SNWD", 1),
+]
+
+WEATHER_DAILY_WIDE_SQL = f"""
+SELECT station, obs_date, {", ".join(f"max(value) FILTER (metric = '{m}') / {d}.0 AS {c}" for c, m, d in DAILY_COLUMNS)}
+FROM weather
+WHERE q_flag IS NULL AND value IS NOT NULL AND metric IN ({", ".join(f"'{m}'" for _, m, _ in DAILY_COLUMNS)})
+GROUP BY station, obs_date
+"""
+
+
+def weather_daily_wide(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per station and day with a column per metric, in degrees and millimetres.
+
+    Only readings that passed their quality check count.  Readings of one
+    station, day and metric are copies, so any of them serves.
+    """
+    weather = read_table(spark, tables, "weather").where(
+        F.col("q_flag").isNull() & F.col("value").isNotNull() & F.col("metric").isin([m for _, m, _ in DAILY_COLUMNS])
+    )
+    return weather.groupBy("station", "obs_date").agg(*[
+        (F.max(F.when(F.col("metric") == metric, F.col("value"))) / F.lit(float(divisor))).alias(column)
+        for column, metric, divisor in DAILY_COLUMNS
+    ])

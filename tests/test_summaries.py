@@ -28,6 +28,10 @@ CASES = [
     (B.top_words, B.TOP_WORDS_SQL, True),
     (B.rarest_words, B.RAREST_WORDS_SQL, True),
     (B.book_stats, B.BOOK_STATS_SQL, False),
+    (P.person_profile, P.PERSON_PROFILE_SQL, False),
+    (S.items_bought_together, S.ITEMS_BOUGHT_TOGETHER_SQL, False),
+    (W.weather_daily_wide, W.WEATHER_DAILY_WIDE_SQL, False),
+    (B.chapter_keywords, B.CHAPTER_KEYWORDS_SQL, False),
 ]
 
 
