@@ -13,6 +13,7 @@ CASES = [
     (H.hero_components, H.HERO_COMPONENTS_SQL, False),
     (H.hero_name_gaps, H.HERO_NAME_GAPS_SQL, False),
     (H.hero_degree_distribution, H.HERO_DEGREE_DISTRIBUTION_SQL, False),
+    (H.hero_triangles, H.HERO_TRIANGLES_SQL, False),
 ]
 
 
@@ -97,3 +98,15 @@ def test_components_of_a_long_falling_chain_take_few_rounds(spark):
     assert {r.vertex: r.component for r in got.collect()} == {**dict.fromkeys(range(600), 0), 600: 600}
     with pytest.raises(RuntimeError):
         connected_components(spark.range(600).withColumnRenamed("id", "vertex"), edges, max_rounds=2)
+
+
+def test_path_takes_the_smaller_hero(spark, tmp_dir):
+    # Made-up graph: 1-5-9 and 1-4-9 are shortest, 4 leads; 8 is never reached.
+    lines = [(1, "1 5 4 2"), (2, "5 9 "), (3, "4 9"), (4, "2 3"), (5, "3 9"), (6, "8 1")]
+    spark.createDataFrame(lines, "line_no bigint, line string").write.parquet(f"{tmp_dir}/hero_graph.parquet")
+    spark.createDataFrame([(1, "ONE"), (9, "NINE")], "hero_id bigint, name string").write.parquet(f"{tmp_dir}/hero_names.parquet")
+    path = sorted(spark_rows(H.hero_path(spark, tmp_dir, 1, 9)))
+    assert path == [(0, 1, "ONE"), (1, 4, None), (2, 9, "NINE")]
+    assert spark_rows(H.hero_path(spark, tmp_dir)) == []
+    assert spark_rows(H.hero_path(spark, tmp_dir, 9, 9)) == [(0, 9, "NINE")]
+    assert spark_rows(H.hero_path(spark, tmp_dir, 1, 9, max_depth=1)) == []

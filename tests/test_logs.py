@@ -12,6 +12,7 @@ CASES = [
     (L.amount_log_parse, L.AMOUNT_LOG_PARSE_SQL, False),
     (L.duplicate_log_files, L.DUPLICATE_LOG_FILES_SQL, False),
     (L.hourly_error_rate, L.HOURLY_ERROR_RATE_SQL, False),
+    (L.visitor_sessions, L.VISITOR_SESSIONS_SQL, False),
 ]
 
 

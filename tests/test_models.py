@@ -2,6 +2,7 @@ import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
+from tallyho.operators import factors
 from tallyho.operators.metrics import accuracy, log_likelihood, roc_auc
 from tallyho.plans import cities as C
 from tallyho.plans import patients as P
@@ -118,12 +119,35 @@ def test_als_holdout_report_shape(spark, sf001):
     assert n > 0 and rmse > 0 and base > 0
 
 
-@pytest.mark.xfail(strict=True, reason="rank 10 with regularisation 0.01 overfits these sparse ratings")
-def test_als_beats_global_mean(spark, sf001):
-    (n, rmse, base), = spark_rows(R.als_holdout_rmse(spark, sf001, seed=7))
+@pytest.mark.parametrize("seed", [7, 42])
+def test_als_beats_global_mean(spark, sf001, seed):
+    (n, rmse, base), = spark_rows(R.als_holdout_rmse(spark, sf001, seed=seed))
     assert rmse < base
 
 
+def test_tuning_marks_the_best_setting(spark, sf001):
+    rows = R.recommender_tuning(spark, sf001, ranks=(2, 3), regs=(0.1,)).collect()
+    best, = [r for r in rows if r.best]
+    assert len(rows) == 2 and best.rmse == min(r.rmse for r in rows) and best.rmse < best.baseline_rmse
+
+
+def test_best_items_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(factors, "BLOCK", 7)
+    # Made-up factors of few distinct values, so that many predictions tie.
+    schema = "id int, bias double, factors array<double>"
+    users = [(u, u / 4, [float(u % 3), 1.0]) for u in range(20)]
+    items = [(i, float(i % 2), [float(i % 4), float(i % 5)]) for i in range(30)]
+    model = factors.RatingModel(
+        spark.createDataFrame(users, schema).withColumnRenamed("id", "user"),
+        spark.createDataFrame(items, schema).withColumnRenamed("id", "item"),
+    )
+    want = set()
+    for u, own, (a, b) in users:
+        scored = sorted((-(own + bias + a * x + b * y), i) for i, bias, (x, y) in items)
+        want |= {(u, rank, i, -score) for rank, (score, i) in enumerate(scored[:4], 1)}
+    assert set(spark_rows(R.recommend(model, None, 4))) == want
+
+
 def test_running_sum_matches_brute_force(spark):
     from tallyho.operators.ranking import running_sum_before
 
