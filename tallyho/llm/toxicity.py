@@ -179,9 +179,9 @@ def train(toxic: list[str], toxic_weight: np.ndarray, clean: list[str], landmark
     return ToxicityModel(out, offset)
 
 
-def _calibrate(model: ToxicityModel, margin: np.ndarray, toxic: np.ndarray) -> None:
-    """Fit the logistic curve from margins to probabilities (Platt scaling)."""
-    n1, n0 = toxic.sum(), (1 - toxic).sum()
+def _calibrate(model: ToxicityModel, margin: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> None:
+    """Fit the logistic curve from margins to probabilities (Platt scaling); ``weight`` is how many texts a row stands for."""
+    n1, n0 = (weight * toxic).sum(), (weight * (1 - toxic)).sum()
     if not n1 or not n0:
         return
     target = np.where(toxic == 1, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
@@ -189,7 +189,8 @@ def _calibrate(model: ToxicityModel, margin: np.ndarray, toxic: np.ndarray) -> N
     w = np.array([model.slope, model.shift])
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (p - target) + 1e-3 * w)
+        curved = weight * (p * (1 - p) + 1e-9)
+        step = np.linalg.solve((x * curved[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (weight * (p - target)) + 1e-3 * w)
         w = w - step * min(1, 5 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-6:
             break
@@ -215,11 +216,13 @@ def fit(
 ) -> ToxicityModel:
     """Train on at most ``max_labelled`` labelled texts of each class, chosen by a hash of their ids.
 
-    Rows without a label are left out.  Without toxic or without clean texts
-    the model finds nothing toxic.
+    Probabilities follow the share of toxic texts among all labels, not the
+    sample's.  Rows without a label are left out.  Without toxic or without
+    clean texts the model finds nothing toxic.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     known = known.where(F.col("toxic").isin(0, 1))
+    stands_for = {row["toxic"]: max(row["count"] / max_labelled, 1.0) for row in known.groupBy("toxic").count().collect()}
     by_hash = [F.xxhash64("id"), F.col("id")]
     sample = known.where(F.col("toxic") == 1).orderBy(*by_hash).limit(max_labelled).unionByName(
         known.where(F.col("toxic") == 0).orderBy(*by_hash).limit(max_labelled)
@@ -256,7 +259,7 @@ def fit(
     finally:
         counts.unpersist()
         texts.unpersist()
-    _calibrate(model, seen["margin"].to_numpy(float), seen["toxic"].to_numpy(float))
+    _calibrate(model, seen["margin"].to_numpy(float), seen["toxic"].to_numpy(float), seen["toxic"].map(stands_for).to_numpy(float))
     return model
 
 
