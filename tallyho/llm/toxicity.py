@@ -2,7 +2,8 @@
 
 Two words are alike when they share subsequences of letters, also with gaps:
 "idiot", "id-iot" and "iddiiot" have most of theirs in common.  A support
-vector machine over this kernel is trained on words of labelled texts.  It
+vector machine over this kernel is trained on words of labelled texts: those
+much more frequent in toxic texts than in clean ones, against ordinary ones.  It
 sees a word through its kernel values with a fixed set of landmark words
 (Nystroem features), and a text by its most suspicious word.
 
@@ -37,6 +38,8 @@ SHAPES = [((0, *rest), DECAY ** (rest[-1] - LENGTH + 1)) for rest in combination
 MAX_LABELLED = 6000
 #: Words of toxic and of clean texts that the machine is trained on at most.
 MAX_TOXIC_WORDS, MAX_CLEAN_WORDS, MAX_HARD_WORDS = 3000, 15000, 3000
+#: A toxic word makes a text so many times likelier to be toxic, at least.
+MIN_RATIO = 10
 LANDMARKS = 300
 #: Words whose scores a worker remembers, and how many it scores at once.
 MAX_WORDS, WORDS_AT_ONCE, TEXTS_AT_ONCE = 200_000, 10_000, 50
@@ -187,13 +190,20 @@ def _calibrate(model: ToxicityModel, margin: np.ndarray, toxic: np.ndarray, weig
     target = np.where(toxic == 1, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
     x = np.c_[margin, np.ones(len(margin))]
     w = np.array([model.slope, model.shift])
+
+    def loss(w: np.ndarray) -> float:
+        return (weight * (np.logaddexp(0, x @ w) - target * (x @ w))).sum() + 5e-4 * (w @ w)
+
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         curved = weight * (p * (1 - p) + 1e-9)
         step = np.linalg.solve((x * curved[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (weight * (p - target)) + 1e-3 * w)
-        w = w - step * min(1, 5 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-6:
             break
+        # A full step can overshoot and swing between two points for ever.
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
     if w[0] > 0:
         model.slope, model.shift = map(float, w)
 
@@ -243,12 +253,19 @@ def fit(
     ).persist()
     try:
         share = texts.agg(F.avg("toxic")).first()[0] or 0.0
-        # So often would a word be in toxic texts alone if that were chance.
-        by_chance = np.log(10 * max(counts.count(), 1)) / -np.log(min(max(share, 1e-6), 0.99))
-        telling = counts.where((F.col("n_clean") == 0) & (F.col("n_toxic") > float(by_chance)))
+        share = min(max(share, 1e-6), 0.99)
+        # How unlikely the toxic texts among a word's texts are by chance (Chernoff
+        # bound), and the odds that they give, smoothed towards the usual ones.
+        both = F.col("n_toxic") + F.col("n_clean")
+        surprise = F.col("n_toxic") * F.ln(F.col("n_toxic") / both / share) + F.when(
+            F.col("n_clean") > 0, F.col("n_clean") * F.ln(F.col("n_clean") / both / (1 - share))
+        ).otherwise(0.0)
+        ratio = (F.col("n_toxic") + share) / (F.col("n_clean") + 1 - share) * (1 - share) / share
+        by_chance = float(np.log(10 * max(counts.count(), 1)))
+        telling = counts.where((F.col("n_toxic") > 0) & (ratio >= MIN_RATIO) & (surprise > by_chance))
         telling = telling.orderBy(F.desc("n_toxic"), "word").limit(MAX_TOXIC_WORDS).toPandas()
         toxic, weight = telling["word"].tolist(), telling["n_toxic"].to_numpy(float)
-        usual = counts.where("n_clean > 0").select("word")
+        usual = counts.where((F.col("n_clean") > 0) & (ratio < MIN_RATIO)).select("word")
         clean = [row.word for row in usual.orderBy(F.xxhash64("word"), "word").limit(MAX_CLEAN_WORDS).collect()]
         model = train(toxic, weight, clean)
         # Once more, with the clean words that look most toxic so far.
