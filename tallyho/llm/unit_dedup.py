@@ -21,8 +21,8 @@ from tallyho.llm.workers import map_batches, text_or_empty
 
 #: A unit with the white space behind it: up to a line's end or a sentence's.
 UNIT = regex.compile(r"[^\n]*?(?:[.!?]+(?=\s)[^\S\n]*\n*|\n+|$)")
-#: Shorter units stay wherever they are: headings, one-word sentences.
-MIN_WORDS = 6
+#: Shorter units stay wherever they are.  With 1, every unit but white space is compared.
+MIN_WORDS = 1
 
 
 def units_of(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
