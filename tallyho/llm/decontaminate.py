@@ -3,9 +3,9 @@
 Texts are read as templates: numbers, names and units of measure become typed
 placeholders, other words are lower-cased without the punctuation around them.
 A document holds a question if it has enough of the question's windows of
-consecutive template words, and if what stands in the placeholders is consistent:
-along one alignment, each value of the question is replaced by one value of
-the document throughout, and no two values by the same.
+consecutive template words.  Windows with the question's own values always count.
+Windows with other values count if these are consistent: along one alignment, a
+value of the question that changes always becomes the same value.
 
 Document windows are first held against a bit map of the benchmark's windows.
 The map has a fixed size; whatever passes it is joined exactly.
@@ -147,26 +147,27 @@ def leaked_items(
 
     texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     found = map_batches(texts, _window_rows(window, bit_map), schema.format("long"))
+    found = found.withColumn("slots", F.transform("slots", lambda v: F.lower(v)))
     wanted = items.select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")
+        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash",
+        F.transform("slots", lambda v: F.lower(v)).alias("item_slots"),
     )
     matches = found.join(wanted, "hash").select(
-        "id", "item", "hash", (F.col("at") - F.col("item_at")).alias("offset"),
-        F.arrays_zip("item_slots", "slots").alias("values"),
+        "id", "item", "hash", (F.col("at") - F.col("item_at")).alias("offset"), (F.size("slots") < window).alias("worded"),
+        F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"] != v["slots"]).alias("changes"),
     )
     # One alignment of an item in a document: it has each window of the item
     # once at most, so its lists are no longer than the item.
     aligned = matches.groupBy("id", "item", "offset").agg(
-        F.collect_set("hash").alias("windows"), F.array_distinct(F.flatten(F.collect_list("values"))).alias("values")
+        F.collect_set(F.struct("hash", (F.size("changes") > 0).alias("altered"))).alias("windows"),
+        F.array_distinct(F.flatten(F.collect_list("changes"))).alias("changes"), F.max("worded").alias("worded"),
     )
-    pairs = F.size("values")
-    aligned = aligned.where(
-        (pairs == F.size(F.array_distinct("values.item_slots"))) & (pairs == F.size(F.array_distinct("values.slots")))
-    )
-    altered = F.exists("values", lambda v: F.lower(v["item_slots"]) != F.lower(v["slots"]))
-    covered = aligned.select("id", "item", altered.alias("altered"), F.explode("windows").alias("hash")).groupBy(
-        "id", "item"
-    ).agg(F.count_distinct("hash").alias("n"), F.max("altered").alias("altered"))
+    # Placeholders alone would fit any list of numbers.
+    consistent = F.col("worded") & (F.size("changes") == F.size(F.array_distinct("changes.item_slots")))
+    counted = F.when(consistent, F.col("windows")).otherwise(F.filter("windows", lambda w: ~w["altered"]))
+    covered = aligned.select("id", "item", F.inline(counted)).groupBy("id", "item", "hash").agg(
+        F.min("altered").alias("altered")
+    ).groupBy("id", "item").agg(F.count("hash").alias("n"), F.max("altered").alias("altered"))
     sizes = wanted.groupBy("item").agg(F.count_distinct("hash").alias("of"))
     kind = dict(benchmark.dtypes)[item_col]
     return covered.join(sizes, "item").where(F.col("n") >= min_coverage * F.col("of")).select(
