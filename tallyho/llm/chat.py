@@ -3,8 +3,9 @@
 For each participant, what they say becomes the assistant's part and everyone
 else becomes a named user; only the assistant's words count in training.
 System messages stay what they are.  Long dialogues are cut into parts of
-consecutive turns, so that no row grows with the length of a dialogue, and a
-participant gets a row for each part in which they speak.
+consecutive turns, so that no row grows with the length of a dialogue.  Every
+participant gets a row for each part, also where they are silent, and the system
+messages of the first part stand at the head of all later ones.
 """
 
 from __future__ import annotations
@@ -45,8 +46,16 @@ def perspectives(
     parts = rows.groupBy("conversation", part.alias("part")).agg(
         F.array_sort(F.collect_set(F.struct("turn", "speaker", "said"))).alias("messages")
     )
-    speakers = F.filter(F.array_distinct("messages.speaker"), lambda s: s != SYSTEM)
-    views = parts.select("conversation", "part", "messages", F.explode(speakers).alias("participant"))
+    people = rows.where(F.col("speaker") != SYSTEM).select(F.col("conversation").alias("of"), F.col("speaker").alias("participant")).distinct()
+    numbered = F.when(F.col("part") >= 0, F.col("part"))
+    openings = parts.groupBy(F.col("conversation").alias("opened")).agg(
+        F.min(numbered).alias("first"),
+        F.min_by(F.filter("messages", lambda m: m["speaker"] == SYSTEM), numbered).alias("opening"),
+    )
+    people = people.join(openings, F.col("of").eqNullSafe(F.col("opened")))
+    views = parts.join(people, F.col("conversation").eqNullSafe(F.col("of"))).withColumn(
+        "messages", F.when(F.col("part") != F.col("first"), F.concat("opening", "messages")).otherwise(F.col("messages"))
+    )
 
     def piece(message: Column) -> Column:
         own, system = message["speaker"] == F.col("participant"), message["speaker"] == SYSTEM
