@@ -92,14 +92,14 @@ def template_windows(text: str, known: dict, window: int = WINDOW) -> tuple[np.n
     return total, [words[i] for i in full] if slots.any() else [], slots
 
 
-def _window_rows(window: int, bit_map: np.ndarray | None):
-    """Rows of ``id, at, hash, slots``; with a map, only of windows that it has."""
+def _window_rows(sizes: list[int], bit_map: np.ndarray | None):
+    """Rows of ``id, at, hash, size, slots`` for windows of each size; with a map, only of windows that it has."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Words()
         for batch in batches:
-            ids, places, hashes, slots = [], [], [], []
-            for key, text in zip(batch["id"], batch["text"]):
+            ids, places, hashes, lengths, slots = [], [], [], [], []
+            for key, text, window in ((k, t, size) for k, t in zip(batch["id"], batch["text"]) for size in sizes):
                 if len(known) > MAX_WORDS:
                     known.clear()
                 found, words, is_slot = template_windows(text, known, window)
@@ -108,13 +108,15 @@ def _window_rows(window: int, bit_map: np.ndarray | None):
                     bit = found % np.uint64(MAP_BITS)
                     at = np.flatnonzero(bit_map[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
                 ids += [key] * len(at)
+                lengths += [min(window, len(is_slot))] * len(at)
                 places.append(at)
                 hashes.append(found[at].view(np.int64))
                 slots += [[words[i].strip(AROUND) for i in range(a, a + window) if i < len(is_slot) and is_slot[i]]
                           if words else [] for a in at.tolist()]
             yield pd.DataFrame({
                 "id": pd.Series(ids, dtype=object), "at": np.concatenate([np.empty(0, np.int64), *places]).astype(np.int32),
-                "hash": np.concatenate([np.empty(0, np.int64), *hashes]), "slots": pd.Series(slots, dtype=object),
+                "hash": np.concatenate([np.empty(0, np.int64), *hashes]),
+                "size": np.array(lengths, np.int32), "slots": pd.Series(slots, dtype=object),
             })
 
     return rows
@@ -132,28 +134,30 @@ def leaked_items(
     the benchmark that repeat an item id count as one item; other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("id"), text_or_empty(item_text_col).alias("text"))
-    schema = "id {}, at int, hash long, slots array<string>"
-    items = map_batches(items, _window_rows(window, None), schema.format("string")).persist()
+    schema = "id {}, at int, hash long, size int, slots array<string>"
+    items = map_batches(items, _window_rows([window], None), schema.format("string")).persist()
     try:
         bit = F.pmod(F.conv(F.hex("hash"), 16, 10).cast("decimal(20,0)"), F.lit(MAP_BITS)).cast("long")
         # At most MAP_BITS / 64 rows, whatever the benchmark's size.
         words = items.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")
         ).toPandas()
+        # Items shorter than a window are looked for by windows of their own length.
+        short = [row["size"] for row in items.where(F.col("size") < window).select("size").distinct().collect()]
     finally:
         items.unpersist()
     bit_map = np.zeros(MAP_BITS // 64, np.uint64)
     bit_map[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
 
     texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    found = map_batches(texts, _window_rows(window, bit_map), schema.format("long"))
-    found = found.withColumn("slots", F.transform("slots", lambda v: F.lower(v)))
+    found = map_batches(texts, _window_rows([window, *sorted(short)], bit_map), schema.format("long"))
+    found = found.drop("size").withColumn("slots", F.transform("slots", lambda v: F.lower(v)))
     wanted = items.select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash",
+        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", "size",
         F.transform("slots", lambda v: F.lower(v)).alias("item_slots"),
     )
     matches = found.join(wanted, "hash").select(
-        "id", "item", "hash", (F.col("at") - F.col("item_at")).alias("offset"), (F.size("slots") < window).alias("worded"),
+        "id", "item", "hash", (F.col("at") - F.col("item_at")).alias("offset"), (F.size("slots") < F.col("size")).alias("worded"),
         F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"] != v["slots"]).alias("changes"),
     )
     # One alignment of an item in a document: it has each window of the item
