@@ -15,6 +15,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows in one range, on average, where a whole table is put in order.
+ROWS_PER_RANGE = 250_000
+#: Quantiles asked for together with the row count; larger tables take a second look.
+FIRST_QUANTILES = 1_000
+RANGES_PER_BLOCK = 1_000
+
 
 def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -42,47 +48,69 @@ def top_k_per_group(
 
 
 def running_sum_before(
-    df: DataFrame, order_col: str, value_col: str, out_col: str, descending: bool = False, buckets: int = 64
+    df: DataFrame, order_col: str, value_col: str, out_col: str, descending: bool = False,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows strictly earlier in ``order_col``.
 
     ``order_col`` must be unique (aggregate first).  A plain window over the
-    whole table would run in one task, so the rows are cut into ``buckets``
-    contiguous ranges at approximate quantiles (a bounded list of split
-    points).  Each range's total is summed in parallel, the few totals are
-    turned into offsets and broadcast, and the running sum inside a range is
-    a window partitioned by range.
+    whole table would run in one task, so the rows are cut into ranges of
+    about ``rows_per_range`` rows.  Each range's total is summed in parallel,
+    the totals become offsets, and the running sum inside a range is a window
+    partitioned by range.
     """
     key = F.col(order_col)
-    bucketed = _range_buckets(df, -key if descending else key, buckets)
-    totals = bucketed.groupBy("_bucket").agg(F.sum(value_col).alias("_total"))
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
+    ranged = _with_ranges(df, -key if descending else key, rows_per_range)
+    offsets = _offsets(ranged.groupBy("_range").agg(F.sum(value_col).alias("_total")))
     within = F.sum(value_col).over(
-        Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_range").orderBy(key.desc() if descending else key).rowsBetween(Window.unboundedPreceding, -1)
     )
-    out = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
-        out_col, F.col("_offset") + F.coalesce(within, F.lit(0))
+    # One row for each range of many rows: far smaller than the table itself.
+    out = ranged.join(F.broadcast(offsets), "_range").withColumn(out_col, F.col("_offset") + F.coalesce(within, F.lit(0)))
+    return out.drop("_range", "_offset")
+
+
+def _offsets(totals: DataFrame) -> DataFrame:
+    """``_range, _offset``: the sum of ``_total`` over earlier ranges.
+
+    Ranges are added up in blocks, and the blocks' totals after that, so that
+    no task sees more than a block of ranges or one row for each block.
+    """
+    before = (Window.unboundedPreceding, -1)
+    blocks = totals.withColumn("_block", F.floor(F.col("_range") / RANGES_PER_BLOCK))
+    starts = blocks.groupBy("_block").agg(F.sum("_total").alias("_all")).select(
+        "_block", F.coalesce(F.sum("_all").over(Window.orderBy("_block").rowsBetween(*before)), F.lit(0)).alias("_start")
     )
-    return out.drop("_key", "_bucket", "_offset")
+    inside = F.sum("_total").over(Window.partitionBy("_block").orderBy("_range").rowsBetween(*before))
+    return blocks.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(starts, "_block").select(
+        "_range", (F.col("_start") + F.col("_inside")).alias("_offset")
+    )
+
 
+def _with_ranges(df: DataFrame, key: Column, rows_per_range: int) -> DataFrame:
+    """Add ``_range``: the number of the contiguous range of ``key`` that a row is in.
 
-def _range_buckets(df: DataFrame, key: Column, buckets: int) -> DataFrame:
-    """Add ``_key`` (as double) and ``_bucket``: contiguous ranges of ``_key``
-    cut at approximate quantiles, so each range holds a similar share of rows."""
+    There are as many ranges as the rows need, cut at approximate quantiles so
+    that each holds a similar share; rows without a key form the last one.
+    """
     keyed = df.withColumn("_key", key.cast("double"))
-    qs = [i / buckets for i in range(1, buckets)]
-    cuts = keyed.agg(F.percentile_approx("_key", qs, 10_000).alias("q")).first()["q"] or []
-    splits = [float("-inf"), *sorted({c for c in cuts if c is not None}), float("inf")]
-    return Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(keyed)
+    seen = keyed.agg(F.count(F.lit(1)).alias("n"), _quantiles("_key", FIRST_QUANTILES).alias("cuts")).first()
+    ranges, cuts = -(-seen["n"] // rows_per_range), seen["cuts"] or []
+    if ranges > FIRST_QUANTILES:
+        cuts = keyed.agg(_quantiles("_key", ranges).alias("cuts")).first()["cuts"]
+    elif cuts:
+        cuts = [cuts[i * FIRST_QUANTILES // ranges - 1] for i in range(1, ranges)]
+    splits = [float("-inf"), *(sorted({c for c in cuts if c is not None and abs(c) != float("inf")}) or [0.0]), float("inf")]
+    cut = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep")
+    return cut.transform(keyed).drop("_key")
+
+
+def _quantiles(col: str, parts: int) -> Column:
+    return F.percentile_approx(col, [i / parts for i in range(1, parts)], max(10_000, 10 * parts))
 
 
 def positions_in_group(
-    df: DataFrame, group: Sequence[str], order_col: str, out_col: str = "pos", buckets: int = 64
+    df: DataFrame, group: Sequence[str], order_col: str, out_col: str = "pos", rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row within its group by ``order_col``.
 
@@ -92,15 +120,15 @@ def positions_in_group(
     range's rows are numbered locally and shifted by the counts of the
     group's earlier ranges.
     """
-    bucketed = _range_buckets(df, F.col(order_col), buckets)
-    counts = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = _with_ranges(df, F.col(order_col), rows_per_range)
+    counts = ranged.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = F.sum("_n").over(
-        Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = counts.select(*group, "_bucket", F.coalesce(earlier, F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy("_key"))
-    out = bucketed.join(offsets, [*group, "_bucket"]).withColumn(out_col, F.col("_offset") + local)
-    return out.drop("_key", "_bucket", "_offset")
+    offsets = counts.select(*group, "_range", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(order_col))
+    out = ranged.join(offsets, [*group, "_range"]).withColumn(out_col, F.col("_offset") + local)
+    return out.drop("_range", "_offset")
 
 
 def competition_rank(df: DataFrame, by: str, tie: str, rank_col: str = "position") -> DataFrame:

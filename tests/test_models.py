@@ -148,26 +148,41 @@ def test_best_items_equal_brute_force(spark, monkeypatch):
     assert set(spark_rows(R.recommend(model, None, 4))) == want
 
 
-def test_running_sum_matches_brute_force(spark):
+@pytest.mark.parametrize("few", [False, True])
+def test_running_sum_matches_brute_force(spark, monkeypatch, few):
+    from tallyho.operators import ranking
     from tallyho.operators.ranking import running_sum_before
 
-    # Made-up keys with gaps and negatives; more buckets than some ranges need.
+    if few:  # more ranges than the first look cuts, and several blocks of them
+        monkeypatch.setattr(ranking, "FIRST_QUANTILES", 4)
+        monkeypatch.setattr(ranking, "RANGES_PER_BLOCK", 3)
+    # Made-up keys with gaps and negatives.
     rows = [(k * 0.37 - 20.0, (k * 7) % 5) for k in range(300)]
     df = spark.createDataFrame(rows, "k double, v long")
     for desc in (False, True):
-        got = dict(spark_rows(running_sum_before(df, "k", "v", "before", descending=desc, buckets=16).select("k", "before")))
+        got = dict(spark_rows(running_sum_before(df, "k", "v", "before", descending=desc, rows_per_range=20).select("k", "before")))
         for k, _ in rows:
             want = sum(v for k2, v in rows if (k2 > k if desc else k2 < k))
             assert got[k] == want
 
 
+def test_the_number_of_ranges_follows_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tallyho.operators.ranking import _with_ranges
+
+    for rows in (0, 1, 90, 9000):
+        found = _with_ranges(spark.range(rows), F.col("id"), 100).groupBy("_range").count().collect()
+        assert len(found) == -(-rows // 100) and all(r["count"] < 200 for r in found)
+
+
 def test_positions_in_group_match_row_numbers(spark):
     from tallyho.operators.ranking import positions_in_group
 
     # Made-up rows: one group holds most rows, ids interleave across groups.
     rows = [(("big" if i % 5 else f"g{i % 3}"), i * 3 + (i % 2)) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, id long")
-    got = {(g, i): p for g, i, p in spark_rows(positions_in_group(df, ["g"], "id", buckets=8))}
+    got = {(g, i): p for g, i, p in spark_rows(positions_in_group(df, ["g"], "id", rows_per_range=50))}
     for g in {g for g, _ in rows}:
         ids = sorted(i for g2, i in rows if g2 == g)
         for p, i in enumerate(ids, start=1):
