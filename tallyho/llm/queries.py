@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import bpe, chat, decontaminate, exact_dedup, licenses, simhash, suffix_dedup, toxicity, unit_dedup, warc
+from tallyho.llm import (
+    bpe, chat, decontaminate, exact_dedup, licenses, resampling, simhash, suffix_dedup, toxicity, unit_dedup, warc,
+)
 from tallyho.session import work_path
 from tallyho.sources.tables import read_table
 
@@ -93,3 +95,8 @@ def license_families(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when repeated strings of 100 bytes are removed."""
     return suffix_dedup.remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for the benchmark's topics, and the tenth drawn by it."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,25 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iter
     return df.mapInPandas(function, schema)
 
 
+def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` whose workers can import this package."""
+    share_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` a few at a time: texts of ``most_bytes`` in all, or one longer text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = ends[start] - sizes[start]
+            stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def text_or_empty(column: str) -> Column:
     """The text of a document, a null counting as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
