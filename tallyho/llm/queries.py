@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm import (
-    bpe, chat, decontaminate, exact_dedup, licenses, resampling, simhash, suffix_dedup, toxicity, unit_dedup, warc,
+    bpe, chat, decontaminate, exact_dedup, licenses, ngram_scores, resampling, simhash, suffix_dedup, toxicity, unit_dedup, warc,
 )
 from tallyho.session import work_path
 from tallyho.sources.tables import read_table
@@ -100,3 +100,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of every document for the benchmark's topics, and the tenth drawn by it."""
     return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from nine tenths of them."""
+    documents = read_table(spark, folder, "documents")
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = ngram_scores.fit(documents.where(~is_held_out))
+    scores = ngram_scores.score(documents, model)
+    return scores.select(
+        "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )
