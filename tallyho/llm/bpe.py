@@ -35,8 +35,8 @@ from tallyho.llm.workers import map_batches, text_or_empty
 #: leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and pieces remembered by one worker before it starts anew.
-MAX_STATES = 80_000
-MAX_PIECES = 150_000
+MAX_STATES = 300_000
+MAX_PIECES = 300_000
 #: Longer pieces are encoded without being remembered.
 MAX_PIECE_CHARS = 64
 BYTES = [bytes((i,)) for i in range(256)]
@@ -51,23 +51,24 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in data.splitlines() if line)}
 
 
-class _State:
+class _State(dict):
     """What the transducer knows between two bytes.
 
     One entry for each place where a token may have begun: the bytes read
     since then, the token before that place (None at the start of a piece),
-    and the ids settled on the way there but not yet emitted.
+    and the packed ids settled on the way there but not yet emitted.  As a
+    dictionary it holds, for each byte read from here so far, what that emits
+    and the state that follows.
     """
 
-    __slots__ = ("entries", "steps")
+    __slots__ = ("entries", "machine")
 
-    def __init__(self, entries: tuple[tuple[bytes, bytes | None, tuple[int, ...]], ...]):
-        self.entries = entries
-        self.steps: dict[int, tuple[bytes, _State]] = {}
+    def __init__(self, entries: tuple[tuple[bytes, bytes | None, bytes], ...], machine: BpeTransducer):
+        self.entries, self.machine = entries, machine
 
-
-def _packed(ids: Iterable[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    def __missing__(self, byte: int) -> tuple[bytes, _State]:
+        result = self[byte] = self.machine.step(self, byte)
+        return result
 
 
 class BpeTransducer:
@@ -75,6 +76,7 @@ class BpeTransducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.openings = {token[:i] for token in ranks for i in range(1, len(token))}
         self._adjacent: dict[tuple[bytes | None, bytes], bool] = {}
         self._edges: dict[bytes, tuple[list, list] | None] = {}
@@ -84,7 +86,7 @@ class BpeTransducer:
         self.states: dict[tuple, _State] = {}
         if len(self._adjacent) > 4 * MAX_STATES:
             self._adjacent.clear()
-        self.start = _State(((b"", None, ()),))
+        self.start = _State(((b"", None, b""),), self)
 
     def merge(self, data: bytes, down_to: int = 1) -> list[bytes]:
         """Merge neighbours by rank, lowest and leftmost first; for short strings."""
@@ -136,46 +138,45 @@ class BpeTransducer:
             self._adjacent[left, right] = known
         return known
 
-    def _step(self, state: _State, byte: int) -> tuple[bytes, _State]:
+    def step(self, state: _State, byte: int) -> tuple[bytes, _State]:
         """Read one byte: the packed ids it settles and the state that follows."""
         entries = []
         for read, before, ids in state.entries:
             read += BYTES[byte]
             if read in self.openings:
                 entries.append((read, before, ids))
-            if read in self.ranks and self._may_follow(before, read):
-                entries.append((b"", read, (*ids, self.ranks[read])))  # a token ends here, in one way at most
-        first = last = entries[0][2]
-        if len(entries) > 1:
-            first, last = min(e[2] for e in entries), max(e[2] for e in entries)
-        settled = 0
-        while settled < len(first) and first[settled] == last[settled]:
-            settled += 1
-        key = tuple([(read, before, ids[settled:]) for read, before, ids in entries]) if settled else tuple(entries)
+            if read in self.packed and self._may_follow(before, read):
+                entries.append((b"", read, ids + self.packed[read]))  # a token ends here, in one way at most
+        settled = entries[0][2]
+        if len(entries) > 1 and settled:
+            low, high = min(e[2] for e in entries), max(e[2] for e in entries)
+            same = 0
+            while same < len(low) and low[same : same + 4] == high[same : same + 4]:
+                same += 4
+            settled = low[:same]
+        key = tuple([(read, before, ids[len(settled) :]) for read, before, ids in entries])
         following = self.states.get(key)
         if following is None:
-            following = self.states[key] = _State(key)
-        result = state.steps[byte] = (_packed(first[:settled]), following)
-        return result
+            following = self.states[key] = _State(key, self)
+        return settled, following
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of one piece as little-endian unsigned 32-bit numbers."""
-        whole = self.ranks.get(piece)
+        whole = self.packed.get(piece)
         if whole is not None:
-            return _packed((whole,))
+            return whole
         if len(self.states) > MAX_STATES:
             self._reset()
         state, out = self.start, []
         for byte in piece[:-1]:
-            found = state.steps.get(byte)
-            ids, state = found if found is not None else self._step(state, byte)
+            ids, state = state[byte]
             if ids:
                 out.append(ids)
         # After the last byte only the token that ends there matters.
         for read, before, ids in state.entries:
             read += piece[-1:]
-            if read in self.ranks and self._may_follow(before, read):
-                out.append(_packed((*ids, self.ranks[read])))
+            if read in self.packed and self._may_follow(before, read):
+                out += (ids, self.packed[read])
                 break
         return b"".join(out)
 
@@ -213,7 +214,10 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Uneven
-        ids = b"".join(map(self.pieces.__getitem__, self.find(" " + word)))
+        if word.isalpha():  # one piece, kept here alone
+            ids = self.pieces.transducer.encode(b" " + word.encode("utf-8"))
+        else:
+            ids = b"".join(map(self.pieces.__getitem__, self.find(" " + word)))
         if len(word) <= MAX_PIECE_CHARS:
             self[word] = ids
         return ids
