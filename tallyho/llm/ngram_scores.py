@@ -50,7 +50,7 @@ BASE = 1.5
 PROBES = 8
 SLICE_BITS = 1 << 23
 MAX_FILTER_BYTES = 256 << 20
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 2_000_000
 SMOOTHING = 0.1
 
 
@@ -69,7 +69,7 @@ def tokens_of(texts: pa.Array) -> Tokens:
     row, words = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
     real = pc.not_equal(words, "")
     row, words = row[real.to_numpy(zero_copy_only=False)], words.filter(real).dictionary_encode()
-    distinct = np.array([*words.dictionary.to_pylist(), END, START], object)
+    distinct = np.append(words.dictionary.to_numpy(zero_copy_only=False), np.array([END, START], object))
     counts = np.bincount(row, minlength=len(texts))
     ends = np.cumsum(counts + 1) - 1
     word = np.full(len(row) + len(texts), len(distinct) - 2)
@@ -134,13 +134,10 @@ def _scrambled(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-def _places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """The bits of a slice that stand for ``keys`` having reached ``level``."""
+def _first_place(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first bit of a slice that stands for ``keys`` having reached ``level``, and the step to the next ones."""
     mixed = _scrambled(keys + np.uint64(0x9E3779B97F4A7C15 * level % (1 << 64)))
-    place, step = mixed & np.uint64(SLICE_BITS - 1), mixed >> np.uint64(40) | np.uint64(1)
-    for _ in range(PROBES):
-        yield place
-        place = place + step & np.uint64(SLICE_BITS - 1)
+    return mixed & np.uint64(SLICE_BITS - 1), mixed >> np.uint64(40) | np.uint64(1)
 
 
 def _slices(keys: np.ndarray, n_slices: int) -> np.ndarray:
@@ -159,8 +156,10 @@ class CountFilter:
         used = np.zeros(SLICE_BITS, bool)
         level = 1
         while len(keys):
-            for place in _places(keys, level):
+            place, step = _first_place(keys, level)
+            for _ in range(PROBES):
                 used[place] = True
+                place = place + step & np.uint64(SLICE_BITS - 1)
             level += 1
             keys, levels = keys[levels >= level], levels[levels >= level]
         return np.packbits(used, bitorder="little").tobytes()
@@ -171,15 +170,12 @@ class CountFilter:
         start = _slices(keys, self.n_slices) * np.uint64(SLICE_BITS)
         left, level = np.arange(len(keys)), 1
         while len(left):
-            # The places of a level are looked at one by one, and most absent keys fail at the first ones.
-            places = _places(keys[left], level)
-            there = np.ones(len(left), bool)
-            for place in places:
-                place = place[there] + start[left[there]]
-                there[there] = self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-                if not there.any():
-                    break
-            left = left[there]
+            place, step = _first_place(keys[left], level)
+            for _ in range(PROBES):  # half of the absent keys fail at each
+                at = place + start[left]
+                there = np.flatnonzero(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                left, step = left[there], step[there]
+                place = place[there] + step & np.uint64(SLICE_BITS - 1)
             out[left] = level
             level += 1
         return out
