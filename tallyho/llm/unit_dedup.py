@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tallyho.llm.workers import map_batches, text_or_empty
 
-#: A unit with the white space behind it: up to a line's end or a sentence's.
-UNIT = regex.compile(r"[^\n]*?(?:[.!?]+(?=\s)[^\S\n]*\n*|\n+|$)")
+#: A unit with the white space behind it: up to a line's end or a sentence's.  A run
+#: of full stops is tried once, from its start, so that long runs take no longer.
+UNIT = regex.compile(r"[^\n]*?(?:(?<![.!?])[.!?]++(?=\s)[^\S\n]*\n*|\n+|$)")
 #: Shorter units stay wherever they are.  With 1, every unit but white space is compared.
 MIN_WORDS = 1
 
