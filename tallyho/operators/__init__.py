@@ -1 +1 @@
-"""Reusable DataFrame operators: aggregates, rankings, lookups, pair similarity, graphs, features, metrics, upserts."""
+"""Reusable DataFrame operators: aggregates, rankings, lookups, pair similarity, graphs, features, metrics, tables kept as changes."""

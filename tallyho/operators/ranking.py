@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows in one range, on average, where a whole table is put in order.
-ROWS_PER_RANGE = 250_000
+ROWS_PER_RANGE = 25_000
 #: Quantiles asked for together with the row count; larger tables take a second look.
 FIRST_QUANTILES = 1_000
 RANGES_PER_BLOCK = 1_000

@@ -68,8 +68,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tallyho-ckpt-")
     if sc is not None:
-        sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
+        sc.setCheckpointDir(local)  # later calls read it from there: the setting itself is fixed once a session runs
     return local
 
 

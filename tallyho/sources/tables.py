@@ -117,6 +117,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(sc._jsc.hadoopConfiguration()).exists(place)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)
+    return [entry.getPath().getName() for entry in entries]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a job finished writing the folder ``path``."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

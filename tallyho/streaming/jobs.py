@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.logs import amount_log_fields, parse_access_log, valid_access, with_event_time
-from tallyho.operators.upsert import latest_per_key, merge_batch
+from tallyho.operators.changes import latest_per_key, read_changes, sum_per_key
 from tallyho.sources.tables import SCHEMAS
-from tallyho.streaming.sinks import read_latest_snapshot, run_to_end, start_append_files, start_complete
+from tallyho.streaming.sinks import read_latest_snapshot, run_to_end, start_changes, start_complete
 from tallyho.streaming.sources import stream_lines, stream_table_files
 
 # --- running count per HTTP status ---------------------------------------------------------
@@ -68,18 +68,12 @@ def run_day_totals(
 # --- requests per event-time hour and status ----------------------------------------------------
 
 
-#: How far a line may lag behind the newest event: copies of log files land up
-#: to 90 days late.  The state kept is one small row per hour and status.
-LATENESS = "92 days"
-
-
 def valid_events(lines: DataFrame) -> DataFrame:
     """``event_time, status`` per access line; both are null for invalid lines.
 
-    Invalid lines are not filtered here: grouping by an event-time window
-    drops rows without a time, and that check sits above the watermark, so
-    the optimizer never copies the parse into a pushed-down filter and each
-    line is parsed once.
+    Invalid lines are not filtered here but by their missing window once they
+    are counted, so the optimizer never copies the parse into a pushed-down
+    filter and each line is parsed once.
     """
     parsed = with_event_time(parse_access_log(lines, keep=()))
     ok = valid_access(parsed)
@@ -88,60 +82,37 @@ def valid_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def hourly_status(events: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
-    """``window_start, status, n`` in one-hour tumbling windows aligned to UTC hours.
-
-    With ``lateness`` the count tolerates lines that far behind the newest
-    event time seen; windows older than that are final and their state is
-    dropped.
-    """
-    if lateness:
-        events = events.withWatermark("event_time", lateness)
+def hourly_status(events: DataFrame) -> DataFrame:
+    """``window_start, status, n`` in one-hour tumbling windows aligned to UTC hours."""
     counts = events.groupBy(F.window("event_time", "1 hour"), "status").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("window").isNotNull()).select(F.col("window.start").alias("window_start"), "status", "n")
 
 
+HOURLY_STATUS = "window_start timestamp, status int, n bigint"
+add_up = sum_per_key(("window_start", "status"), "n")
+
+
 def run_hourly_status(
     spark: SparkSession, folder: str, out: str, checkpoint: str, name: str = "access_status_by_hour",
-    lateness: str = LATENESS, available_now: bool = True, flush_at_end: bool = True,
-    max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
-    """Append each final (window, status) count to a Parquet sink at ``out``.
+    """Count valid lines per hour and status; late lines correct the counts of their hour.
 
-    Windows still within ``lateness`` of the newest event are not final
-    when the input ends.  With ``flush_at_end`` the returned result adds
-    them, counted once over the landed files, as a bounded input would be
-    closed; the sink itself only ever holds final windows.
+    Each batch adds its own counts to the changes at ``out``
+    (:func:`read_hourly_status` adds them up), so a line counts however late it is
+    and the stream keeps no state in memory.
     """
-    stream = hourly_status(valid_events(stream_lines(spark, folder, max_files_per_trigger)), lateness)
-    query = start_append_files(stream, name, out, checkpoint, available_now)
+    lines = stream_lines(spark, folder, max_files_per_trigger)
+    query = start_changes(lines, lambda batch: hourly_status(valid_events(batch)), add_up, name, out, checkpoint, available_now)
     if not available_now:
         return query
     run_to_end(query)
-    final = spark.read.schema("window_start timestamp, status int, n bigint").parquet(out)
-    if not flush_at_end:
-        return final
-    landed = spark.read.option("recursiveFileLookup", "true").text(folder).withColumnRenamed("value", "line")
-    events = valid_events(landed)
-    mark = _last_watermark(query)
-    if mark is not None:
-        # Windows ending by the watermark are final and already in the sink;
-        # only lines from one window before the watermark's hour on can
-        # belong to a window that is still open.
-        cut = F.date_trunc("hour", F.lit(mark).cast("timestamp")) - F.expr("INTERVAL 1 HOUR")
-        events = events.where(F.col("event_time") >= cut)
-    rest = hourly_status(events, None)
-    open_windows = rest.join(final.select("window_start", "status"), ["window_start", "status"], "left_anti")
-    return final.unionByName(open_windows)
-
-
-def _last_watermark(query) -> str | None:
-    """The event-time watermark of the query's last batch, as ISO text, if any."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return mark
-    return None
+    return read_hourly_status(spark, out)
+
+
+def read_hourly_status(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of all lines read so far."""
+    return read_changes(spark, out, add_up, HOURLY_STATUS)
 
 
 # --- running ratings per movie -------------------------------------------------------------------
@@ -170,23 +141,22 @@ RATING_KEYS = ("user_id", "movie_id")
 latest_rating = latest_per_key(RATING_KEYS, ("rated_at", "rating"), ("rating", "rated_at"))
 
 
+LATEST_RATING = "user_id bigint, movie_id bigint, rating int, rated_at timestamp"
+
+
 def run_latest_ratings(
-    spark: SparkSession, folder: str, table: str, staging: str, checkpoint: str, name: str = "ratings_latest",
-    available_now: bool = True, buckets: int = 64, max_files_per_trigger: int | None = None,
+    spark: SparkSession, folder: str, table: str, checkpoint: str, name: str = "ratings_latest",
+    available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
-    """Upsert every batch of landed rating files into the keyed table at ``table``."""
+    """Keep each user's latest rating of each movie, as changes at ``table``."""
     ratings = stream_table_files(spark, folder, SCHEMAS["ratings"], max_files_per_trigger)
     rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating", "rated_at")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table, f"{staging}/batch={batch_id}", RATING_KEYS, latest_rating, buckets)
-
-    query = (
-        rated.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    )
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="30 seconds")
-    query = query.start()
+    query = start_changes(rated, lambda batch: batch, latest_rating, name, table, checkpoint, available_now)
     if not available_now:
         return query
     run_to_end(query)
-    return spark.read.parquet(table).select("user_id", "movie_id", "rating", "rated_at")
+    return read_latest_ratings(spark, table)
+
+
+def read_latest_ratings(spark: SparkSession, table: str) -> DataFrame:
+    return read_changes(spark, table, latest_rating, LATEST_RATING)

@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 from compare import assert_same_rows, spark_rows
 
-from tallyho.operators.upsert import merge_batch
+from tallyho.operators.changes import read_changes, replaced_changes, sum_per_key, write_changes
 from tallyho.plans import ingest
 from tallyho.plans.loads import load_movies_dimension, load_people_csv
 from tallyho.sources.tables import SCHEMAS
@@ -62,7 +62,19 @@ def test_stream_equals_batch_for_day_totals(spark, tmp_dir):
     assert dict(got) == {"Friday": 8.0, "fri": 3.0, "Monday": 4.0, None: None}
 
 
-def test_hourly_windows_final_and_flushed(spark, tmp_dir):
+def test_a_line_a_year_late_corrects_its_hour(spark, tmp_dir):
+    folder, out, ckpt = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    _write_text(folder, "a.log", ACCESS_A)
+    _write_text(folder, "later.log", [ACCESS_A[0].replace("2024", "2025")])
+    jobs.run_hourly_status(spark, folder, out, ckpt, name="t_late_1")
+    _write_text(folder, "a-copy.log", ACCESS_A[:1])
+    want = [(datetime(2024, 1, 1, 10), 200, 2), (datetime(2024, 1, 1, 10), 404, 1), (datetime(2025, 1, 1, 10), 200, 1)]
+    for run in "23":  # the last one finds no new files
+        assert_same_rows(spark_rows(jobs.run_hourly_status(spark, folder, out, ckpt, name=f"t_late_{run}")), want)
+    assert sorted(os.listdir(out)) == ["changes-1-0", "changes-1-1"]
+
+
+def test_hourly_windows(spark, tmp_dir):
     folder, out, ckpt = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
     _write_text(folder, "a.log", ACCESS_A)
     _write_text(folder, "b.log", ACCESS_B)
@@ -91,29 +103,44 @@ def test_latest_rating_upserts_in_any_batching(spark, tmp_dir):
         got = None
         for part in split:
             _ratings_file(spark, f"{root}/in", part)
-            got = jobs.run_latest_ratings(
-                spark, f"{root}/in", f"{root}/table", f"{root}/staging", f"{root}/ckpt", name="t_latest", buckets=4
-            )
+            got = jobs.run_latest_ratings(spark, f"{root}/in", f"{root}/table", f"{root}/ckpt", name="t_latest")
         assert_same_rows(spark_rows(got), want)
 
 
-def test_merge_batch_retry_is_idempotent(spark, tmp_dir):
-    rows = spark.createDataFrame([(1, 10, 4, datetime(2020, 1, 1))], "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
-    table, staging = f"{tmp_dir}/table", f"{tmp_dir}/staging/batch=0"
-    merge_batch(rows, table, staging, ("user_id", "movie_id"), jobs.latest_rating, buckets=4)
-    merge_batch(rows, table, staging, ("user_id", "movie_id"), jobs.latest_rating, buckets=4)
-    assert spark.read.parquet(table).count() == 1
+def test_changes_add_up_however_they_are_grouped(spark, tmp_dir):
+    """With a repeated batch and two that are missing; old changes are combined and not read again."""
+    path, combine, want = f"{tmp_dir}/counts", sum_per_key(["key"], "n"), {}
+    assert read_changes(spark, path, combine, "key long, n long").count() == 0
+    for batch in [*range(6), 5, *range(8, 18)]:
+        write_changes(spark.createDataFrame([(batch % 3, 1), (100 + batch, 1)], "key long, n long"), path, batch, combine)
+    for batch in {*range(6), *range(8, 18)}:
+        want[batch % 3] = want.get(batch % 3, 0) + 1
+        want[100 + batch] = 1
+    assert dict(spark_rows(read_changes(spark, path, combine, "key long, n long"))) == want
+    old = {name.rsplit("/", 1)[1] for name in replaced_changes(spark, path)}
+    assert old == {f"changes-1-{batch}" for batch in [*range(6), *range(8, 16)]}
+
+
+def test_a_small_batch_writes_little(spark, tmp_dir):
+    def size(folder):
+        return sum(os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder))
+
+    path, combine = f"{tmp_dir}/counts", sum_per_key(["key"], "n")
+    write_changes(spark.range(200_000).selectExpr("id AS key", "id AS n"), path, 0, combine)
+    write_changes(spark.range(5).selectExpr("id AS key", "id AS n"), path, 1, combine)
+    assert size(f"{path}/changes-1-1") < size(f"{path}/changes-1-0") / 50
+    assert sorted(os.listdir(path)) == ["changes-1-0", "changes-1-1"]
 
 
 def test_unreadable_table_is_an_error_and_stays(spark, tmp_dir):
     rows = spark.createDataFrame([(1, 10, 4, datetime(2020, 1, 1))], "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
-    table = f"{tmp_dir}/table"
+    table = f"{tmp_dir}/changes-1-0"
     os.makedirs(table)
     for name in ("part-0.parquet", "_SUCCESS"):
         with open(f"{table}/{name}", "w") as file:
             file.write("made up: no Parquet file")
     with pytest.raises(Exception):
-        merge_batch(rows, table, f"{tmp_dir}/staging", ("user_id", "movie_id"), jobs.latest_rating, buckets=4)
+        read_changes(spark, tmp_dir, jobs.latest_rating, jobs.LATEST_RATING).count()
     with pytest.raises(Exception):
         ingest.append_new(rows, table, ["user_id"])
     assert sorted(n for n in os.listdir(table) if not n.startswith(".")) == ["_SUCCESS", "part-0.parquet"]
@@ -164,9 +191,9 @@ def test_recommendations_refresh_keeps_untouched_users(spark, tmp_dir):
     wave1 = [(1, 6, 1, t), (9, 1, 5, t), (9, 2, 5, t)]
     root, folder = f"{tmp_dir}/state", f"{tmp_dir}/in"
     _ratings_file(spark, folder, wave0)
-    run_recommendations_refresh(spark, folder, root, f"{tmp_dir}/ckpt", seed=3, k=3, buckets=4)
+    run_recommendations_refresh(spark, folder, root, f"{tmp_dir}/ckpt", seed=3, k=3)
     _ratings_file(spark, folder, wave1)
-    got = spark_rows(run_recommendations_refresh(spark, folder, root, f"{tmp_dir}/ckpt", seed=3, k=3, buckets=4))
+    got = spark_rows(run_recommendations_refresh(spark, folder, root, f"{tmp_dir}/ckpt", seed=3, k=3))
     by_user = {}
     for user, rank, movie, pred, batch in got:
         by_user.setdefault(user, []).append((rank, movie, batch))
