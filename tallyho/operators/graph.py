@@ -16,6 +16,8 @@ counts and a convergence measure.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,42 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: A vertex with more edges is a hub, whose edges are dealt to several tasks.
+HUB_EDGES = 100_000
+
+
+class SearchGraph:
+    """Distinct ``src, dst`` edges laid out for many small lookups by source.
+
+    The edges are written once, partitioned by source and *slice*.  A hub has
+    a slice for every ``hub_edges`` edges, any other vertex one, so no task holds
+    all edges of a hub.  A frontier is copied to the slices of its hubs; hubs
+    are at most one in ``hub_edges`` edges, a small table.
+    """
+
+    def __init__(self, edges: DataFrame, hub_edges: int | None = None):
+        hub_edges = hub_edges or HUB_EDGES
+        edges = _cut(edges.select("src", "dst"))
+        degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_edges)
+        hubs = _cut(degrees.select("src", F.ceil(F.col("n") / hub_edges).cast("int").alias("slices")))
+        self.hubs = None if hubs.isEmpty() else hubs
+        if self.hubs is None:
+            self.edges = _cut(edges.repartition("src"))
+        else:
+            own_slice = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1))).cast("int")
+            sliced = edges.join(F.broadcast(hubs), "src", "left").select("src", own_slice.alias("slice"), "dst")
+            self.edges = _cut(sliced.repartition("src", "slice"))
+
+    def neighbours(self, frontier: DataFrame) -> DataFrame:
+        """``vertex``, with repeats: where the edges of a frontier's vertices lead."""
+        starts, keys = frontier.select(F.col("vertex").alias("src")), ["src"]
+        if self.hubs is not None:
+            slices = F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)
+            starts = starts.join(F.broadcast(self.hubs), "src", "left").select("src", F.explode(slices).alias("slice"))
+            keys = ["src", "slice"]
+        return starts.join(self.edges, keys).select(F.col("dst").alias("vertex"))
+
+
 def bfs_levels(
     edges: DataFrame, source: DataFrame, max_depth: int = 10, stop_at: int | None = None
 ) -> list[DataFrame]:
@@ -85,20 +123,17 @@ def bfs_levels(
     already reached, and is checkpointed.  The search stops at an empty
     frontier, at ``max_depth``, or once ``stop_at`` is reached.
     """
-    # Materialise the edges once, hash-partitioned by source: every level
-    # then shuffles only its frontier to meet them.
-    edges = _cut(edges.select("src", "dst").repartition("src"))
     frontier = _cut(source.select("vertex"))
     size, found = _level_stats(frontier, stop_at)
     if size == 0:
         return []
+    graph = SearchGraph(edges)
     levels = [frontier]
     seen = frontier
     for _ in range(max_depth):
         if found:
             break
-        reached = frontier.join(edges, frontier["vertex"] == edges["src"]).select(F.col("dst").alias("vertex"))
-        new = _cut(reached.distinct().join(seen, "vertex", "left_anti"))
+        new = _cut(graph.neighbours(frontier).distinct().join(seen, "vertex", "left_anti"))
         size, found = _level_stats(new, stop_at)
         if size == 0:
             break
@@ -108,6 +143,60 @@ def bfs_levels(
     return levels
 
 
+class Route(NamedTuple):
+    """How a search from both ends met."""
+
+    distance: int
+    #: ``vertex``: those one step before the target on a shortest path; None if the distance is 0.
+    before_target: DataFrame | None
+    #: Vertices reached from either end.
+    visited: int
+
+
+def shortest_route(edges: DataFrame, source: DataFrame, target: DataFrame, max_depth: int = 10) -> Route | None:
+    """Search from ``source`` and ``target`` (one ``vertex`` row each, or none) until the frontiers meet.
+
+    The smaller frontier is expanded each time, against the edges if it is
+    the target's, so hubs far from both ends are mostly never reached.  None if
+    there is no route of at most ``max_depth`` edges.
+    """
+    levels = [[_cut(source.select("vertex"))], [_cut(target.select("vertex"))]]
+    sizes = [side[0].count() for side in levels]
+    seen, visited = [side[0] for side in levels], sum(sizes)
+    if 0 in sizes:
+        return None
+    if not levels[0][0].join(levels[1][0], "vertex").isEmpty():
+        return Route(0, None, visited)
+    edges = _cut(edges.select("src", "dst"))
+    graphs: list[SearchGraph | None] = [None, None]
+    for distance in range(1, max_depth + 1):
+        side = int(sizes[1] < sizes[0])
+        if graphs[side] is None:
+            graphs[side] = SearchGraph(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")) if side else edges)
+        new = _cut(graphs[side].neighbours(levels[side][-1]).distinct().join(seen[side], "vertex", "left_anti"))
+        sizes[side] = new.count()
+        if sizes[side] == 0:
+            return None
+        visited += sizes[side]
+        levels[side].append(new)
+        seen[side] = seen[side].unionByName(new)
+        met = _cut(new.join(levels[1 - side][-1], "vertex"))
+        if not met.isEmpty():
+            return Route(distance, _before_target(edges, levels, met), visited)
+    return None
+
+
+def _before_target(edges: DataFrame, levels: list[list[DataFrame]], met: DataFrame) -> DataFrame:
+    """Follow shortest paths from where the frontiers met to one step before the target."""
+    forward, backward = levels
+    if len(backward) == 1:
+        return forward[-2]
+    for closer in reversed(backward[1:-1]):
+        onward = edges.join(met.select(F.col("vertex").alias("src")), "src").select(F.col("dst").alias("vertex"))
+        met = closer.join(onward, "vertex", "left_semi")
+    return met
+
+
 def _level_stats(level: DataFrame, stop_at: int | None) -> tuple[int, bool]:
     """Size of a BFS level and whether it holds ``stop_at``, in one aggregate."""
     target = F.lit(stop_at if stop_at is not None else None).cast("bigint")

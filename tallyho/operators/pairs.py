@@ -98,6 +98,25 @@ def item_similarity(cells: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     )
 
 
+#: Bits that stand for the users of :func:`rows_of_users`, in words of 64.
+USER_BITS = 1 << 25
+
+
+def rows_of_users(rows: DataFrame, users: DataFrame, user: str = "user_id") -> DataFrame:
+    """``rows`` without most of those whose ``user`` is not in ``users``, before anything is shuffled.
+
+    The users set bits of a map whose size does not grow with their number:
+    half a million words at most, which every task gets.  A few others share a bit
+    with one of them and stay, so an exact join must follow.
+    """
+    bit = F.pmod(F.xxhash64(user), F.lit(USER_BITS))
+    words = users.groupBy(F.floor(bit / 64).alias("_word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64({user}), 64) AS int))")).alias("_bits")
+    )
+    marked = rows.withColumn("_word", F.floor(bit / 64)).join(F.broadcast(words), "_word")
+    return marked.where(F.getbit("_bits", F.pmod(F.xxhash64(user), F.lit(64)).cast("int")) == 1).drop("_word", "_bits")
+
+
 def similarity_to(cells: DataFrame, anchor: DataFrame) -> DataFrame:
     """Similarity of one item to every item sharing a rater with it.
 

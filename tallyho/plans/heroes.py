@@ -20,6 +20,7 @@ from tallyho.operators.graph import (
     distances_from_levels,
     pagerank,
     shortest_path,
+    shortest_route,
     simple_edges,
     triangle_counts,
 )
@@ -155,7 +156,8 @@ def hero_separation(
     """Hops from ``source`` to ``target`` and the edge entries that first reach it.
 
     ``ways`` counts adjacency entries (repeats included) from heroes at
-    distance d-1 to the target; it does not count shortest paths.  No row
+    distance d-1 to the target; it does not count shortest paths.  Both ends
+    are searched from, until the searches meet.  No row
     when the target is not reached within ``max_depth``; ``(0, 0)`` when the
     source is the target.  Defaults: smallest and largest first ids.
     """
@@ -169,14 +171,14 @@ def hero_separation(
         return empty
     vertices = adjacency_vertices(lines)
     entries = adjacency_entries(lines)
-    levels = bfs_levels(simple_edges(entries), _source(spark, lines, vertices, source), max_depth, stop_at=target)
-    if not levels or levels[-1].where(F.col("vertex") == F.lit(target)).isEmpty():
+    ends = [_source(spark, lines, vertices, end) for end in (source, target)]
+    route = shortest_route(simple_edges(entries), *ends, max_depth)
+    if route is None:
         return empty
-    d = len(levels) - 1
+    d = route.distance
     if d == 0:
         return spark.createDataFrame([(0, 0)], "distance int, ways bigint")
-    into = entries.where(F.col("dst") == F.lit(target))
-    hits = into.join(levels[d - 1], into["src"] == levels[d - 1]["vertex"])
+    hits = entries.where(F.col("dst") == F.lit(target)).join(route.before_target.withColumnRenamed("vertex", "src"), "src")
     return hits.agg(F.count(F.lit(1)).alias("ways")).select(F.lit(d).cast("int").alias("distance"), "ways")
 
 

@@ -15,6 +15,7 @@ from tallyho.operators.pairs import (
     item_similarity,
     pair_moments,
     rating_cells,
+    rows_of_users,
     similarity_to,
     with_user_degree,
 )
@@ -183,7 +184,7 @@ def similar_movies(
     saved pair table is looked up; otherwise only the chosen movie's raters
     are paired, which avoids building every pair.
     """
-    anchor = _anchor(spark, tables, movie_id) if (pairs_path is not None or movie_id is not None) else None
+    anchor = _anchor(spark, tables, movie_id)
     if pairs_path is not None:
         pairs = spark.read.parquet(pairs_path)
         a = anchor.select(F.col("item").alias("movie_a"))
@@ -193,12 +194,12 @@ def similar_movies(
             pairs.join(b, "movie_b").select(F.col("movie_a").alias("similar_movie_id"), "score", "num_pairs")
         )
     else:
-        cells = _cells(spark, tables, with_degree=False)
-        if movie_id is None:
-            # The most rated movie from the same cells (their counts are the
-            # non-null ratings), so the ratings are aggregated once.
-            totals = cells.groupBy("item").agg(F.sum("c").alias("n"))
-            anchor = totals.orderBy(F.desc("n"), F.asc("item")).limit(1).select("item")
+        row = anchor.first()
+        chosen = row["item"] if row else None
+        ratings = read_table(spark, tables, "ratings")
+        raters = ratings.where((F.col("movie_id") == F.lit(chosen)) & F.col("rating").isNotNull())
+        cells = rating_cells(rows_of_users(ratings, raters), with_degree=False)
+        anchor = spark.range(1).select(F.lit(chosen).cast("bigint").alias("item"))
         sims = similarity_to(cells, anchor)
         cand = sims.select(F.col("other").alias("similar_movie_id"), "score", "num_pairs")
     if strict:

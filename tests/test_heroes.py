@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 
-from tallyho.operators.graph import connected_components
+from tallyho.operators.graph import SearchGraph, bfs_levels, connected_components, distances_from_levels, shortest_route
 from tallyho.plans import heroes as H
 
 CASES = [
@@ -110,3 +110,33 @@ def test_path_takes_the_smaller_hero(spark, tmp_dir):
     assert spark_rows(H.hero_path(spark, tmp_dir)) == []
     assert spark_rows(H.hero_path(spark, tmp_dir, 9, 9)) == [(0, 9, "NINE")]
     assert spark_rows(H.hero_path(spark, tmp_dir, 1, 9, max_depth=1)) == []
+
+
+def test_edges_of_a_hub_are_dealt_to_several_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tallyho.operators import graph
+
+    edges = [(0, v) for v in range(1, 500)] + [(v, v + 500) for v in range(1, 500)] + [(600, 2000)]
+    frame, start = spark.createDataFrame(edges, "src long, dst long"), spark.createDataFrame([(0,)], "vertex long")
+    plain = set(spark_rows(distances_from_levels(bfs_levels(frame, start))))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # so few rows would otherwise share a task
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    laid_out = SearchGraph(frame, hub_edges=50).edges.where("src = 0")
+    spark.conf.set(setting, before)
+    assert laid_out.count() == 499 and laid_out.select(F.spark_partition_id()).distinct().count() > 1
+    monkeypatch.setattr(graph, "HUB_EDGES", 50)
+    assert set(spark_rows(distances_from_levels(bfs_levels(frame, start)))) == plain
+    assert max(d for _, d in plain) == 3
+
+
+def test_a_search_from_both_ends_visits_fewer_vertices(spark):
+    """A tree of 1,023 vertices: the way to a leaf is found from the leaf."""
+    edges = spark.createDataFrame([(v // 2, v) for v in range(2, 1024)], "src long, dst long")
+    ends = [spark.createDataFrame([(v,)], "vertex long") for v in (1, 700, 5000)]
+    route = shortest_route(edges, ends[0], ends[1])
+    assert route.distance == 9 and spark_rows(route.before_target) == [(350,)] and route.visited < 30
+    assert sum(level.count() for level in bfs_levels(edges, ends[0], stop_at=700)) > 1000
+    assert shortest_route(edges, ends[0], ends[1], max_depth=8) is None
+    assert shortest_route(edges, ends[1], ends[0]) is None and shortest_route(edges, ends[0], ends[2]) is None

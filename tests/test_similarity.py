@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
-from tallyho.operators.pairs import item_similarity, rating_cells
+from tallyho.operators.pairs import item_similarity, rating_cells, rows_of_users
 from tallyho.plans import similarity as S
 
 
@@ -100,3 +100,15 @@ def test_support_pruning_keeps_every_qualifying_pair(spark):
         pruned = {(a, b): n for a, b, _, n in
                   spark_rows(item_similarity(with_user_degree(cells_with_possible_support(cells, min_pairs))))}
         assert {k: v for k, v in full.items() if v >= min_pairs} == {k: v for k, v in pruned.items() if v >= min_pairs}
+
+
+def test_only_raters_of_the_movie_are_shuffled(spark):
+    ratings = spark.range(50_000).selectExpr("id % 5000 AS user_id", "id % 77 AS movie_id", "3 AS rating")
+    raters = ratings.where("movie_id = 5 AND user_id < 40")
+    kept = rows_of_users(ratings, raters)
+    wanted = {r.user_id for r in raters.select("user_id").distinct().collect()}
+    found = {r.user_id: r["count"] for r in kept.groupBy("user_id").count().collect()}
+    assert wanted <= set(found) and len(found) < len(wanted) + 5 and set(found.values()) == {10}
+    plan = rating_cells(kept, with_degree=False)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("Exchange hashpartitioning(user") :]
+    assert "BroadcastHashJoin" in shuffled and "getbit" in shuffled.lower()

@@ -1,7 +1,7 @@
 from compare import spark_rows
 
 from tallyho.functions.udfs import register_python_function, with_side_data
-from tallyho.operators.join import attach_pair_names, fits_broadcast
+from tallyho.operators.join import attach_pair_names, measured_bytes, small_side
 from tallyho.sources.text import keys_table, read_delimited, read_lines, run_sql, split_fields, write_delimited
 
 
@@ -41,7 +41,15 @@ def test_pair_names_and_broadcast_check(spark):
     pairs = spark.createDataFrame([(1, 2, 0.9), (2, 3, 0.5)], "a long, b long, score double")
     got = sorted(spark_rows(attach_pair_names(pairs, names, "a", "b", "id", "name")))
     assert got == [(1, 2, 0.9, "A", "B"), (2, 3, 0.5, "B", None)]
-    assert fits_broadcast(names, max_rows=2) and not fits_broadcast(names, max_rows=1)
+
+
+def test_small_tables_are_known_by_their_files(spark, sf001):
+    """No job runs to find out, and columns that are not read do not count."""
+    movies = spark.read.parquet(f"{sf001}/movies.parquet")
+    size = measured_bytes(movies)
+    assert 0 < measured_bytes(movies.select("movie_id")) < size
+    hinted = ["Hint broadcast" in small_side(movies, limit)._jdf.queryExecution().logical().toString() for limit in (size, size - 1)]
+    assert hinted == [True, False]
 
 
 def test_python_functions_with_side_data(spark):
