@@ -84,8 +84,6 @@ class BpeTransducer:
 
     def _reset(self) -> None:
         self.states: dict[tuple, _State] = {}
-        if len(self._adjacent) > 4 * MAX_STATES:
-            self._adjacent.clear()
         self.start = _State(((b"", None, b""),), self)
 
     def merge(self, data: bytes, down_to: int = 1) -> list[bytes]:
@@ -167,6 +165,8 @@ class BpeTransducer:
             return whole
         if len(self.states) > MAX_STATES:
             self._reset()
+        if len(self._adjacent) > MAX_STATES // 2:  # only new steps ask for these
+            self._adjacent.clear()
         state, out = self.start, []
         for byte in piece[:-1]:
             ids, state = state[byte]
