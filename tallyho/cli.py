@@ -33,16 +33,20 @@ from tallyho.plans import (
     movies,
     patients,
     people,
+    raters,
     recommend,
     similarity,
     spend,
+    traffic,
     weather,
 )
 from tallyho.session import DEFAULT_CONF
 from tallyho.streaming import jobs as stream_jobs
 
 #: Modules whose public ``(spark, tables, ...) -> DataFrame`` functions are jobs.
-JOB_MODULES = (books, cities, heroes, ingest, logs, movies, patients, people, recommend, similarity, spend, weather)
+JOB_MODULES = (
+    books, cities, heroes, ingest, logs, movies, patients, people, raters, recommend, similarity, spend, traffic, weather,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -60,7 +60,7 @@ def running_sum_before(
     partitioned by range.
     """
     key = F.col(order_col)
-    ranged = _with_ranges(df, -key if descending else key, rows_per_range)
+    ranged = with_ranges(df, -key if descending else key, rows_per_range)
     offsets = _offsets(ranged.groupBy("_range").agg(F.sum(value_col).alias("_total")))
     within = F.sum(value_col).over(
         Window.partitionBy("_range").orderBy(key.desc() if descending else key).rowsBetween(Window.unboundedPreceding, -1)
@@ -87,7 +87,7 @@ def _offsets(totals: DataFrame) -> DataFrame:
     )
 
 
-def _with_ranges(df: DataFrame, key: Column, rows_per_range: int) -> DataFrame:
+def with_ranges(df: DataFrame, key: Column, rows_per_range: int) -> DataFrame:
     """Add ``_range``: the number of the contiguous range of ``key`` that a row is in.
 
     There are as many ranges as the rows need, cut at approximate quantiles so
@@ -100,7 +100,7 @@ def _with_ranges(df: DataFrame, key: Column, rows_per_range: int) -> DataFrame:
         cuts = keyed.agg(_quantiles("_key", ranges).alias("cuts")).first()["cuts"]
     elif cuts:
         cuts = [cuts[i * FIRST_QUANTILES // ranges - 1] for i in range(1, ranges)]
-    splits = [float("-inf"), *(sorted({c for c in cuts if c is not None and abs(c) != float("inf")}) or [0.0]), float("inf")]
+    splits = [float("-inf"), *(sorted({c for c in cuts if c is not None and abs(c) != float("inf")}) or [1e308]), float("inf")]  # one cut at least
     cut = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep")
     return cut.transform(keyed).drop("_key")
 
@@ -120,7 +120,7 @@ def positions_in_group(
     range's rows are numbered locally and shifted by the counts of the
     group's earlier ranges.
     """
-    ranged = _with_ranges(df, F.col(order_col), rows_per_range)
+    ranged = with_ranges(df, F.col(order_col), rows_per_range)
     counts = ranged.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = F.sum("_n").over(
         Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

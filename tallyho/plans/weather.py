@@ -3,7 +3,7 @@ quality report.  Temperatures are stored in tenths of a degree."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.operators.aggregate import extreme_by
@@ -133,3 +133,42 @@ def weather_daily_wide(spark: SparkSession, tables: str) -> DataFrame:
         (F.max(F.when(F.col("metric") == metric, F.col("value"))) / F.lit(float(divisor))).alias(column)
         for column, metric, divisor in DAILY_COLUMNS
     ])
+
+
+WEATHER_GAPLESS_DAILY_SQL = """
+WITH r AS (SELECT station, metric, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS day, max(value) AS value FROM weather
+           WHERE q_flag IS NULL AND value IS NOT NULL AND metric IN ('TMAX', 'TMIN', 'TAVG')
+             AND regexp_full_match(obs_date, '[0-9]{8}') GROUP BY ALL),
+g AS (SELECT station, metric, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM r WHERE day IS NOT NULL GROUP BY station, metric),
+b AS (SELECT station, metric, day, value, max(CASE WHEN value IS NOT NULL THEN day END) OVER p AS day0,
+             min(CASE WHEN value IS NOT NULL THEN day END) OVER n AS day1
+      FROM g LEFT JOIN r USING (station, metric, day)
+      WINDOW p AS (PARTITION BY station, metric ORDER BY day),
+             n AS (PARTITION BY station, metric ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT b.station, b.metric, b.day,
+       0.1 * (x.value + coalesce((y.value - x.value) * (b.day - x.day) / nullif(y.day - x.day, 0), 0)) AS value_c, b.value IS NULL AS filled
+FROM b JOIN r x ON (x.station, x.metric, x.day) = (b.station, b.metric, day0)
+JOIN r y ON (y.station, y.metric, y.day) = (b.station, b.metric, day1)
+"""
+
+
+def weather_gapless_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Temperatures of every station for every day between its first and last reading of a metric.
+
+    Missing days lie on the straight line between the readings around them.
+    Each reading fills the days up to the next one.
+    """
+    weather = read_table(spark, tables, "weather").where(
+        F.col("q_flag").isNull() & F.col("value").isNotNull() & F.col("metric").isin("TMAX", "TMIN", "TAVG")
+    )
+    day = F.when(F.col("obs_date").rlike("^[0-9]{8}$"), F.try_to_timestamp("obs_date", F.lit("yyyyMMdd"))).cast("date")
+    readings = weather.groupBy("station", "metric", day.alias("from")).agg(F.max("value").alias("value")).where(F.col("from").isNotNull())
+    in_order = Window.partitionBy("station", "metric").orderBy("from")  # one row a day at most
+    spans = readings.select("*", F.lead("from").over(in_order).alias("to"), F.lead("value").over(in_order).alias("next"))
+    days = F.sequence("from", F.coalesce(F.date_sub("to", 1), F.col("from")))
+    gone = F.date_diff("day", "from")
+    rise = F.when(gone > 0, (F.col("next") - F.col("value")) * gone / F.date_diff("to", "from")).otherwise(0.0)
+    return spans.withColumn("day", F.explode(days)).select(
+        "station", "metric", "day", ((F.col("value") + rise) / F.lit(10.0)).alias("value_c"), (gone > 0).alias("filled")
+    )

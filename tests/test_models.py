@@ -148,6 +148,25 @@ def test_best_items_equal_brute_force(spark, monkeypatch):
     assert set(spark_rows(R.recommend(model, None, 4))) == want
 
 
+def test_blocks_out_of_reach_are_skipped(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(factors, "BLOCK", 50)
+    opened = []
+    monkeypatch.setattr(factors, "open_blocks", lambda *args, real=factors.open_blocks: opened.append(real(*args)) or opened[-1])
+    # Made-up factors: the items' biases differ more than their factors, as usual.
+    rng = np.random.default_rng(3)
+    taste, traits, liked = rng.normal(0, 0.3, (40, 4)), rng.normal(0, 0.3, (1000, 4)), rng.normal(0, 1, 1000)
+    model = factors.RatingModel(
+        spark.createDataFrame([(u, 0.1 * u, row.tolist()) for u, row in enumerate(taste)], "user int, bias double, factors array<double>"),
+        spark.createDataFrame([(i, float(liked[i]), row.tolist()) for i, row in enumerate(traits)], "item int, bias double, factors array<double>"),
+    )
+    got = {(u, rank): i for u, rank, i, _ in spark_rows(R.recommend(model, None, 5))}
+    scores = taste @ traits.T + liked
+    assert got == {(u, rank): i for u in range(40) for rank, i in enumerate(np.argsort(-scores[u])[:5].tolist(), 1)}
+    assert opened[0].count() < 40 * 19 / 2  # of 19 later blocks for each user
+
+
 @pytest.mark.parametrize("few", [False, True])
 def test_running_sum_matches_brute_force(spark, monkeypatch, few):
     from tallyho.operators import ranking
@@ -169,10 +188,10 @@ def test_running_sum_matches_brute_force(spark, monkeypatch, few):
 def test_the_number_of_ranges_follows_the_rows(spark):
     from pyspark.sql import functions as F
 
-    from tallyho.operators.ranking import _with_ranges
+    from tallyho.operators.ranking import with_ranges
 
     for rows in (0, 1, 90, 9000):
-        found = _with_ranges(spark.range(rows), F.col("id"), 100).groupBy("_range").count().collect()
+        found = with_ranges(spark.range(rows), F.col("id"), 100).groupBy("_range").count().collect()
         assert len(found) == -(-rows // 100) and all(r["count"] < 200 for r in found)
 
 

@@ -32,6 +32,7 @@ CASES = [
     (S.items_bought_together, S.ITEMS_BOUGHT_TOGETHER_SQL, False),
     (W.weather_daily_wide, W.WEATHER_DAILY_WIDE_SQL, False),
     (B.chapter_keywords, B.CHAPTER_KEYWORDS_SQL, False),
+    (W.weather_gapless_daily, W.WEATHER_GAPLESS_DAILY_SQL, False),
 ]
 
 
@@ -119,3 +120,31 @@ def test_station_metric_by_substring(spark, tmp_dir):
            "s_flag string, obs_time string")
     assert spark_rows(W.station_min_temperature(spark, tmp_dir)) == [("S1", -5.0)]
     assert spark_rows(W.station_min_temperature(spark, tmp_dir, contains=True)) == [("S1", -7.0)]
+
+
+def test_missing_days_lie_between_their_readings(spark, tmp_dir):
+    # Made-up readings: a gap of three days over the end of February, a repeated row and a day that does not exist.
+    rows = [("S", day, metric, value, None, flag, "a", None) for day, metric, value, flag in [
+        ("20230227", "TMAX", 10, None), ("20230227", "TMAX", 10, None), ("20230303", "TMAX", 50, None),
+        ("20230230", "TMAX", 900, None), ("20230301", "TMAX", 900, "X"), ("20230301", "TMIN", -5, None),
+    ]]
+    _write(spark, tmp_dir, "weather", rows,
+           "station string, obs_date string, metric string, value int, m_flag string, q_flag string, s_flag string, obs_time string")
+    got = sorted((m, str(d), round(v, 6), f) for _, m, d, v, f in spark_rows(W.weather_gapless_daily(spark, tmp_dir)))
+    assert got == [("TMAX", "2023-02-27", 1.0, False), ("TMAX", "2023-02-28", 2.0, True), ("TMAX", "2023-03-01", 3.0, True),
+                   ("TMAX", "2023-03-02", 4.0, True), ("TMAX", "2023-03-03", 5.0, False), ("TMIN", "2023-03-01", -0.5, False)]
+
+
+def test_segments_are_tight_and_ordered_by_size(spark, sf001):
+    import numpy as np
+
+    features = {r[0]: r[1].toArray() for r in P._segment_features(P.person_profile(spark, sf001)).collect()}
+    segment = dict(spark_rows(P.people_segments(spark, sf001)))
+    assert segment.keys() == features.keys()
+    x, own = np.stack([features[p] for p in segment]), np.array([*segment.values()]) - 1
+    assert np.allclose(x.mean(0), 0, atol=1e-9) and np.allclose(x.std(0), 1)
+    sizes = np.bincount(own, minlength=5)
+    assert (sizes > 0).all() and (np.diff(sizes) <= 0).all()
+    means = np.stack([x[own == s].mean(0) for s in range(5)])
+    nearest = ((x[:, None] - means) ** 2).sum(2).argmin(1)
+    assert (nearest == own).mean() >= 0.97
