@@ -2,10 +2,11 @@
 
 Two words are alike when they share subsequences of letters, also with gaps:
 "idiot", "id-iot" and "iddiiot" have most of theirs in common.  A support
-vector machine over this kernel is trained on words of labelled texts: those
-much more frequent in toxic texts than in clean ones, against ordinary ones.  It
-sees a word through its kernel values with a fixed set of landmark words
-(Nystroem features), and a text by its most suspicious word.
+vector machine over this kernel is trained on labelled texts.  It sees a text by
+its most suspicious word, and a word through its kernel values with a fixed
+set of landmark words (Nystroem features).  Which word that is depends on the
+machine, so fitting and choosing the words take turns; ordinary words keep the
+machine from calling everything toxic.
 
 Words made only of single letters ("i d i o t") are read as one word.  A
 model is one weight for each hashed subsequence, so its size is fixed.
@@ -36,10 +37,12 @@ TABLE_BITS = 20
 SHAPES = [((0, *rest), DECAY ** (rest[-1] - LENGTH + 1)) for rest in combinations(range(1, SPAN), LENGTH - 1)]
 #: Labelled texts of each class that a model is fitted on at most.
 MAX_LABELLED = 6000
-#: Words of toxic and of clean texts that the machine is trained on at most.
-MAX_TOXIC_WORDS, MAX_CLEAN_WORDS, MAX_HARD_WORDS = 3000, 15000, 3000
-#: A toxic word makes a text so many times likelier to be toxic, at least.
-MIN_RATIO = 10
+#: Ordinary words that the machine is trained on besides the texts, about.
+ORDINARY_WORDS = 15000
+#: An ordinary word makes a text less than so many times likelier to be toxic.
+MAX_RATIO = 10
+#: How often the texts' most suspicious words are chosen anew.
+ROUNDS = 3
 LANDMARKS = 300
 #: Words whose scores a worker remembers, and how many it scores at once.
 MAX_WORDS, WORDS_AT_ONCE, TEXTS_AT_ONCE = 200_000, 10_000, 50
@@ -68,7 +71,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     The weights of a word have length 1 when seen as a vector.
     """
-    text = "".join(["\n" + w for w in words])
+    text = "".join(["\n" + w.ljust(LENGTH - 1) for w in words])
     codes = LETTERS[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4") & 0xFFFF]
     word = np.cumsum(codes == 0) - 1
     where, keys, weights = [], [], []
@@ -115,9 +118,8 @@ class _WordMargins(dict):
         super().__init__()
         self.model = model
 
-    def highest(self, texts: list[str]) -> list[float]:
-        """The margin of each text's most suspicious word; the model's offset if it has none."""
-        out = []
+    def _known(self, texts: list[str]) -> Iterator[list[str]]:
+        """The words of each text, once their margins are known."""
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             if len(self) > MAX_WORDS:
                 self.clear()
@@ -126,8 +128,15 @@ class _WordMargins(dict):
             for start in range(0, len(fresh), WORDS_AT_ONCE):
                 some = fresh[start : start + WORDS_AT_ONCE]
                 self.update(zip(some, self.model.margins(some).tolist()))
-            out += [max(map(self.__getitem__, own), default=self.model.offset) for own in words]
-        return out
+            yield from words
+
+    def highest(self, texts: list[str]) -> list[float]:
+        """The margin of each text's most suspicious word; the model's offset if it has none."""
+        return [max(map(self.__getitem__, own), default=self.model.offset) for own in self._known(texts)]
+
+    def most_suspicious(self, texts: list[str]) -> list[str | None]:
+        """Each text's word with the highest margin, the first of several."""
+        return [max(own, key=self.__getitem__, default=None) for own in self._known(texts)]
 
 
 def _kernel(words: list[str], rows: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -159,11 +168,12 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, pe
     return w[:-1], float(w[-1])
 
 
-def train(toxic: list[str], toxic_weight: np.ndarray, clean: list[str], landmarks: int = LANDMARKS) -> ToxicityModel:
-    """Fit a model to words of toxic texts and words of clean ones."""
-    if not toxic or not clean:
+def train(toxic: dict[str, float], clean: dict[str, float], ordinary: list[str], landmarks: int = LANDMARKS) -> ToxicityModel:
+    """Fit a model to the most suspicious words of toxic and of clean texts, with the number of texts each, and ordinary words."""
+    if not toxic or not (clean or ordinary):
         return ToxicityModel(np.zeros(1 << TABLE_BITS), -1.0)
-    chosen = toxic[: landmarks // 2] + clean[: landmarks // 2]
+    positive, negative = (sorted(words, key=lambda word: (-words[word], word)) for words in (toxic, clean))
+    chosen = positive[: landmarks // 2] + (ordinary or negative)[: landmarks // 2]
     where, keys, weights = subsequences(chosen)
     known, row = np.unique(keys, return_inverse=True)
     rows = np.full(1 << TABLE_BITS, -1)
@@ -173,9 +183,12 @@ def train(toxic: list[str], toxic_weight: np.ndarray, clean: list[str], landmark
     values, vectors = np.linalg.eigh(table.T @ table)
     large = values > 1e-6 * max(values.max(), 1e-12)
     root = vectors[:, large] / np.sqrt(values[large])  # inverse square root of the landmarks' kernel
-    x = _kernel(toxic + clean, rows, table) @ root
-    y = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
-    share = np.r_[toxic_weight / toxic_weight.sum(), np.full(len(clean), 1 / len(clean))]
+    x = _kernel(positive + negative + ordinary, rows, table) @ root
+    y = np.r_[np.ones(len(positive)), -np.ones(len(negative) + len(ordinary))]
+    # Toxic texts weigh as much as all else, clean texts as much as ordinary words.
+    parts = [np.array([toxic[word] for word in positive], float)]
+    others = [part for part in (np.array([clean[word] for word in negative], float), np.ones(len(ordinary))) if len(part)]
+    share = np.concatenate([part / part.sum() for part in parts] + [part / part.sum() / len(others) for part in others])
     w, offset = _support_vector_machine(x, y, share * len(y) / 2, penalty=1.0)
     out = np.zeros(1 << TABLE_BITS)
     out[known] = table @ (root @ w)
@@ -208,6 +221,25 @@ def _calibrate(model: ToxicityModel, margin: np.ndarray, toxic: np.ndarray, weig
         model.slope, model.shift = map(float, w)
 
 
+def _suspicious_words(texts: DataFrame, model: ToxicityModel) -> list[dict[str, float]]:
+    """For clean and for toxic ``texts``, their most suspicious words and how many texts have each."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _WordMargins(model)
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"], "word": known.most_suspicious(batch["text"].tolist())})
+
+    words = map_batches(texts.select("toxic", "text"), find, "toxic int, word string").where(F.col("word").isNotNull())
+    rows = words.groupBy("toxic", "word").count().collect()  # no more than labelled texts
+    return [{row["word"]: row["count"] for row in rows if row["toxic"] == kind} for kind in (0, 1)]
+
+
+def _some_rows(rows: DataFrame, key: str, n: int, most: int) -> DataFrame:
+    """About ``most`` of ``n`` rows, or all if they are fewer: those whose key has a small hash."""
+    # Rows are chosen where they are, so no task sends on more than its share.
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int((1 << 40) * min(1.0, most / max(n, 1))))
+
+
 def text_margins(rows: DataFrame, model: ToxicityModel, schema: str) -> DataFrame:
     """``rows`` with the column ``text`` replaced by ``margin``; ``schema`` names the result."""
 
@@ -224,7 +256,7 @@ def fit(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "toxic", max_labelled: int = MAX_LABELLED,
 ) -> ToxicityModel:
-    """Train on at most ``max_labelled`` labelled texts of each class, chosen by a hash of their ids.
+    """Train on about ``max_labelled`` labelled texts of each class, chosen by a hash of their ids.
 
     Probabilities follow the share of toxic texts among all labels, not the
     sample's.  Rows without a label are left out.  Without toxic or without
@@ -232,10 +264,10 @@ def fit(
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     known = known.where(F.col("toxic").isin(0, 1))
-    stands_for = {row["toxic"]: max(row["count"] / max_labelled, 1.0) for row in known.groupBy("toxic").count().collect()}
-    by_hash = [F.xxhash64("id"), F.col("id")]
-    sample = known.where(F.col("toxic") == 1).orderBy(*by_hash).limit(max_labelled).unionByName(
-        known.where(F.col("toxic") == 0).orderBy(*by_hash).limit(max_labelled)
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    stands_for = {kind: max(n / max_labelled, 1.0) for kind, n in sizes.items()}
+    sample = _some_rows(known.where(F.col("toxic") == 1), "id", sizes.get(1, 0), max_labelled).unionByName(
+        _some_rows(known.where(F.col("toxic") == 0), "id", sizes.get(0, 0), max_labelled)
     )
     # The sample has a fixed bound, so sending it to every task is safe.
     texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(
@@ -246,8 +278,8 @@ def fit(
     # families instead of texts keeps words out that only copies of one text have.
     smallest = [F.array_min(F.transform("words", lambda word: F.xxhash64(word, F.lit(seed)))) for seed in (1, 2)]
     texts = texts.withColumn("family", F.xxhash64(*smallest)).persist()
-    words = texts.select("toxic", "family", F.explode("words").alias("word"))
-    counts = words.where((F.length("word") > 2) & (F.length("word") < 40)).groupBy("word").agg(
+    words = texts.select("id", "toxic", "family", F.explode("words").alias("word")).where(F.col("word") != "")
+    counts = words.groupBy("word").agg(
         F.count_distinct(F.when(F.col("toxic") == 1, F.col("family"))).alias("n_toxic"),
         F.sum(1 - F.col("toxic")).alias("n_clean"),
     ).persist()
@@ -261,17 +293,22 @@ def fit(
             F.col("n_clean") > 0, F.col("n_clean") * F.ln(F.col("n_clean") / both / (1 - share))
         ).otherwise(0.0)
         ratio = (F.col("n_toxic") + share) / (F.col("n_clean") + 1 - share) * (1 - share) / share
-        by_chance = float(np.log(10 * max(counts.count(), 1)))
-        telling = counts.where((F.col("n_toxic") > 0) & (ratio >= MIN_RATIO) & (surprise > by_chance))
-        telling = telling.orderBy(F.desc("n_toxic"), "word").limit(MAX_TOXIC_WORDS).toPandas()
-        toxic, weight = telling["word"].tolist(), telling["n_toxic"].to_numpy(float)
-        usual = counts.where((F.col("n_clean") > 0) & (ratio < MIN_RATIO)).select("word")
-        clean = [row.word for row in usual.orderBy(F.xxhash64("word"), "word").limit(MAX_CLEAN_WORDS).collect()]
-        model = train(toxic, weight, clean)
-        # Once more, with the clean words that look most toxic so far.
-        hard = text_margins(usual.select("word", F.col("word").alias("text")), model, "word string, margin double")
-        hard = [row.word for row in hard.orderBy(F.desc("margin"), "word").limit(MAX_HARD_WORDS).collect()]
-        model = train(toxic, weight, hard + clean)
+        ordinary = counts.where((F.col("n_clean") > 0) & (ratio < MAX_RATIO)).select("word")
+        ordinary = _some_rows(ordinary, "word", ordinary.count(), ORDINARY_WORDS).orderBy(F.xxhash64("word"), "word")
+        ordinary = [row.word for row in ordinary.collect()]
+        # To begin with, a toxic text's most suspicious word is the one whose counts are least likely.
+        rated = counts.where((F.col("n_toxic") > 0) & (ratio > 1)).select("word", surprise.alias("surprise"))
+        first = words.where(F.col("toxic") == 1).join(rated, "word").groupBy("id").agg(
+            F.max(F.struct("surprise", "word"))["word"].alias("word")
+        )
+        toxic = {row["word"]: row["count"] for row in first.groupBy("word").count().collect()}
+        model = train(toxic, {}, ordinary)
+        clean: dict[str, float] = {}
+        for _ in range(ROUNDS if toxic else 0):
+            new, toxic = _suspicious_words(texts, model)
+            # What looked toxic in clean texts before still counts, or it would come back.
+            clean = {word: clean.get(word, 0) + new.get(word, 0) for word in clean.keys() | new.keys()}
+            model = train(toxic, clean, ordinary)
         seen = text_margins(texts.select("toxic", "text"), model, "toxic int, margin double").toPandas()
     finally:
         counts.unpersist()
