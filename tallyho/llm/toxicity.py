@@ -6,7 +6,8 @@ vector machine over this kernel is trained on labelled texts.  It sees a text by
 its most suspicious word, and a word through its kernel values with a fixed
 set of landmark words (Nystroem features).  Which word that is depends on the
 machine, so fitting and choosing the words take turns; ordinary words keep the
-machine from calling everything toxic.
+machine from calling everything toxic.  Toxic texts that look clean throughout take no
+part in a turn, as their labels may be wrong.
 
 Words made only of single letters ("i d i o t") are read as one word.  A
 model is one weight for each hashed subsequence, so its size is fixed.
@@ -222,14 +223,16 @@ def _calibrate(model: ToxicityModel, margin: np.ndarray, toxic: np.ndarray, weig
 
 
 def _suspicious_words(texts: DataFrame, model: ToxicityModel) -> list[dict[str, float]]:
-    """For clean and for toxic ``texts``, their most suspicious words and how many texts have each."""
+    """For clean ``texts``, and for toxic ones that look it, their most suspicious words and how many texts have each."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordMargins(model)
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "word": known.most_suspicious(batch["text"].tolist())})
+            found = pd.DataFrame({"toxic": batch["toxic"], "word": known.most_suspicious(batch["text"].tolist())}).dropna()
+            margin = model.margins(found["word"].tolist())
+            yield found[(found["toxic"] == 0) | (margin > 0)]
 
-    words = map_batches(texts.select("toxic", "text"), find, "toxic int, word string").where(F.col("word").isNotNull())
+    words = map_batches(texts.select("toxic", "text"), find, "toxic int, word string")
     rows = words.groupBy("toxic", "word").count().collect()  # no more than labelled texts
     return [{row["word"]: row["count"] for row in rows if row["toxic"] == kind} for kind in (0, 1)]
 
@@ -265,10 +268,10 @@ def fit(
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     known = known.where(F.col("toxic").isin(0, 1))
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    stands_for = {kind: max(n / max_labelled, 1.0) for kind, n in sizes.items()}
     sample = _some_rows(known.where(F.col("toxic") == 1), "id", sizes.get(1, 0), max_labelled).unionByName(
         _some_rows(known.where(F.col("toxic") == 0), "id", sizes.get(0, 0), max_labelled)
     )
+    stands_for = {row["toxic"]: sizes[row["toxic"]] / row["count"] for row in sample.groupBy("toxic").count().collect()}
     # The sample has a fixed bound, so sending it to every task is safe.
     texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(
         F.broadcast(sample), "id"
@@ -296,8 +299,9 @@ def fit(
         ordinary = counts.where((F.col("n_clean") > 0) & (ratio < MAX_RATIO)).select("word")
         ordinary = _some_rows(ordinary, "word", ordinary.count(), ORDINARY_WORDS).orderBy(F.xxhash64("word"), "word")
         ordinary = [row.word for row in ordinary.collect()]
-        # To begin with, a toxic text's most suspicious word is the one whose counts are least likely.
-        rated = counts.where((F.col("n_toxic") > 0) & (ratio > 1)).select("word", surprise.alias("surprise"))
+        # To begin with, a toxic text's most suspicious word is the one whose counts are least likely by chance.
+        by_chance = float(np.log(10 * max(counts.count(), 1)))
+        rated = counts.where((F.col("n_toxic") > 0) & (ratio >= MAX_RATIO) & (surprise > by_chance)).select("word", surprise.alias("surprise"))
         first = words.where(F.col("toxic") == 1).join(rated, "word").groupBy("id").agg(
             F.max(F.struct("surprise", "word"))["word"].alias("word")
         )
@@ -305,7 +309,8 @@ def fit(
         model = train(toxic, {}, ordinary)
         clean: dict[str, float] = {}
         for _ in range(ROUNDS if toxic else 0):
-            new, toxic = _suspicious_words(texts, model)
+            new, found = _suspicious_words(texts, model)
+            toxic = found or toxic
             # What looked toxic in clean texts before still counts, or it would come back.
             clean = {word: clean.get(word, 0) + new.get(word, 0) for word in clean.keys() | new.keys()}
             model = train(toxic, clean, ordinary)
