@@ -7,6 +7,9 @@ consecutive template words.  Windows with the question's own values always count
 Windows with other values count if these are consistent: along one alignment, a
 value of the question that changes always becomes the same value.
 
+A capitalised word at the start of a sentence may be a name or not, so windows with
+such words are looked for in both readings.
+
 Document windows are first held against a bit map of the benchmark's windows.
 The map has a fixed size; whatever passes it is joined exactly.
 """
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.workers import map_batches, text_or_empty
@@ -63,59 +66,81 @@ class _Words(dict):
         return packed
 
 
-def template_windows(text: str, known: dict, window: int = WINDOW) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Hashes of all windows of template words; the words; which of them are placeholders.
+def _hash_windows(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place on."""
+    total = np.zeros(len(at), np.uint64)
+    for i in range(size):
+        total = (total ^ hashes[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return total
+
+
+def template_windows(text: str, known: dict, window: int = WINDOW) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The words of a text, and its windows in both readings of capitals at sentence starts.
 
-    A text with fewer words has one window of all of them.
+    A reading has the places of its windows, their hashes, and which words are
+    placeholders.  The first has all windows; the second takes those capitals for
+    names and has only the windows that differ.  A text with fewer words than a window
+    has one of all of them.
     """
     words = text.split()
     packed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     kind = (packed & np.uint64(31)).astype(np.int64)
     full = np.flatnonzero(kind & EMPTY == 0)
-    # A capital says nothing at the start of a text or sentence.
     starts = np.r_[True, kind[:-1] & ENDS > 0][full] if len(words) else np.empty(0, bool)
     packed, kind = packed[full], kind[full]
     after_number = np.r_[False, kind[:-1] & NUMBER > 0][: len(kind)]
     hashes = packed >> np.uint64(5)
+    titles = kind & TITLE > 0
     slots = np.zeros(len(full), bool)
-    for flag, where in ((NUMBER, True), (UNIT, after_number), (TITLE, ~starts)):
-        at = (kind & flag > 0) & where
+    for flag, at in ((NUMBER, kind & NUMBER > 0), (UNIT, (kind & UNIT > 0) & after_number), (TITLE, titles & ~starts)):
         hashes[at] = PLACEHOLDERS[flag]
         slots |= at
     size = min(window, len(full))
     if size == 0:
-        return np.empty(0, np.uint64), [], slots
-    total = np.zeros(len(full) - size + 1, np.uint64)
-    for i in range(size):
-        total = (total ^ hashes[i : i + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return total, [words[i] for i in full] if slots.any() else [], slots
+        return [], []
+    last = len(full) - size
+    everywhere = np.arange(last + 1)
+    readings = [(everywhere, _hash_windows(hashes, everywhere, size), slots)]
+    unsure = np.flatnonzero(titles & starts)
+    if len(unsure):
+        near = np.zeros(last + 1, bool)
+        for i in range(size):
+            at = unsure - i
+            near[at[(at >= 0) & (at <= last)]] = True
+        hashes[unsure] = PLACEHOLDERS[TITLE]
+        at = np.flatnonzero(near)
+        readings.append((at, _hash_windows(hashes, at, size), slots | (titles & starts)))
+    return [words[i] for i in full] if readings[-1][2].any() else [], readings
 
 
 def _window_rows(sizes: list[int], bit_map: np.ndarray | None):
-    """Rows of ``id, at, hash, size, slots`` for windows of each size; with a map, only of windows that it has."""
+    """Rows of ``id, at, hash, plain, size, slots`` for windows of each size; with a map, only of windows that it has.
+
+    ``plain`` is the hash of the same window in the first reading.
+    """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Words()
         for batch in batches:
-            ids, places, hashes, lengths, slots = [], [], [], [], []
+            ids, lengths, slots, numbers = [], [], [], [np.empty((3, 0), np.int64)]
             for key, text, window in ((k, t, size) for k, t in zip(batch["id"], batch["text"]) for size in sizes):
                 if len(known) > MAX_WORDS:
                     known.clear()
-                found, words, is_slot = template_windows(text, known, window)
-                at = np.arange(len(found))
-                if bit_map is not None:
-                    bit = found % np.uint64(MAP_BITS)
-                    at = np.flatnonzero(bit_map[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
-                ids += [key] * len(at)
-                lengths += [min(window, len(is_slot))] * len(at)
-                places.append(at)
-                hashes.append(found[at].view(np.int64))
-                slots += [[words[i].strip(AROUND) for i in range(a, a + window) if i < len(is_slot) and is_slot[i]]
-                          if words else [] for a in at.tolist()]
+                words, readings = template_windows(text, known, window)
+                for at, hashes, is_slot in readings:
+                    if bit_map is not None:
+                        bit = hashes % np.uint64(MAP_BITS)
+                        hit = np.flatnonzero(bit_map[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+                        at, hashes = at[hit], hashes[hit]
+                    ids += [key] * len(at)
+                    lengths += [min(window, len(is_slot))] * len(at)
+                    numbers.append(np.stack([at, hashes.view(np.int64), readings[0][1][at].view(np.int64)]))
+                    slots += [[words[i].strip(AROUND) for i in range(a, a + window) if i < len(is_slot) and is_slot[i]]
+                              if words else [] for a in at.tolist()]
+            places, found, plain = np.concatenate(numbers, axis=1)
             yield pd.DataFrame({
-                "id": pd.Series(ids, dtype=object), "at": np.concatenate([np.empty(0, np.int64), *places]).astype(np.int32),
-                "hash": np.concatenate([np.empty(0, np.int64), *hashes]),
+                "id": pd.Series(ids, dtype=object), "at": places.astype(np.int32), "hash": found, "plain": plain,
                 "size": np.array(lengths, np.int32), "slots": pd.Series(slots, dtype=object),
             })
 
@@ -134,7 +159,7 @@ def leaked_items(
     the benchmark that repeat an item id count as one item; other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("id"), text_or_empty(item_text_col).alias("text"))
-    schema = "id {}, at int, hash long, size int, slots array<string>"
+    schema = "id {}, at int, hash long, plain long, size int, slots array<string>"
     items = map_batches(items, _window_rows([window], None), schema.format("string")).persist()
     try:
         bit = F.pmod(F.conv(F.hex("hash"), 16, 10).cast("decimal(20,0)"), F.lit(MAP_BITS)).cast("long")
@@ -151,28 +176,37 @@ def leaked_items(
 
     texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     found = map_batches(texts, _window_rows([window, *sorted(short)], bit_map), schema.format("long"))
-    found = found.drop("size").withColumn("slots", F.transform("slots", lambda v: F.lower(v)))
+    found = found.drop("size", "plain").withColumn("slots", F.transform("slots", lambda v: F.lower(v)))
     wanted = items.select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", "size",
+        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", "plain", "size",
         F.transform("slots", lambda v: F.lower(v)).alias("item_slots"),
     )
     matches = found.join(wanted, "hash").select(
-        "id", "item", "hash", (F.col("at") - F.col("item_at")).alias("offset"), (F.size("slots") < F.col("size")).alias("worded"),
+        "id", "item", "plain", (F.col("at") - F.col("item_at")).alias("offset"), (F.size("slots") < F.col("size")).alias("worded"),
+        (F.col("hash") != F.col("plain")).alias("unsure"),
         F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"] != v["slots"]).alias("changes"),
     )
     # One alignment of an item in a document: it has each window of the item
-    # once at most, so its lists are no longer than the item.
+    # twice at most, so its lists are no longer than two items.
     aligned = matches.groupBy("id", "item", "offset").agg(
-        F.collect_set(F.struct("hash", (F.size("changes") > 0).alias("altered"))).alias("windows"),
-        F.array_distinct(F.flatten(F.collect_list("changes"))).alias("changes"), F.max("worded").alias("worded"),
+        F.collect_set(F.struct("plain", (F.size("changes") > 0).alias("altered"), "unsure")).alias("windows"),
+        F.array_distinct(F.flatten(F.collect_list("changes"))).alias("changes"),
+        F.array_distinct(F.flatten(F.collect_list(F.when(~F.col("unsure"), F.col("changes"))))).alias("sure_changes"),
+        F.max("worded").alias("worded"),
     )
-    # Placeholders alone would fit any list of numbers.
-    consistent = F.col("worded") & (F.size("changes") == F.size(F.array_distinct("changes.item_slots")))
-    counted = F.when(consistent, F.col("windows")).otherwise(F.filter("windows", lambda w: ~w["altered"]))
-    covered = aligned.select("id", "item", F.inline(counted)).groupBy("id", "item", "hash").agg(
+
+    def consistent(changes: str) -> Column:
+        # Placeholders alone would fit any list of numbers.
+        return F.col("worded") & (F.size(changes) == F.size(F.array_distinct(f"{changes}.item_slots")))
+
+    # Other words at sentence starts than the item's need not be names: then the plain reading decides.
+    counted = F.when(consistent("changes"), F.col("windows")).when(
+        consistent("sure_changes"), F.filter("windows", lambda w: ~w["altered"] | ~w["unsure"])
+    ).otherwise(F.filter("windows", lambda w: ~w["altered"]))
+    covered = aligned.select("id", "item", F.inline(counted)).groupBy("id", "item", "plain").agg(
         F.min("altered").alias("altered")
-    ).groupBy("id", "item").agg(F.count("hash").alias("n"), F.max("altered").alias("altered"))
-    sizes = wanted.groupBy("item").agg(F.count_distinct("hash").alias("of"))
+    ).groupBy("id", "item").agg(F.count("plain").alias("n"), F.max("altered").alias("altered"))
+    sizes = wanted.groupBy("item").agg(F.count_distinct("plain").alias("of"))
     kind = dict(benchmark.dtypes)[item_col]
     return covered.join(sizes, "item").where(F.col("n") >= min_coverage * F.col("of")).select(
         F.col("id").alias(id_col), F.col("item").cast(kind).alias(item_col),

@@ -70,14 +70,10 @@ def web_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Every page, written to WARC archives and read back, with the capture that holds its payload."""
     archives = work_path(spark, "warc")
     warc.write_captures(read_table(spark, folder, "pages"), archives)
-    captures = warc.read_captures(spark, archives, with_payload=False).select(
-        "capture_id", F.col("metadata.page_id").alias("page_id"), "response"
-    )
-    kept = captures.where(F.col("response.type") == "response").select(
-        F.col("capture_id").alias("kept_id"), F.col("page_id").alias("refers_to")
-    )
-    return captures.join(kept, F.col("response.refers_to") == F.col("kept_id"), "left").select(
-        "page_id", "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"), "refers_to"
+    captures = warc.read_captures(spark, archives, with_payload=False)
+    return captures.select(
+        "metadata.page_id", "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"),
+        F.col("metadata.revisited_page_id").alias("refers_to"),
     )
 
 

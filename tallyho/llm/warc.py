@@ -91,7 +91,9 @@ def write_captures(
                 F.when(revisit, http).otherwise(F.concat(http, F.col("body")))),
         _record({"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", F.col("id")), **common,
                  "WARC-Concurrent-To": response_id, "Content-Type": "application/warc-fields"},
-                F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n"))),
+                F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n"), F.when(
+                    revisit, F.concat(F.lit("revisited-page-id: "), F.col("kept").cast("string"), F.lit("\r\n"))
+                ).otherwise(""))),
     ]
     # The writer's line end closes the last record of a capture.
     rows.select(F.concat_ws("\r\n", *records)).write.option("lineSep", "\r\n").option("compression", "gzip").option(
@@ -123,7 +125,7 @@ def _fields(lines: io.BufferedIOBase) -> dict[str, str]:
 
 RECORD_SCHEMA = (
     "record_id string, type string, url string, concurrent_to string, refers_to string, "
-    "payload_digest string, payload_bytes long, page_id long, payload binary"
+    "payload_digest string, payload_bytes long, page_id long, revisited_page_id long, payload binary"
 )
 
 
@@ -134,7 +136,7 @@ def _parse(with_payload: bool):
             for content in batch["content"]:
                 rows = []
                 for fields, block in read_records(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)))):
-                    kind, digest, size, page, payload = fields["warc-type"], None, None, None, None
+                    kind, digest, size, page, revisited, payload = fields["warc-type"], None, None, None, None, None
                     if kind in ("response", "revisit"):
                         stream = io.BytesIO(block)
                         stream.readline()
@@ -145,9 +147,11 @@ def _parse(with_payload: bool):
                         else:
                             digest, size = b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
                     elif kind == "metadata":
-                        page = _fields(io.BytesIO(block)).get("page-id")
+                        about = _fields(io.BytesIO(block))
+                        page, revisited = about.get("page-id"), about.get("revisited-page-id")
                     rows.append((fields["warc-record-id"], kind, fields.get("warc-target-uri"), fields.get("warc-concurrent-to"),
-                                 fields.get("warc-refers-to"), digest, size, page and int(page), payload if with_payload else None))
+                                 fields.get("warc-refers-to"), digest, size, page and int(page), revisited and int(revisited),
+                                 payload if with_payload else None))
                     if len(rows) == RECORDS_PER_BATCH:
                         yield _frame(rows, columns)
                         rows = []
@@ -158,7 +162,7 @@ def _parse(with_payload: bool):
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=columns, dtype=object)
-    return frame.astype({"payload_bytes": "Int64", "page_id": "Int64"})
+    return frame.astype({"payload_bytes": "Int64", "page_id": "Int64", "revisited_page_id": "Int64"})
 
 
 def read_captures(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
@@ -182,5 +186,5 @@ def read_captures(spark: SparkSession, folder: str, with_payload: bool = True) -
         F.struct("type", "url", "refers_to", "payload_digest", "payload_bytes", "payload").alias("response"),
     )
     return responses.join(beside("request", "url"), "capture_id", "left").join(
-        beside("metadata", "page_id"), "capture_id", "left"
+        beside("metadata", "page_id", "revisited_page_id"), "capture_id", "left"
     ).select("capture_id", "request", "response", "metadata")
