@@ -76,6 +76,19 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Vertices that are sent whole to every task at most; more are shuffled.
+BROADCAST_VERTICES = 100_000
+
+
+def _by_size(vertices: DataFrame, size: int) -> DataFrame:
+    """``vertices`` with the join that suits their number.
+
+    Spark judges edges by the size of the text they were read from, far too
+    low, and would send a large graph through the driver to every task.
+    """
+    return vertices.hint("broadcast" if size <= BROADCAST_VERTICES else "merge")
+
+
 #: A vertex with more edges is a hub, whose edges are dealt to several tasks.
 HUB_EDGES = 100_000
 
@@ -102,14 +115,18 @@ class SearchGraph:
             sliced = edges.join(F.broadcast(hubs), "src", "left").select("src", own_slice.alias("slice"), "dst")
             self.edges = _cut(sliced.repartition("src", "slice"))
 
-    def neighbours(self, frontier: DataFrame) -> DataFrame:
-        """``vertex``, with repeats: where the edges of a frontier's vertices lead."""
+    def neighbours(self, frontier: DataFrame, size: int) -> DataFrame:
+        """``vertex``, with repeats: where the edges of a frontier's ``size`` vertices lead."""
         starts, keys = frontier.select(F.col("vertex").alias("src")), ["src"]
         if self.hubs is not None:
             slices = F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)
             starts = starts.join(F.broadcast(self.hubs), "src", "left").select("src", F.explode(slices).alias("slice"))
             keys = ["src", "slice"]
-        return starts.join(self.edges, keys).select(F.col("dst").alias("vertex"))
+        return _by_size(starts, size).join(self.edges, keys).select(F.col("dst").alias("vertex"))
+
+    def unseen(self, frontier: DataFrame, size: int, seen: DataFrame, visited: int) -> DataFrame:
+        """The distinct neighbours of a frontier that are not among the ``visited`` vertices of ``seen``."""
+        return self.neighbours(frontier, size).distinct().join(_by_size(seen, visited), "vertex", "left_anti")
 
 
 def bfs_levels(
@@ -129,14 +146,15 @@ def bfs_levels(
         return []
     graph = SearchGraph(edges)
     levels = [frontier]
-    seen = frontier
+    seen, visited = frontier, size
     for _ in range(max_depth):
         if found:
             break
-        new = _cut(graph.neighbours(frontier).distinct().join(seen, "vertex", "left_anti"))
+        new = _cut(graph.unseen(frontier, size, seen, visited))
         size, found = _level_stats(new, stop_at)
         if size == 0:
             break
+        visited += size
         levels.append(new)
         seen = seen.unionByName(new)
         frontier = new
@@ -162,27 +180,27 @@ def shortest_route(edges: DataFrame, source: DataFrame, target: DataFrame, max_d
     """
     levels = [[_cut(source.select("vertex"))], [_cut(target.select("vertex"))]]
     sizes = [side[0].count() for side in levels]
-    seen, visited = [side[0] for side in levels], sum(sizes)
+    seen, visited = [side[0] for side in levels], [*sizes]
     if 0 in sizes:
         return None
     if not levels[0][0].join(levels[1][0], "vertex").isEmpty():
-        return Route(0, None, visited)
+        return Route(0, None, sum(visited))
     edges = _cut(edges.select("src", "dst"))
     graphs: list[SearchGraph | None] = [None, None]
     for distance in range(1, max_depth + 1):
         side = int(sizes[1] < sizes[0])
         if graphs[side] is None:
             graphs[side] = SearchGraph(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")) if side else edges)
-        new = _cut(graphs[side].neighbours(levels[side][-1]).distinct().join(seen[side], "vertex", "left_anti"))
+        new = _cut(graphs[side].unseen(levels[side][-1], sizes[side], seen[side], visited[side]))
         sizes[side] = new.count()
         if sizes[side] == 0:
             return None
-        visited += sizes[side]
+        visited[side] += sizes[side]
         levels[side].append(new)
         seen[side] = seen[side].unionByName(new)
-        met = _cut(new.join(levels[1 - side][-1], "vertex"))
+        met = _cut(_by_size(new, sizes[side]).join(levels[1 - side][-1], "vertex"))
         if not met.isEmpty():
-            return Route(distance, _before_target(edges, levels, met), visited)
+            return Route(distance, _before_target(edges, levels, met), sum(visited))
     return None
 
 

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 
+from tallyho.operators import graph as G
 from tallyho.operators.graph import SearchGraph, bfs_levels, connected_components, distances_from_levels, shortest_route
 from tallyho.plans import heroes as H
 
@@ -140,3 +141,25 @@ def test_a_search_from_both_ends_visits_fewer_vertices(spark):
     assert sum(level.count() for level in bfs_levels(edges, ends[0], stop_at=700)) > 1000
     assert shortest_route(edges, ends[0], ends[1], max_depth=8) is None
     assert shortest_route(edges, ends[1], ends[0]) is None and shortest_route(edges, ends[0], ends[2]) is None
+
+
+def _watch_plans(monkeypatch):
+    """Plans of all frames that graph jobs materialise from now on, as they ran."""
+    plans, cut = [], G._cut
+
+    def watched(df):
+        out = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return out
+
+    monkeypatch.setattr(G, "_cut", watched)
+    monkeypatch.setattr(G, "BROADCAST_VERTICES", 0, raising=False)
+    return plans
+
+
+def test_search_sends_no_large_table_to_every_task(spark, tmp_dir, monkeypatch):
+    # Made-up adjacency lines; every table counts as large.
+    _graph(spark, tmp_dir, ["1 2 3", "2 4", "3 4 1", "4 5"])
+    plans = _watch_plans(monkeypatch)
+    assert dict(spark_rows(H.hero_bfs_distances(spark, tmp_dir, source=1))) == {1: 0, 2: 1, 3: 1, 4: 2, 5: 3}
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
