@@ -163,3 +163,11 @@ def test_search_sends_no_large_table_to_every_task(spark, tmp_dir, monkeypatch):
     plans = _watch_plans(monkeypatch)
     assert dict(spark_rows(H.hero_bfs_distances(spark, tmp_dir, source=1))) == {1: 0, 2: 1, 3: 1, 4: 2, 5: 3}
     assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_level_sizes_of_a_large_search(spark, tmp_dir, monkeypatch):
+    # Made-up adjacency lines; every table counts as large.
+    _graph(spark, tmp_dir, ["1 2 3", "2 4 1", "3 4", "4 5 6"])
+    plans = _watch_plans(monkeypatch)
+    assert dict(spark_rows(H.hero_bfs_levels(spark, tmp_dir, source=1))) == {0: 1, 1: 2, 2: 1, 3: 2}
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
