@@ -148,3 +148,11 @@ def test_segments_are_tight_and_ordered_by_size(spark, sf001):
     means = np.stack([x[own == s].mean(0) for s in range(5)])
     nearest = ((x[:, None] - means) ** 2).sum(2).argmin(1)
     assert (nearest == own).mean() >= 0.97
+
+
+def test_similar_people_are_counted_together_before_they_are_grouped(spark):
+    people = spark.range(20_000).selectExpr("id AS person_id", "array(id % 7 / 7D, 1D, (id % 3) * 2D, 0D) AS point")
+    cells = spark_rows(P._cells(people))
+    assert len(cells) <= 21 and sum(n for _, n in cells) == 20_000
+    centres, sizes = P._settled(people, [[0.0, 1.0, 0.1, 0.0], [0.0, 1.0, 1.9, 0.0], [0.0, 1.0, 4.2, 0.0]])
+    assert sizes == [6667, 6667, 6666] and [round(c[2], 9) for c in centres] == [0, 2, 4]
