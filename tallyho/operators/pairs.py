@@ -23,12 +23,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyho.operators.join import measured_bytes
+
 #: Items per slice of one user's cells in the self-join.
 DEFAULT_CHUNK = 256
+#: Stored ratings whose pairs one task works out.
+BYTES_PER_TASK = 2 << 20
+
+
+def tasks_for(stored: DataFrame) -> int:
+    """Tasks among which work on the rows of a stored table is dealt, so that each needs as much memory at any size.
+
+    Spark joins small partitions by what they hold, but pairs take far more room
+    than the rows they come from.
+    """
+    return 1 + measured_bytes(stored) // BYTES_PER_TASK
 
 
 def rating_cells(
-    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating", with_degree: bool = True
+    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating", with_degree: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per (user, item) with ``c``, ``s``, ``q`` and the user's degree ``deg``
     (the degree only with ``with_degree``; the pair self-join needs it to slice).
@@ -36,11 +50,14 @@ def rating_cells(
     Null ratings are ignored.  Cells are aggregated on (user, item) with
     partial aggregation, so even a user holding a large share of all rows is
     spread over tasks by item; the degree window then sees one row per cell,
-    at most catalogue-many per user.
+    at most catalogue-many per user.  With ``tasks`` the rows are dealt to that many
+    before they are aggregated, which bounds what each task holds.
     """
     rows = ratings.where(F.col(rating).isNotNull()).select(
         F.col(user).alias("user"), F.col(item).alias("item"), F.col(rating).cast("long").alias("r")
     )
+    if tasks:
+        rows = rows.repartition(tasks, "user", "item")
     cells = rows.groupBy("user", "item").agg(
         F.count(F.lit(1)).alias("c"), F.sum("r").alias("s"), F.sum(F.col("r") * F.col("r")).alias("q")
     )
@@ -56,8 +73,8 @@ def _slices(deg: Column, chunk: int) -> Column:
     return F.greatest(F.lit(1), F.ceil(deg / F.lit(chunk))).cast("int")
 
 
-def pair_moments(cells: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """``item_a, item_b, sum_xx, sum_yy, sum_xy, n_pairs`` from :func:`rating_cells`."""
+def pair_moments(cells: DataFrame, chunk: int = DEFAULT_CHUNK, tasks: int | None = None) -> DataFrame:
+    """``item_a, item_b, sum_xx, sum_yy, sum_xy, n_pairs`` from :func:`rating_cells`, paired in ``tasks`` tasks."""
     n_slices = _slices(F.col("deg"), chunk)
     left = cells.select(
         "user", F.col("item").alias("item_a"), F.col("c").alias("c_a"), F.col("s").alias("s_a"),
@@ -67,6 +84,8 @@ def pair_moments(cells: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
         "user", F.col("item").alias("item_b"), F.col("c").alias("c_b"), F.col("s").alias("s_b"),
         F.col("q").alias("q_b"), F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice"),
     )
+    if tasks:
+        left = left.repartition(tasks, "user", "slice")
     joined = left.join(right, ["user", "slice"]).where(F.col("item_a") < F.col("item_b"))
     return joined.groupBy("item_a", "item_b").agg(
         F.sum(F.col("q_a") * F.col("c_b")).alias("sum_xx"),
@@ -88,9 +107,9 @@ def cosine(sum_xy: Column, sum_xx: Column, sum_yy: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(ratio)
 
 
-def item_similarity(cells: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def item_similarity(cells: DataFrame, chunk: int = DEFAULT_CHUNK, tasks: int | None = None) -> DataFrame:
     """``item_a, item_b, score, num_pairs`` for every pair with a co-rating."""
-    m = pair_moments(cells, chunk)
+    m = pair_moments(cells, chunk, tasks)
     return m.select(
         "item_a", "item_b",
         cosine(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy")).alias("score"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.numeric import as_money, round_half_up
 from tallyho.operators.aggregate import total_by
-from tallyho.operators.pairs import pair_moments, rating_cells
+from tallyho.operators.pairs import pair_moments, rating_cells, tasks_for
 from tallyho.operators.ranking import top_k
 from tallyho.sources.tables import read_table
 
@@ -129,6 +129,9 @@ def customer_refunds(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+#: Customers at most whose items are looked up instead of paired.
+MAX_LARGEST = 60
+
 ITEMS_BOUGHT_TOGETHER_SQL = """
 WITH b AS (SELECT DISTINCT customer_id, item_id FROM purchases),
 n AS (SELECT item_id, count(*) AS buyers FROM b GROUP BY item_id),
@@ -144,22 +147,41 @@ def items_bought_together(spark: SparkSession, tables: str, min_customers: int =
     """Ordered item pairs that at least ``min_customers`` customers bought, with confidence and lift.
 
     Items with fewer buyers than that are in no such pair and are dropped
-    first; the pair work of a customer with very many items is sliced.
+    first.  The customers with the most items, one fewer than ``min_customers``, cannot
+    make up such a pair alone.  So their items are not paired: the pairs of
+    all others are looked up among them, which spares the pairs that only they have.
     """
     purchases = read_table(spark, tables, "purchases")
     bought = purchases.select("customer_id", "item_id").distinct()
     buyers = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= min_customers)
     everyone = purchases.agg(F.countDistinct("customer_id")).first()[0]
-    baskets = bought.join(buyers, "item_id", "left_semi").withColumn("bought", F.lit(1))
-    pairs = pair_moments(rating_cells(baskets, "customer_id", "item_id", "bought")).where(F.col("n_pairs") >= min_customers)
+    baskets = bought.where(F.col("customer_id").isNotNull()).join(buyers, "item_id", "left_semi")
+    sizes = baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    largest = [row[0] for row in sizes.orderBy(F.desc("n"), "customer_id").limit(max(0, min(min_customers - 1, MAX_LARGEST))).collect()]
+    # One bit for each of them, set where they bought the item.
+    bit = F.coalesce(*[F.when(F.col("customer_id") == customer, F.lit(1 << i).cast("bigint")) for i, customer in enumerate(largest)], F.lit(0).cast("bigint"))
+    owners = baskets.groupBy("item_id").agg(F.bit_or(bit).alias("owners"))
+    others = baskets.where(~F.col("customer_id").isin(largest)).withColumn("bought", F.lit(1))
+    tasks = tasks_for(purchases.select("customer_id", "item_id"))
+    pairs = pair_moments(rating_cells(others, "customer_id", "item_id", "bought"), tasks=tasks)
+    pairs = pairs.where(F.col("n_pairs") >= min_customers - len(largest)).select("item_a", "item_b", "n_pairs")
+    # One row for each item from here on.
+    items = buyers.join(owners, "item_id")
+    for side in ("a", "b"):
+        pairs = pairs.join(items.select(
+            F.col("item_id").alias(f"item_{side}"), F.col("buyers").alias(f"buyers_{side}"), F.col("owners").alias(f"owners_{side}")
+        ), f"item_{side}")
+    customers = F.col("n_pairs") + F.bit_count(F.col("owners_a").bitwiseAND(F.col("owners_b")))
+    pairs = pairs.withColumn("customers", customers).where(F.col("customers") >= min_customers)
     # Both orders of a pair from one pass over the pairs.
-    ordered = pairs.select(F.col("n_pairs").alias("customers"), F.inline(F.array(
-        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("with_item_id")),
-        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("with_item_id")),
-    )))
-    with_buyers = buyers.select(F.col("item_id").alias("with_item_id"), F.col("buyers").alias("with_buyers"))
+    ordered = pairs.select("customers", F.inline(F.array(*[
+        F.struct(
+            F.col(f"item_{x}").alias("item_id"), F.col(f"item_{y}").alias("with_item_id"),
+            F.col(f"buyers_{x}").alias("buyers"), F.col(f"buyers_{y}").alias("with_buyers"),
+        ) for x, y in ("ab", "ba")
+    ])))
     confidence = F.col("customers") / F.col("buyers")
-    return ordered.join(buyers, "item_id").join(with_buyers, "with_item_id").select(
+    return ordered.select(
         "item_id", "with_item_id", "customers", confidence.alias("confidence"),
         (confidence / (F.col("with_buyers") / F.lit(everyone))).alias("lift"),
     )

@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
-from tallyho.operators.pairs import item_similarity, rating_cells, rows_of_users
+from tallyho.operators.pairs import item_similarity, pair_moments, rating_cells, rows_of_users
 from tallyho.plans import similarity as S
 
 
@@ -112,3 +112,25 @@ def test_only_raters_of_the_movie_are_shuffled(spark):
     plan = rating_cells(kept, with_degree=False)._jdf.queryExecution().executedPlan().toString()
     shuffled = plan[plan.index("Exchange hashpartitioning(user") :]
     assert "BroadcastHashJoin" in shuffled and "getbit" in shuffled.lower()
+
+
+def test_largest_baskets_are_looked_up_and_not_paired(spark, tmp_dir, monkeypatch):
+    import collections
+    import itertools
+    import random
+
+    from tallyho.plans import spend
+
+    rnd = random.Random(5)
+    # Made-up purchases: two customers buy everything, others a few things.
+    baskets = {1: set(range(40)), 2: set(range(40))} | {c: set(rnd.sample(range(40), 6)) for c in range(3, 60)}
+    spark.createDataFrame(
+        [(c, i, 1.0) for c, items in baskets.items() for i in items], "customer_id bigint, item_id bigint, amount double"
+    ).write.parquet(f"{tmp_dir}/purchases.parquet")
+    paired = []
+    monkeypatch.setattr(spend, "pair_moments", lambda cells, **how: paired.append(cells) or pair_moments(cells, **how))
+    for least in (1, 3, 4):
+        found = {(r[0], r[1]): r[2] for r in spend.items_bought_together(spark, tmp_dir, least).collect()}
+        wanted = collections.Counter(p for items in baskets.values() for p in itertools.permutations(items, 2))
+        assert found == {pair: n for pair, n in wanted.items() if n >= least}
+    assert paired[-1].where("user IN (1, 2)").isEmpty()
