@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -312,6 +313,9 @@ def pagerank(
     weighted = _cut(
         edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
     )
+    # Kept where the joins below need them, so that a round moves ranks and no edges.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = weighted.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     flagged = vertices.select("vertex").join(
         out_deg.select(F.col("src").alias("vertex"), F.lit(False).alias("has_out")), "vertex", "left"
     ).select("vertex", F.col("has_out").isNull().alias("dangling"))
@@ -340,6 +344,7 @@ def pagerank(
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] is None or stats["change"] < tol:
             break
+    weighted.unpersist()
     return ranks.select("vertex", "rank")
 
 

@@ -171,3 +171,14 @@ def test_level_sizes_of_a_large_search(spark, tmp_dir, monkeypatch):
     plans = _watch_plans(monkeypatch)
     assert dict(spark_rows(H.hero_bfs_levels(spark, tmp_dir, source=1))) == {0: 1, 1: 2, 2: 1, 3: 2}
     assert not any("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_pagerank_keeps_edges_in_place(spark, monkeypatch):
+    from tallyho.operators import graph
+
+    cut, plans = graph._cut, []
+    monkeypatch.setattr(graph, "_cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src bigint, dst bigint")
+    ranks = {r[0]: r[1] for r in graph.pagerank(spark.range(1, 4).toDF("vertex"), edges).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-6 and ranks[2] > ranks[1]
+    assert "InMemoryTableScan" in plans[-1]
