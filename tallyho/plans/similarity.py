@@ -17,6 +17,7 @@ from tallyho.operators.pairs import (
     rating_cells,
     rows_of_users,
     similarity_to,
+    tasks_for,
     with_user_degree,
 )
 from tallyho.operators.ranking import top_k, top_k_per_group
@@ -36,12 +37,18 @@ PAIR_SCHEMA = T.StructType([
 
 def _cells(spark: SparkSession, tables: str, with_degree: bool = True) -> DataFrame:
     ratings = read_table(spark, tables, "ratings").select("user_id", "movie_id", "rating")
-    return rating_cells(ratings, with_degree=with_degree)
+    return rating_cells(ratings, with_degree=with_degree, tasks=tasks_for(ratings))
+
+
+def _tasks(spark: SparkSession, tables: str) -> int:
+    return tasks_for(read_table(spark, tables, "ratings").select("user_id", "movie_id", "rating"))
 
 
 def similarity_pairs(ratings: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``movie_a, movie_b, score, num_pairs`` from a ratings DataFrame."""
-    sims = item_similarity(rating_cells(ratings.select("user_id", "movie_id", "rating")), chunk)
+    rows = ratings.select("user_id", "movie_id", "rating")
+    tasks = tasks_for(rows)
+    sims = item_similarity(rating_cells(rows, tasks=tasks), chunk, tasks)
     return sims.select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"), "score", "num_pairs")
 
 
@@ -144,7 +151,7 @@ def movie_neighbours(
     all_cells = _cells(spark, tables, with_degree=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cells = cells_with_possible_support(all_cells, min_pairs)
-        sims = item_similarity(with_user_degree(cells))
+        sims = item_similarity(with_user_degree(cells), tasks=_tasks(spark, tables))
         pairs = sims.select(
             F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"), "score", "num_pairs"
         )

@@ -134,3 +134,14 @@ def test_largest_baskets_are_looked_up_and_not_paired(spark, tmp_dir, monkeypatc
         wanted = collections.Counter(p for items in baskets.values() for p in itertools.permutations(items, 2))
         assert found == {pair: n for pair, n in wanted.items() if n >= least}
     assert paired[-1].where("user IN (1, 2)").isEmpty()
+
+
+def test_pairs_are_dealt_to_as_many_tasks_as_the_ratings_need(spark, sf001, monkeypatch):
+    from tallyho.operators import pairs
+
+    monkeypatch.setattr(pairs, "BYTES_PER_TASK", 20_000)
+    stored = spark.read.parquet(f"{sf001}/ratings.parquet").select("user_id", "movie_id", "rating")
+    tasks = pairs.tasks_for(stored)
+    assert tasks > 8
+    plan = pairs.pair_moments(pairs.rating_cells(stored, tasks=tasks), tasks=tasks)._jdf.queryExecution().executedPlan().toString()
+    assert f", {tasks})" in plan and "REPARTITION_BY_NUM" in plan
