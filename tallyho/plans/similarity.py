@@ -66,7 +66,7 @@ GROUP BY a.movie_id, b.movie_id
 
 def movie_pair_moments(spark: SparkSession, tables: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Sums of rating products and co-rating counts per movie pair."""
-    m = pair_moments(_cells(spark, tables), chunk)
+    m = pair_moments(_cells(spark, tables), chunk, _tasks(spark, tables))
     return m.select(
         F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"), "sum_xx", "sum_yy", "sum_xy", "n_pairs"
     )
