@@ -289,7 +289,7 @@ def movie_pairs_named(spark: SparkSession, tables: str, min_score: float = 0.90,
     Movies that cannot reach ``min_pairs`` with any other are dropped before pairing.
     """
     cells = with_user_degree(cells_with_possible_support(_cells(spark, tables, with_degree=False), min_pairs))
-    pairs = item_similarity(cells).where((F.col("score") >= min_score) & (F.col("num_pairs") >= min_pairs))
+    pairs = item_similarity(cells, tasks=_tasks(spark, tables)).where((F.col("score") >= min_score) & (F.col("num_pairs") >= min_pairs))
     named = attach_pair_names(
         pairs.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b"}),
         read_table(spark, tables, "movies"), "movie_a", "movie_b", "movie_id", "title",
