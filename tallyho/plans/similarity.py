@@ -126,11 +126,11 @@ def neighbour_table(pairs: DataFrame, min_pairs: int = 50, k: int = 10) -> DataF
     (movie, neighbour).
     """
     strong = pairs.where(F.col("num_pairs") >= F.lit(min_pairs))
-    both = strong.select(
-        F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour_id"), "score", "num_pairs"
-    ).unionByName(
-        strong.select(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbour_id"), "score", "num_pairs")
-    )
+    # Both directions from one pass: a union would work out all pairs twice.
+    both = strong.select("score", "num_pairs", F.inline(F.array(
+        F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour_id")),
+        F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbour_id")),
+    )))
     ranked = top_k_per_group(
         both, ["movie_id"], [F.desc("score"), F.desc("num_pairs"), F.asc("neighbour_id")], k
     )

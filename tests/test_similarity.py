@@ -145,3 +145,10 @@ def test_pairs_are_dealt_to_as_many_tasks_as_the_ratings_need(spark, sf001, monk
     assert tasks > 8
     plan = pairs.pair_moments(pairs.rating_cells(stored, tasks=tasks), tasks=tasks)._jdf.queryExecution().executedPlan().toString()
     assert f", {tasks})" in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_neighbours_work_out_each_pair_once(spark):
+    pairs = spark.createDataFrame([(1, 2, 0.9, 60), (1, 3, 0.8, 50), (2, 3, 1.0, 49)], "movie_a bigint, movie_b bigint, score double, num_pairs bigint")
+    table = S.neighbour_table(pairs)
+    assert sorted(map(tuple, table.select("movie_id", "rank", "neighbour_id").collect())) == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (3, 1, 1)]
+    assert "Union" not in table._jdf.queryExecution().optimizedPlan().toString()
