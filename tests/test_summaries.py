@@ -156,3 +156,12 @@ def test_similar_people_are_counted_together_before_they_are_grouped(spark):
     assert len(cells) <= 21 and sum(n for _, n in cells) == 20_000
     centres, sizes = P._settled(people, [[0.0, 1.0, 0.1, 0.0], [0.0, 1.0, 1.9, 0.0], [0.0, 1.0, 4.2, 0.0]])
     assert sizes == [6667, 6667, 6666] and [round(c[2], 9) for c in centres] == [0, 2, 4]
+
+
+def test_rated_movies_are_counted_in_as_many_tasks_as_the_ratings_need(spark, sf001, monkeypatch):
+    from tallyho.operators import pairs
+
+    monkeypatch.setattr(pairs, "BYTES_PER_TASK", 20_000)
+    tasks = pairs.tasks_for(spark.read.parquet(f"{sf001}/ratings.parquet"))
+    plan = P.person_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan
