@@ -152,3 +152,11 @@ def test_neighbours_work_out_each_pair_once(spark):
     table = S.neighbour_table(pairs)
     assert sorted(map(tuple, table.select("movie_id", "rank", "neighbour_id").collect())) == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (3, 1, 1)]
     assert "Union" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_exported_pairs_are_dealt_like_all_pairs(spark, sf001, monkeypatch):
+    from tallyho.operators import pairs
+
+    monkeypatch.setattr(pairs, "BYTES_PER_TASK", 20_000)
+    plan = S.similarity_pairs(spark.read.parquet(f"{sf001}/ratings.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
