@@ -24,11 +24,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.llm.workers import map_batches, text_or_empty
+from tallyho.llm.workers import map_arrow, map_batches, text_or_empty, text_slices
 
 #: Splits a text into the pieces that are encoded one by one: English
 #: contractions, letters, digits and other characters with at most one
@@ -42,6 +43,8 @@ MAX_PIECE_CHARS = 64
 BYTES = [bytes((i,)) for i in range(256)]
 #: Above every rank.
 NEVER = 1 << 60
+#: Text whose ids a worker holds at once.
+SLICE_BYTES = 1 << 20
 #: Tokens decoded at once.
 DECODE_TOKENS = 65_536
 
@@ -281,13 +284,15 @@ def encode_documents(
     with open(ranks_file or ranks_path(), "rb") as file:
         ranks = file.read()  # bounded by the vocabulary
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(ranks, pattern)
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "ids": [own.encode(t).view("<i4") for t in batch["text"]]})
+        for some in text_slices(batches, "text", SLICE_BYTES):
+            ids = [own.encode(text).view("<i4") for text in some["text"].to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([some["id"], pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["id", "ids"])
 
-    rows = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    return map_batches(rows, encode, "id long, ids array<int>").withColumnRenamed("id", id_col)
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
+    return map_arrow(rows, encode, "id long, ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode_documents(

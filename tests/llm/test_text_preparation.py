@@ -294,3 +294,14 @@ def test_silent_participants_see_every_part(spark):
     assert sorted((r.part, r.participant) for r in got) == [(p, who) for p in range(3) for who in ("Ann", "Bo")]
     assert all(r.text.startswith("<|im_start|>system\nBe kind.") and r.text.count("Be kind.") == 1 for r in got)
     assert all(r.text[s.start : s.end] in ("Hi", "Hello", "Still there?") for r in got for s in r.spans)
+
+
+def test_token_ids_are_handed_on_in_small_batches(spark):
+    from tallyho.llm import bpe
+
+    texts = ["", None, "two words", "é " * 1000, " "]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoded = bpe.encode_documents(documents)
+    assert "MapInArrow" in encoded._jdf.queryExecution().optimizedPlan().toString()
+    decoded = dict(map(tuple, bpe.decode_documents(encoded).collect()))
+    assert decoded == {i: text or "" for i, text in enumerate(texts)}
