@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -49,8 +50,8 @@ NOTICES = {
 }
 ORDINARY = "ordinary"
 FEATURES = 1 << 12
-#: Ordinary paragraphs that a model is trained and calibrated on at most.
-MAX_ORDINARY = 4000
+#: Paragraphs that one task trains on, on average.
+PARAGRAPHS_PER_TASK = 50_000
 #: Variants of each notice, with a few words missing, in the training rows.
 VARIANTS = 12
 #: Share of ordinary paragraphs that may pass the probability threshold.
@@ -104,6 +105,11 @@ def paragraphs_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame
     return rows.where(F.col("paragraph").rlike(r"[\p{L}\p{N}]"))
 
 
+def _marked(documents: DataFrame, text_col: str) -> DataFrame:
+    """The documents that may hold a notice; one look at a whole text is cheaper than one at each line."""
+    return documents.where(F.lower(text_or_empty(text_col)).rlike(MARKERS))
+
+
 def _blocks(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, first, lines``: runs of lines with letters or digits, and the number of the first, where a notice may be.
 
@@ -113,7 +119,7 @@ def _blocks(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # A blank line is replaced by a mark and the number of the next line, then the text is split at the marks.
     numbered = F.transform(lines, lambda line, i: F.when(line.rlike(r"[\p{L}\p{N}]"), line).otherwise(F.concat(F.lit("\0"), (i + 1).cast("string"))))
     marked = F.concat(F.lit("0\n"), F.array_join(numbered, "\n"))
-    blocks = documents.select(F.col(id_col).alias("id"), F.explode(F.split(marked, "\0")).alias("block"))
+    blocks = _marked(documents, text_col).select(F.col(id_col).alias("id"), F.explode(F.split(marked, "\0")).alias("block"))
     own = F.split(F.col("block"), r"\n")
     return blocks.where(F.lower("block").rlike(MARKERS)).select(
         "id", F.element_at(own, 1).cast("int").alias("first"), F.filter(F.slice(own, 2, 1 << 30), lambda line: line != "").alias("lines")
@@ -121,26 +127,35 @@ def _blocks(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def fit(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenseModel:
-    """Train on variants of the notices and a bounded sample of the documents' own paragraphs.
+    """Train on variants of the notices and on the documents' own paragraphs.
 
-    Paragraphs with a notice's wording are kept out of the ordinary ones.
+    The classifier is only asked about paragraphs with one of the ``MARKERS``, so
+    all of those that lack a notice's wording stand for the ordinary ones: one half
+    trains the model, the other sets its threshold.  However many there are, they
+    weigh no more than the notices together.
     """
     spark = documents.sparkSession
     families = [ORDINARY, *NOTICES]
     notices = spark.createDataFrame([(families.index(k), n) for k, own in NOTICES.items() for n in own], "label int, notice string")
     variant = F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1)))
     kept = F.filter(F.split("notice", " "), lambda w, i: (F.col("variant") == 0) | (F.pmod(F.xxhash64(w, i, F.col("variant")), F.lit(8)) > 0))
-    training = notices.withColumn("variant", variant).select("label", F.array_join(kept, " ").alias("paragraph"))
+    training = notices.withColumn("variant", variant).select("label", F.array_join(kept, " ").alias("paragraph"), F.lit(1.0).alias("weight"))
     wording = r"(?i)licen[sc]|copyright|rights reserved|public domain|permission|redistribution"
-    sample = paragraphs_of(documents, id_col, text_col).where(~F.col("paragraph").rlike(wording)).select("paragraph")
-    sample = sample.orderBy(F.xxhash64("paragraph"), "paragraph").limit(MAX_ORDINARY).persist()
+    ordinary = paragraphs_of(_marked(documents, text_col), id_col, text_col).where(F.lower("paragraph").rlike(MARKERS) & ~F.col("paragraph").rlike(wording))
     half = F.pmod(F.xxhash64("paragraph", F.lit(1)), F.lit(2))
-    rows = training.unionByName(sample.where(half == 0).select(F.lit(0).alias("label"), "paragraph"))
-    regression = LogisticRegression(regParam=0.0005, elasticNetParam=0.9, maxIter=60, family="multinomial")
-    model = LicenseModel(regression.fit(_features(rows).select("label", "features").coalesce(1).persist()), families)
-    chance = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
-    alarms = model.regression.transform(_features(sample.where(half == 1))).agg(F.percentile(chance, 1 - FALSE_ALARMS)).first()[0]
-    sample.unpersist()
+    ordinary = ordinary.select("paragraph", (half == 0).alias("trains")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = ordinary.where("trains").count()
+        weight = min(1.0, VARIANTS * sum(map(len, NOTICES.values())) / max(n, 1))
+        rows = training.unionByName(ordinary.where("trains").select(F.lit(0).alias("label"), "paragraph", F.lit(weight).alias("weight")))
+        regression = LogisticRegression(regParam=0.0005, elasticNetParam=0.9, maxIter=60, family="multinomial", weightCol="weight")
+        rows = _features(rows).select("label", "features", "weight").coalesce(1 + n // PARAGRAPHS_PER_TASK)
+        model = LicenseModel(regression.fit(rows), families)
+        chance = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
+        # Four digits keep the list of distinct values short.
+        alarms = model.regression.transform(_features(ordinary.where("not trains"))).agg(F.percentile(F.round(chance, 4), 1 - FALSE_ALARMS)).first()[0]
+    finally:
+        ordinary.unpersist()
     model.threshold = min(max(alarms or 0.0, 0.3), 0.9)
     return model
 

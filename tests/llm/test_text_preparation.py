@@ -251,6 +251,17 @@ def test_license_notices(spark, documents):
     assert licenses.license_notices(documents, model).count() == len(TEXTS)
 
 
+def test_every_ordinary_paragraph_that_may_be_asked_about_trains_the_license_model(spark):
+    """Half of them train, the others set the threshold; words that no notice has are never asked about."""
+    text = F.concat(F.lit("Stone "), F.col("id"), F.lit(" lies under the general store.\nA tree."))
+    texts = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    texts = texts.union(spark.createDataFrame([(-1, "Released under the MIT License.")], texts.schema))
+    model = licenses.fit(texts)
+    assert 4500 < model.regression.summary.predictions.where("label = 0").count() < 5500
+    got = licenses.license_notices(texts, model).where(F.size("families") > 0).collect()
+    assert [(r.doc_id, r.families) for r in got] == [(-1, ["MIT"])]
+
+
 def test_license_headers_over_several_lines(spark):
     gpl = """/*
  * This program is free software: you can redistribute it and/or modify
