@@ -30,7 +30,7 @@ from tallyho.llm.workers import map_batches, text_or_empty
 WINDOW = 5
 #: Share of a question's windows that a document must have.
 MIN_COVERAGE = 0.8
-#: Bits of the map that benchmark windows are entered in.
+#: Bits of the map that benchmark windows are entered in, a power of two.
 MAP_BITS = 1 << 26
 #: Words whose template form a worker remembers.
 MAX_WORDS = 500_000
@@ -52,25 +52,34 @@ class _Words(dict):
     """Hash and kind of each word met so far, packed in one number."""
 
     def __missing__(self, word: str) -> int:
-        bare = word.strip(AROUND)
-        flags = ENDS if word[-1] in ".!?:" or word.rstrip("\"')»”")[-1:] in (".", "!", "?") else 0
+        flags = 0
+        if word.isalpha():  # most words: nothing around them and no digits
+            bare, digits = word, False
+        else:
+            bare = word.strip(AROUND)
+            digits = not bare.isalpha() and any(map(str.isdigit, bare))
+            if word[-1] in ".!?:" or word.rstrip("\"')»”")[-1:] in (".", "!", "?"):
+                flags = ENDS
+        lower = bare.lower()
         if not bare:
             flags |= EMPTY
-        elif any(c.isdigit() for c in bare):
+        elif digits:
             flags |= NUMBER
-        elif bare.lower() in UNITS:
+        elif lower in UNITS:
             flags |= UNIT
         elif bare[0].isupper() and bare[1:].islower():
             flags |= TITLE
-        packed = self[word] = xxhash.xxh64_intdigest(bare.lower().encode("utf-8", "surrogatepass")) & ~31 | flags
+        packed = self[word] = xxhash.xxh64_intdigest(lower.encode("utf-8", "surrogatepass")) & ~31 | flags
         return packed
 
 
-def _hash_windows(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` words from each place on."""
-    total = np.zeros(len(at), np.uint64)
+def _hash_windows(hashes: np.ndarray, size: int, at: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the ``size`` words from each place on, or only from the places ``at``."""
+    last = len(hashes) - size
+    total = np.zeros(last + 1 if at is None else len(at), np.uint64)
     for i in range(size):
-        total = (total ^ hashes[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= hashes[i : last + i + 1] if at is None else hashes[at + i]
+        total *= np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total
 
@@ -87,9 +96,13 @@ def template_windows(text: str, known: dict, window: int = WINDOW) -> tuple[list
     packed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     kind = (packed & np.uint64(31)).astype(np.int64)
     full = np.flatnonzero(kind & EMPTY == 0)
-    starts = np.r_[True, kind[:-1] & ENDS > 0][full] if len(words) else np.empty(0, bool)
-    packed, kind = packed[full], kind[full]
-    after_number = np.r_[False, kind[:-1] & NUMBER > 0][: len(kind)]
+    starts = np.ones(len(words), bool)
+    starts[1:] = kind[:-1] & ENDS > 0
+    if len(full) < len(words):
+        words = [words[i] for i in full.tolist()]
+        packed, kind, starts = packed[full], kind[full], starts[full]
+    after_number = np.zeros(len(full), bool)
+    after_number[1:] = kind[:-1] & NUMBER > 0
     hashes = packed >> np.uint64(5)
     titles = kind & TITLE > 0
     slots = np.zeros(len(full), bool)
@@ -101,7 +114,7 @@ def template_windows(text: str, known: dict, window: int = WINDOW) -> tuple[list
         return [], []
     last = len(full) - size
     everywhere = np.arange(last + 1)
-    readings = [(everywhere, _hash_windows(hashes, everywhere, size), slots)]
+    readings = [(everywhere, _hash_windows(hashes, size), slots)]
     unsure = np.flatnonzero(titles & starts)
     if len(unsure):
         near = np.zeros(last + 1, bool)
@@ -110,8 +123,8 @@ def template_windows(text: str, known: dict, window: int = WINDOW) -> tuple[list
             near[at[(at >= 0) & (at <= last)]] = True
         hashes[unsure] = PLACEHOLDERS[TITLE]
         at = np.flatnonzero(near)
-        readings.append((at, _hash_windows(hashes, at, size), slots | (titles & starts)))
-    return [words[i] for i in full] if readings[-1][2].any() else [], readings
+        readings.append((at, _hash_windows(hashes, size, at), slots | (titles & starts)))
+    return words if readings[-1][2].any() else [], readings
 
 
 def _window_rows(sizes: list[int], bit_map: np.ndarray | None):
@@ -130,7 +143,7 @@ def _window_rows(sizes: list[int], bit_map: np.ndarray | None):
                 words, readings = template_windows(text, known, window)
                 for at, hashes, is_slot in readings:
                     if bit_map is not None:
-                        bit = hashes % np.uint64(MAP_BITS)
+                        bit = hashes & np.uint64(MAP_BITS - 1)
                         hit = np.flatnonzero(bit_map[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
                         at, hashes = at[hit], hashes[hit]
                     ids += [key] * len(at)
