@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators.join import attach_names
+from tallyho.operators.join import BROADCAST_BYTES, attach_names, measured_bytes
+from tallyho.operators.pairs import tasks_for
 from tallyho.operators.ranking import top_k_per_group
 from tallyho.plans.logs import utc_day
 from tallyho.plans.similarity import MOVIE_NEIGHBOURS_SQL, movie_neighbours
@@ -62,26 +63,39 @@ SELECT user_id, rank, movie_id, title, score FROM r LEFT JOIN movies USING (movi
 """
 
 
-def suggestions(ratings: DataFrame, neighbours: DataFrame, neutral: float = 3.0, k: int = 10) -> DataFrame:
+def suggestions(ratings: DataFrame, neighbours: DataFrame, neutral: float = 3.0, k: int = 10, tasks: int | None = None) -> DataFrame:
     """``user_id, rank, movie_id, score``: movies a user has no row for, scored by the ratings of their neighbours.
 
     A user's latest rating of a movie counts, above ``neutral`` for its
-    neighbours and below it against them.
+    neighbours and below it against them.  Users are dealt to ``tasks`` tasks, or as
+    many as Spark usually takes.
     """
-    latest = ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "rating"))["rating"].alias("rating")
+    # One shuffle by user serves all steps: each later grouping lies within a user's rows.
+    rows = ratings.select("user_id", "movie_id", "rating", "rated_at")
+    rows = rows.repartition(tasks, "user_id") if tasks else rows.repartition("user_id")
+    latest = rows.groupBy("user_id", "movie_id").agg(
+        F.max(F.when(F.col("rating").isNotNull(), F.struct("rated_at", "rating")))["rating"].alias("rating")
     )
-    opinions = latest.where(F.col("rating") != neutral).select("user_id", "movie_id", (F.col("rating") - neutral).alias("opinion"))
-    scores = opinions.join(neighbours.select("movie_id", "neighbour_id", "score"), "movie_id").groupBy(
-        "user_id", F.col("neighbour_id").alias("movie_id")
-    ).agg(F.round(F.sum(F.col("score") * F.col("opinion")), 6).alias("score"))
-    seen = ratings.select("user_id", "movie_id").distinct()
-    unseen = scores.where(F.col("score") > 0).join(seen, ["user_id", "movie_id"], "left_anti")
+    # A list's first entry stands for the movie itself, so that no join has to look up what was seen.
+    itself = F.array(F.struct(F.lit(None).cast("long").alias("neighbour_id"), F.lit(None).cast("double").alias("score")))
+    lists = neighbours.groupBy(F.col("movie_id").alias("of")).agg(
+        F.concat(itself, F.collect_list(F.struct("neighbour_id", "score"))).alias("near")
+    )
+    lists = F.broadcast(lists) if measured_bytes(neighbours) <= BROADCAST_BYTES else lists
+    near = latest.join(lists, F.col("movie_id") == F.col("of"), "left").select(
+        "user_id", "movie_id", (F.col("rating") - neutral).alias("opinion"), F.inline(F.coalesce("near", itself))
+    )
+    seen = F.col("neighbour_id").isNull() & F.col("user_id").isNotNull()
+    scores = near.groupBy("user_id", F.coalesce("neighbour_id", "movie_id").alias("movie_id")).agg(
+        F.round(F.sum(F.col("score") * F.col("opinion")), 6).alias("score"), F.max(seen).alias("seen")
+    )
+    unseen = scores.where((F.col("score") > 0) & ~F.col("seen"))
     return top_k_per_group(unseen, ["user_id"], [F.desc("score"), F.asc("movie_id")], k).select("user_id", "rank", "movie_id", "score")
 
 
 def unseen_movie_suggestions(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Up to ``k`` movies for every user that they have not rated, because they resemble what the user liked."""
-    found = suggestions(read_table(spark, tables, "ratings"), movie_neighbours(spark, tables), k=k)
+    ratings = read_table(spark, tables, "ratings")
+    found = suggestions(ratings, movie_neighbours(spark, tables), k=k, tasks=tasks_for(ratings))
     named = attach_names(found, read_table(spark, tables, "movies"), "movie_id", "movie_id", "title")
     return named.select("user_id", "rank", "movie_id", "title", "score")

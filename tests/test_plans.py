@@ -5,6 +5,7 @@ import random
 
 import pytest
 from compare import spark_rows
+from pyspark.sql import functions as F
 
 from tallyho.operators.pairs import pair_moments, rating_cells
 from tallyho.plans import books, heroes, logs, movies, similarity, weather
@@ -87,3 +88,17 @@ def test_hourly_stream_parses_each_line_once(spark, tmp_dir):
     physical = plan[plan.index("== Physical Plan =="):]
     filters = [line for line in physical.splitlines() if "Filter" in line]
     assert filters and all("regexp_extract" not in line for line in filters)
+
+
+def test_suggestions_deal_ratings_to_users_once(spark):
+    """No join looks up what was seen; a movie rated twice or without a rating is never suggested."""
+    from tallyho.plans.raters import suggestions
+
+    rated = [(1, 10, 5), (1, 10, 1), (1, 20, None), (2, 10, 5), (2, 40, 3)]
+    ratings = spark.createDataFrame(rated, "user_id long, movie_id long, rating int").withColumn("rated_at", F.timestamp_seconds(F.col("rating")))
+    near = spark.createDataFrame([(10, 20, 0.5), (10, 30, 0.5), (40, 50, 1.0)], "movie_id long, neighbour_id long, score double")
+    found = suggestions(ratings, near)
+    assert "LeftAnti" not in _plan(found)
+    assert [tuple(r) for r in found.orderBy("user_id", "rank").collect()] == [
+        (1, 1, 30, 1.0), (2, 1, 20, 1.0), (2, 2, 30, 1.0)
+    ]
