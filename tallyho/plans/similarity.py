@@ -22,7 +22,7 @@ from tallyho.operators.pairs import (
 )
 from tallyho.operators.ranking import top_k, top_k_per_group
 from tallyho.plans.movies import movie_counts
-from tallyho.session import work_path
+from tallyho.session import at_least_partitions, work_path
 from tallyho.sources.tables import read_table
 from tallyho.sources.text import write_delimited
 
@@ -269,7 +269,8 @@ def movie_similarity_export(
 ) -> DataFrame:
     """Save every pair similarity as delimited text and return the rows read back."""
     out = folder or work_path(spark, "movie-pairs-text")
-    export_pairs(similarity_pairs(read_table(spark, tables, "ratings")), out, sep)
+    with at_least_partitions(spark, _tasks(spark, tables)):  # pairs outgrow any fixed number of tasks
+        export_pairs(similarity_pairs(read_table(spark, tables, "ratings")), out, sep)
     return read_exported_pairs(spark, out, sep)
 
 

@@ -160,3 +160,25 @@ def test_exported_pairs_are_dealt_like_all_pairs(spark, sf001, monkeypatch):
     monkeypatch.setattr(pairs, "BYTES_PER_TASK", 20_000)
     plan = S.similarity_pairs(spark.read.parquet(f"{sf001}/ratings.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_shuffles_get_more_tasks_only_while_they_are_asked_for(spark):
+    from tallyho.session import at_least_partitions
+
+    name = "spark.sql.shuffle.partitions"
+    usual = int(spark.conf.get(name))
+    with pytest.raises(ValueError), at_least_partitions(spark, usual + 5):
+        assert int(spark.conf.get(name)) == usual + 5
+        with at_least_partitions(spark, 1):
+            assert int(spark.conf.get(name)) == usual + 5
+        raise ValueError
+    assert int(spark.conf.get(name)) == usual
+
+
+def test_export_deals_pairs_by_the_size_of_the_ratings(spark, sf001, monkeypatch):
+    asked = []
+    monkeypatch.setattr(S, "_tasks", lambda *_: 13)
+    monkeypatch.setattr(S, "export_pairs", lambda pairs, folder, sep: asked.append(spark.conf.get("spark.sql.shuffle.partitions")))
+    monkeypatch.setattr(S, "read_exported_pairs", lambda *_: None)
+    S.movie_similarity_export(spark, sf001)
+    assert asked == ["13"]
