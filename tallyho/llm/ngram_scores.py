@@ -50,7 +50,9 @@ BASE = 1.5
 PROBES = 8
 SLICE_BITS = 1 << 23
 MAX_FILTER_BYTES = 256 << 20
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 1_000_000
+#: Text whose words a worker looks at together: each takes some 200 bytes meanwhile.
+TEXT_AT_ONCE = 2 << 20
 SMOOTHING = 0.1
 
 
@@ -106,7 +108,7 @@ def _count(documents: DataFrame, text_col: str, pairs: bool) -> DataFrame:
                 columns = [pa.array(key[i : i + (1 << 20)].view(np.int64)), pa.array(n[i : i + (1 << 20)])]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "n"])
 
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", TEXT_AT_ONCE):
             found = tokens_of(batch["text"])
             numbers = found.before * len(found.hashes) + found.word if pairs else found.word
             numbers, n = np.unique(numbers, return_counts=True)
@@ -382,7 +384,7 @@ def _scorer(known, sent, total: float, first: int, after: int):
         return pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names)
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", TEXT_AT_ONCE):
             yield scored(batch)
 
     return score_all
