@@ -36,8 +36,8 @@ from tallyho.llm.workers import map_arrow, map_batches, text_or_empty, text_slic
 #: leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and pieces remembered by one worker before it starts anew.
-MAX_STATES = 300_000
-MAX_PIECES = 300_000
+MAX_STATES = 200_000
+MAX_PIECES = 200_000
 #: Longer pieces are encoded without being remembered.
 MAX_PIECE_CHARS = 64
 BYTES = [bytes((i,)) for i in range(256)]
@@ -83,10 +83,13 @@ class BpeTransducer:
         self.openings = {token[:i] for token in ranks for i in range(1, len(token))}
         self._adjacent: dict[tuple[bytes | None, bytes], bool] = {}
         self._edges: dict[bytes, tuple[list, list] | None] = {}
+        self.states: dict[tuple, _State] = {}
         self._reset()
 
     def _reset(self) -> None:
-        self.states: dict[tuple, _State] = {}
+        for state in self.states.values():
+            state.clear()  # states lead to each other, so dropping them alone would free nothing
+        self.states.clear()
         self.start = _State(((b"", None, b""),), self)
 
     def merge(self, data: bytes, down_to: int = 1) -> list[bytes]:

@@ -46,7 +46,7 @@ MAX_RATIO = 10
 ROUNDS = 3
 LANDMARKS = 300
 #: Words whose scores a worker remembers, and how many it scores at once.
-MAX_WORDS, WORDS_AT_ONCE, TEXTS_AT_ONCE = 200_000, 10_000, 50
+MAX_WORDS, WORDS_AT_ONCE, TEXTS_AT_ONCE = 200_000, 2_000, 50
 SPELLED_OUT = re.compile(r"(?<!\S)\w(?:\s\w){3,}(?!\S)")
 
 
@@ -105,8 +105,12 @@ class ToxicityModel:
 
     def margins(self, words: list[str]) -> np.ndarray:
         """Above 0 for words that look like those of toxic texts."""
-        where, keys, weights = subsequences(words)
-        return np.bincount(where, weights * self.weights[keys], len(words)) + self.offset
+        found = [np.empty(0)]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            where, keys, weights = subsequences(some)
+            found.append(np.bincount(where, weights * self.weights[keys], len(some)) + self.offset)
+        return np.concatenate(found)
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
@@ -126,9 +130,7 @@ class _WordMargins(dict):
                 self.clear()
             words = [words_of(text) for text in texts[first : first + TEXTS_AT_ONCE]]
             fresh = list({w for own in words for w in own if w not in self})
-            for start in range(0, len(fresh), WORDS_AT_ONCE):
-                some = fresh[start : start + WORDS_AT_ONCE]
-                self.update(zip(some, self.model.margins(some).tolist()))
+            self.update(zip(fresh, self.model.margins(fresh).tolist()))
             yield from words
 
     def highest(self, texts: list[str]) -> list[float]:
