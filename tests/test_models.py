@@ -167,6 +167,30 @@ def test_blocks_out_of_reach_are_skipped(spark, monkeypatch):
     assert opened[0].count() < 40 * 19 / 2  # of 19 later blocks for each user
 
 
+def test_few_items_are_scored_for_a_user_who_has_better_ones(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    monkeypatch.setattr(factors, "ITEMS_AT_ONCE", 20)
+    rng = np.random.default_rng(4)
+    # Made-up factors; each item comes twice, so that every prediction ties.
+    taste, traits, liked = rng.normal(0, 0.3, (30, 4)), np.tile(rng.normal(0, 0.3, (1000, 4)), (2, 1)), np.tile(rng.normal(0, 1, 1000), 2)
+    scored = []
+
+    def counted(found, real=np.flatnonzero):
+        scored.append(found.size if found.ndim == 2 else 0)
+        return real(found)
+
+    monkeypatch.setattr(factors.np, "flatnonzero", counted)
+    users = pd.DataFrame({"user": range(30), "bias": 0.5, "factors": list(taste), "least": float("-inf")})
+    items = pd.DataFrame({"item": range(2000), "bias": liked, "factors": list(traits)})
+    got = factors._scorer(5, 0.6)(users, items)
+    each = taste @ traits[:1000].T + liked[:1000]
+    want = [i for row in each for best in np.argsort(-row)[:3] for i in (best, best + 1000)]
+    assert got["item"].tolist() == [i for at in range(0, len(want), 6) for i in want[at : at + 5]]
+    assert sum(scored) < 30 * 2000 / 2
+
+
 @pytest.mark.parametrize("few", [False, True])
 def test_running_sum_matches_brute_force(spark, monkeypatch, few):
     from tallyho.operators import ranking
