@@ -167,6 +167,22 @@ def test_blocks_out_of_reach_are_skipped(spark, monkeypatch):
     assert opened[0].count() < 40 * 19 / 2  # of 19 later blocks for each user
 
 
+def test_blocks_that_mix_liked_items_and_long_factors_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(factors, "BLOCK", 20)
+    opened = []
+    monkeypatch.setattr(factors, "open_blocks", lambda *args, real=factors.open_blocks: opened.append(real(*args)) or opened[-1])
+    # Made-up factors: no item is both liked by all and far from the usual taste.
+    users = [(u, 0.0, [1.0, 0.0] if u % 2 else [0.0, 1.0]) for u in range(30)]
+    items = [(i, 10 - i / 10, [0.0, 0.0]) if i % 2 else (i, 2 - i / 10, [8.0, 0.0]) for i in range(200)]
+    model = factors.RatingModel(
+        spark.createDataFrame(users, "user int, bias double, factors array<double>"),
+        spark.createDataFrame(items, "item int, bias double, factors array<double>"),
+    )
+    got = {(u, rank): i for u, rank, i, _ in spark_rows(R.recommend(model, None, 3))}
+    assert got == {(u, rank): i for u in range(30) for rank, i in enumerate((0, 1, 2) if u % 2 else (1, 3, 5), 1)}
+    assert opened[0].count() == 0
+
+
 def test_few_items_are_scored_for_a_user_who_has_better_ones(monkeypatch):
     import numpy as np
     import pandas as pd
