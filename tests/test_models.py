@@ -131,6 +131,19 @@ def test_tuning_marks_the_best_setting(spark, sf001):
     assert len(rows) == 2 and best.rmse == min(r.rmse for r in rows) and best.rmse < best.baseline_rmse
 
 
+def test_tuning_works_out_the_biases_once(spark, sf0001, monkeypatch):
+    from pyspark.sql import functions as F
+
+    calls = []
+    monkeypatch.setattr(factors, "biases", lambda *args, real=factors.biases: calls.append(1) or real(*args))
+    got = {r.regularisation: r.rmse for r in R.recommender_tuning(spark, sf0001, ranks=(2,), regs=(0.1, 0.3)).collect()}
+    assert len(calls) == 1
+    rows = R._bucketed(spark.read.parquet(f"{sf0001}/ratings.parquet")).where(F.col("bucket") >= 20)
+    train, test = rows.where(F.col("bucket") >= 40), rows.where(F.col("bucket") < 40)
+    for reg, rmse in got.items():
+        assert R._errors(R.fit_model(train, 42, 2, reg=reg), train, test).first()["rmse"] == pytest.approx(rmse, rel=1e-6)
+
+
 def test_best_items_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(factors, "BLOCK", 7)
     # Made-up factors of few distinct values, so that many predictions tie.
